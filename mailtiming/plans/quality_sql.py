@@ -172,3 +172,65 @@ SELECT p.user_id, p.has_default, count(l.event_id) AS events,
 FROM prof_old p LEFT JOIN later l USING (user_id)
 GROUP BY p.user_id, p.has_default
 """
+
+
+_HISTORY_WEEKS = ["2026-10-04", "2026-10-11", "2026-10-18", "2026-10-25", "2026-11-01",
+                  "2026-11-08", "2026-11-15", "2026-11-22", "2026-11-29"]
+
+
+def _history_sql() -> str:
+    """Profiles at each Sunday of the range, each with its own 90-day window."""
+    import datetime as _dt
+    parts = []
+    for w in _HISTORY_WEEKS:
+        end = f"{w} 00:00:00"
+        start = (_dt.date.fromisoformat(w) - _dt.timedelta(days=90)).isoformat() + " 00:00:00"
+        parts.append(f"""SELECT TIMESTAMP '{end}' AS as_of, * FROM (
+  WITH {audience_cte().strip()},
+  {_profiles_at("", start, end)}
+  SELECT user_id, preferred_weekday, preferred_hour, best_hour, has_default FROM prof)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+WEEKLY_PROFILE_HISTORY_SQL = _history_sql()
+
+PROFILE_STABILITY_SQL = f"""
+WITH h AS ({WEEKLY_PROFILE_HISTORY_SQL}),
+s AS (
+  SELECT user_id, as_of, preferred_weekday, preferred_hour,
+         lag(preferred_weekday) OVER (PARTITION BY user_id ORDER BY as_of) AS pw,
+         lag(preferred_hour) OVER (PARTITION BY user_id ORDER BY as_of) AS ph
+  FROM h WHERE NOT has_default
+),
+agg AS (
+  SELECT user_id, count(*) AS scored_weeks,
+         count(DISTINCT (preferred_weekday, preferred_hour)) AS distinct_slots,
+         count(*) FILTER (WHERE pw IS NOT NULL AND (pw <> preferred_weekday OR ph <> preferred_hour)) AS changes
+  FROM s GROUP BY user_id
+)
+SELECT w.user_id, w.weeks, coalesce(a.scored_weeks, 0) AS scored_weeks,
+       coalesce(a.distinct_slots, 0) AS distinct_slots, coalesce(a.changes, 0) AS changes
+FROM (SELECT user_id, count(*) AS weeks FROM h GROUP BY user_id) w LEFT JOIN agg a USING (user_id)
+"""
+
+# The table after merging the cells of each night from 2026-11-24 to 2026-12-01 in order.
+def _nightly_sql() -> str:
+    import datetime as _dt
+    nights = [_dt.date(2026, 11, 24) + _dt.timedelta(days=i) for i in range(8)]
+    ctes = [audience_cte().strip()]
+    unions = []
+    for i, n in enumerate(nights):
+        start = (n - _dt.timedelta(days=90)).isoformat() + " 00:00:00"
+        end = n.isoformat() + " 00:00:00"
+        ctes.append(qualified_cte(f"q{i}", "aud", start, end).strip())
+        ctes.append(cells_cte(f"c{i}", f"q{i}").strip())
+        unions.append(f"SELECT *, TIMESTAMP '{end}' AS night FROM c{i}")
+    return "WITH " + ",\n".join(ctes) + """,
+allc AS (""" + " UNION ALL ".join(unions) + """)
+SELECT user_id, list_id, weekday, hour, arg_max(opens, night) AS opens, min(night) AS created_ts,
+       CASE WHEN max(night) > min(night) THEN max(night) END AS modified_ts
+FROM allc GROUP BY user_id, list_id, weekday, hour
+"""
+
+
+NIGHTLY_SLOT_COUNT_MERGE_SQL = _nightly_sql()
