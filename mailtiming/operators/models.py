@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtiming.functions.slots import slot_index
+from mailtiming.functions.slots import hour_of_slot, slot_index, weekday_of_slot
 from mailtiming.functions.time import in_window
 from mailtiming.operators.preferences import default_slot
 from mailtiming.operators.triggers import (
@@ -23,11 +23,15 @@ SLOTS = 168
 
 
 def population_slot_share(cells: DataFrame) -> DataFrame:
-    """Share of all counted events per slot, add-one smoothed over the 168 slots."""
+    """Share of all counted events per slot, add-one smoothed over all 168 slots."""
+    spark = cells.sparkSession
+    grid = spark.range(SLOTS).select(weekday_of_slot(F.col("id")).alias("weekday"),
+                                     hour_of_slot(F.col("id")).alias("hour"))
     per = cells.groupBy("weekday", "hour").agg(F.sum("opens").alias("n"))
-    total = per.agg(F.sum("n")).scalar()
-    return per.select("weekday", "hour",
-                      ((F.col("n") + 1) / (total + F.lit(SLOTS))).alias("share"))
+    total = per.agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    return (grid.join(per, ["weekday", "hour"], "left")
+            .select("weekday", "hour",
+                    ((F.coalesce(F.col("n"), F.lit(0)) + 1) / (total + F.lit(SLOTS))).alias("share")))
 
 
 def open_propensity(members: DataFrame, cells: DataFrame, prior_strength: float = 8.0,

@@ -32,14 +32,16 @@ def daily_triggers(spark: SparkSession, data_dir: str,
 def weekly_recipients(spark: SparkSession, data_dir: str,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Refreshed profiles matched to weekly triggers on weekday and hour."""
-    profiles = run_refresh(spark, data_dir, settings)[0]
+    loc = job_location(spark, "weekly_recipients", data_dir, settings)
+    profiles = run_refresh(spark, data_dir, settings, location=f"{loc}/refresh")[0]
     return trg.weekly_recipients(profiles, weekly_triggers(spark, data_dir, settings))
 
 
 def daily_recipients(spark: SparkSession, data_dir: str,
                      settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Refreshed profiles matched to daily triggers on best hour."""
-    profiles = run_refresh(spark, data_dir, settings)[0]
+    loc = job_location(spark, "daily_recipients", data_dir, settings)
+    profiles = run_refresh(spark, data_dir, settings, location=f"{loc}/refresh")[0]
     return trg.daily_recipients(profiles, daily_triggers(spark, data_dir, settings))
 
 

@@ -92,8 +92,9 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str,
 def profile_changes(spark: SparkSession, data_dir: str,
                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Compare the refresh a month before the reporting date with the current one."""
-    old = run_refresh(spark, data_dir, settings.at(settings.previous_as_of))[0]
-    new = run_refresh(spark, data_dir, settings)[0]
+    loc = job_location(spark, "profile_changes", data_dir, settings)
+    old = run_refresh(spark, data_dir, settings.at(settings.previous_as_of), location=f"{loc}/old")[0]
+    new = run_refresh(spark, data_dir, settings, location=f"{loc}/new")[0]
     return q.profile_changes(old, new)
 
 
@@ -102,7 +103,8 @@ def send_time_backtest(spark: SparkSession, data_dir: str,
     """Score at the earlier date; measure hits in the month up to the reporting date."""
     s = settings
     t = tables(spark, data_dir)
-    profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of))[0]
+    loc = job_location(spark, "send_time_backtest", data_dir, s)
+    profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of), location=f"{loc}/refresh")[0]
     later = t.mail_events.where(is_interaction() & (F.col("list_id") == s.list_id)
                                 & in_window("event_ts", s.previous_as_of, s.as_of))
     later = later.join(profiles.select("user_id"), "user_id", "left_semi")
