@@ -1,8 +1,8 @@
 """Choosing each user's send time from their cells, and the defaults.
 
 ``pick="strongest"`` ranks weekdays and hours by their largest cell,
-largest first. ``pick="weakest"`` keeps the ascending order of the original
-scripts, which picks the weakest observed time; it ranks by the largest
+largest first. ``pick="weakest"`` keeps the legacy ascending order, which picks
+the weakest observed time, for comparison with older tables; it ranks by the largest
 cell too, so the chosen weekday is the one whose peak is lowest, not the
 lowest cell. Ties always go to the lowest weekday (Sunday = 1), then the
 lowest hour.

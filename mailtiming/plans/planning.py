@@ -117,7 +117,7 @@ def append_triggers(spark: SparkSession, data_dir: str,
                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Append the weekly trigger rows twice to a new trigger table; read it back.
 
-    As in the original system, appending the same rows again adds copies.
+    The trigger table is append-only: appending the same rows again adds copies.
     """
     loc = job_location(spark, "append_triggers", data_dir, settings)
     rows = weekly_triggers(spark, data_dir, settings).select(*TRIGGER_COLUMNS)

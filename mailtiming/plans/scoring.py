@@ -22,7 +22,7 @@ def send_time_refresh(spark: SparkSession, data_dir: str,
 
 def send_time_refresh_as_written(spark: SparkSession, data_dir: str,
                                  settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The refresh with the original ascending ranking (weakest observed time)."""
+    """The refresh with the legacy ascending ranking (weakest observed time)."""
     return run_refresh(spark, data_dir, settings, "weakest")[0]
 
 

@@ -88,7 +88,7 @@ FROM aud a LEFT JOIN prefs p USING (user_id)
 
 SEND_TIME_PROFILES_SQL = "WITH " + STRONGEST_CTE + DEFAULTS_CTE + PROFILES_SELECT
 
-# The ascending ranking of the original scripts: the weekday whose peak cell
+# The legacy ascending ranking: the weekday whose peak cell
 # is lowest, the lowest cell on that weekday, the hour whose peak is lowest.
 WEAKEST_PROFILES_SQL = "WITH " + CELLS_CTE + """,
 wd AS (
