@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mailtiming.functions.time import in_lookback, ts_lit, weekday_of, hour_of
 from mailtiming.schemas import CELL_COLUMNS
+from mailtiming.sinks.storage import BROADCAST_ROW_LIMIT, fits_broadcast
 
 
 def is_open(probe: str = "probe_id"):
@@ -82,14 +83,31 @@ def slot_counts(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             .select(*by, *CELL_COLUMNS))
 
 
+def aggregate_for_users(events: DataFrame, users: DataFrame, aggregate,
+                        max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``aggregate(events)`` restricted to ``users`` (distinct ``user_id``s).
+
+    When a count proves ``users`` small, the events are filtered by a
+    broadcast semi join before aggregating, so only those users' events are
+    shuffled. Otherwise the events are aggregated first, which collapses any
+    hot user to at most one row per group and partition, and the aggregate
+    (grouped by ``user_id`` among others) is then joined to ``users``; the
+    inner join on unique ids keeps exactly the wanted rows and never sees
+    raw events of a hot user.
+    """
+    ids = users.select("user_id")
+    if fits_broadcast(ids, max_broadcast_rows):
+        return aggregate(events.join(F.broadcast(ids), "user_id", "left_semi"))
+    return aggregate(events).join(ids, "user_id")
+
+
 def cells_for_members(events: DataFrame, members: DataFrame, engagement: DataFrame,
                       list_id: int, as_of, lookback_days: int = 90,
                       min_mails_viewed: int = 3) -> DataFrame:
     """The cells of the qualified events of an audience."""
     scorers = engaged_members(members, engagement, min_mails_viewed)
-    qualified = (scoring_events(events, list_id, as_of, lookback_days)
-                 .join(scorers, "user_id", "left_semi"))
-    return slot_counts(qualified)
+    return aggregate_for_users(scoring_events(events, list_id, as_of, lookback_days), scorers,
+                               slot_counts).select(*CELL_COLUMNS)
 
 
 def slot_counts_excluding_kinds(events: DataFrame, campaigns: DataFrame,

@@ -14,9 +14,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtiming.functions.time import in_lookback, mean_timestamp, ts_lit, weekday_of, hour_of
-from mailtiming.operators.activity import is_open
+from mailtiming.functions.time import (
+    epoch_micros, hour_of, in_lookback, mean_timestamp, micros_to_ts, ts_lit, weekday_of,
+)
+from mailtiming.operators.activity import aggregate_for_users, is_open
 from mailtiming.operators.preferences import top_cell
+from mailtiming.sinks.storage import BROADCAST_ROW_LIMIT
 
 LEGACY_EMPTY_RUN = "1900-01-01 00:00:00"
 
@@ -97,27 +100,36 @@ def campaign_sent_counts(report: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def open_heatmap(opens: DataFrame, users: DataFrame, weekday: int | None = None,
-                 hour: int | None = None, with_mean_run: bool = False) -> DataFrame:
+                 hour: int | None = None, with_mean_run: bool = False,
+                 max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Opens per weekday and hour of the users in ``users``.
 
     ``weekday`` and ``hour`` optionally keep one weekday or hour. With
     ``with_mean_run`` each slot also gets the open-weighted mean campaign run
     time and its weekday.
     """
-    scoped = opens.join(users.select("user_id"), "user_id", "left_semi")
-    scoped = scoped.select(weekday_of("event_ts").alias("weekday"),
-                           hour_of("event_ts").alias("hour"), "run_ts")
+    slotted = opens.select("user_id", weekday_of("event_ts").alias("weekday"),
+                           hour_of("event_ts").alias("hour"),
+                           epoch_micros("run_ts").cast("decimal(38,0)").alias("run_us"))
     if weekday is not None:
-        scoped = scoped.where(F.col("weekday") == weekday)
+        slotted = slotted.where(F.col("weekday") == weekday)
     if hour is not None:
-        scoped = scoped.where(F.col("hour") == hour)
-    aggs = [F.count(F.lit(1)).alias("opens")]
-    if with_mean_run:
-        aggs.append(mean_timestamp("run_ts").alias("mean_run_ts"))
-    out = scoped.groupBy("weekday", "hour").agg(*aggs)
+        slotted = slotted.where(F.col("hour") == hour)
+
+    def per_user_slot(df: DataFrame) -> DataFrame:
+        return df.groupBy("user_id", "weekday", "hour").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("run_us").alias("run_us"))
+
+    per_user = aggregate_for_users(slotted, users.select("user_id").distinct(), per_user_slot,
+                                   max_broadcast_rows)
+    out = per_user.groupBy("weekday", "hour").agg(F.sum("n").alias("opens"),
+                                                 F.sum("run_us").alias("run_us"))
+    cols = ["weekday", "hour", "opens"]
     if with_mean_run:
+        out = out.withColumn("mean_run_ts", micros_to_ts(F.floor(F.col("run_us") / F.col("opens"))))
         out = out.withColumn("mean_run_weekday", weekday_of("mean_run_ts"))
-    return out.orderBy("weekday", "hour")
+        cols += ["mean_run_ts", "mean_run_weekday"]
+    return out.select(*cols).orderBy("weekday", "hour")
 
 
 def locale_country_users(locales: DataFrame, country_id: int) -> DataFrame:
@@ -135,12 +147,12 @@ def segment_slot_count(segments: DataFrame, events: DataFrame, accounts: DataFra
 
     Users of another or no customer country, or without such opens, get 0.
     """
-    opens = (events
-             .where(is_open() & in_lookback("event_ts", as_of, lookback_days)
-                    & (weekday_of("event_ts") == weekday) & (hour_of("event_ts") == hour))
-             .join(customer_country_users(accounts, country_id), "user_id", "left_semi")
-             .groupBy("user_id")
-             .agg(F.count_distinct("event_id").alias("n")))
+    slot_opens = events.where(is_open() & in_lookback("event_ts", as_of, lookback_days)
+                              & (weekday_of("event_ts") == weekday) & (hour_of("event_ts") == hour))
+    users = customer_country_users(accounts, country_id).distinct()
+    opens = aggregate_for_users(
+        slot_opens, users,
+        lambda df: df.groupBy("user_id").agg(F.count_distinct("event_id").alias("n")))
     return (segments.select("user_id", "updated_ts")
             .join(opens, "user_id", "left")
             .select("user_id", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("segment1_count"),

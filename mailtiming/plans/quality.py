@@ -107,7 +107,6 @@ def send_time_backtest(spark: SparkSession, data_dir: str,
     profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of), location=f"{loc}/refresh")[0]
     later = t.mail_events.where(is_interaction() & (F.col("list_id") == s.list_id)
                                 & in_window("event_ts", s.previous_as_of, s.as_of))
-    later = later.join(profiles.select("user_id"), "user_id", "left_semi")
     return q.send_time_backtest(profiles, slot_counts(later))
 
 

@@ -78,15 +78,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether a count proves ``df`` to hold at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when a count proves it small; else leave it to a shuffle join.
 
     The count runs a job over ``df``; use it for sides that are cheap to
     evaluate (request tables, campaign tables, per-group summaries).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def checkpointed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

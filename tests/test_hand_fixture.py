@@ -170,3 +170,16 @@ def test_upsert_reaches_all_branches(spark):
         (1, 3, 9): (1, dt(2024, 1, 21), None),
         (2, 1, 1): (1, dt(2024, 1, 31), None),
     }
+
+
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_user_restriction_is_the_same_either_way(t, members, cells, limit):
+    scorers = activity.engaged_members(members, t["view_totals"])
+    events = activity.scoring_events(t["mail_events"], 1, fx.AS_OF)
+    got = activity.aggregate_for_users(events, scorers, activity.slot_counts, max_broadcast_rows=limit)
+    assert sorted(got.select(*cells.columns).collect()) == sorted(cells.collect())
+    opens = reports.open_events(t["mail_events"], t["campaigns"], fx.AS_OF, 20)
+    users = reports.locale_country_users(t["subscriber_locales"], 22)
+    heat = reports.open_heatmap(opens, users, with_mean_run=True, max_broadcast_rows=limit)
+    assert sorted(heat.collect()) == sorted(reports.open_heatmap(opens, users, with_mean_run=True).collect())
+    assert heat.count() == 6
