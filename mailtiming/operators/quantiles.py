@@ -15,13 +15,36 @@ from pyspark.sql import functions as F
 ACCURACY = 10_000
 
 
+def _band_pick(vals: DataFrame, bounds: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the k-th smallest value, given a bracket ``[lo, hi]`` holding it.
+
+    One aggregation counts the values below ``lo`` (as a single row that
+    sorts first) and the values inside the bracket by value; a running sum
+    over those few rows finds the k-th. Also returns whether the bracket
+    really held the k-th value.
+    """
+    tagged = vals.join(bounds, keys).where(F.col("v") <= F.col("hi"))
+    below = F.col("v") < F.col("lo")
+    counted = (tagged.groupBy(*keys, "n", "k", below.alias("is_below"),
+                              F.when(~below, F.col("v")).alias("value"))
+               .agg(F.count(F.lit(1)).alias("c")))
+    w = (Window.partitionBy(*keys).orderBy(F.desc("is_below"), "value")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("cum", F.sum("c").over(w)).withColumn(
+        "before", F.col("cum") - F.col("c"))
+    hit = ranked.where(~F.col("is_below") & (F.col("before") < F.col("k")) & (F.col("cum") >= F.col("k")))
+    return hit.select(*keys, "n", F.col("value").alias("q"))
+
+
 def exact_lower_quantile(df: DataFrame, keys: list[str], value: str, q: float,
                          count_name: str = "n", out_name: str = "quantile",
                          accuracy: int = ACCURACY) -> DataFrame:
     """The ``ceil(q * n)``-th smallest ``value`` per group (the lower median at 0.5).
 
     Columns: ``*keys, count_name, out_name``. Groups with no values have no
-    row; NULL values are ignored.
+    row; NULL values are ignored. Reads the input three times (summaries,
+    bracket, and the rare groups whose bracket missed); store an expensive
+    input first.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
     margin = 4.0 / accuracy
@@ -31,26 +54,14 @@ def exact_lower_quantile(df: DataFrame, keys: list[str], value: str, q: float,
         F.min("v").alias("lo_all"), F.max("v").alias("hi_all"))
         .select(*keys, "n", F.greatest(F.ceil(F.col("n") * q), F.lit(1)).cast("long").alias("k"),
                 F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"), "lo_all", "hi_all"))
-    # Check the bracket: fewer than k values below lo and at least k up to hi.
-    tagged = vals.join(stats, keys)
-    check = (tagged.groupBy(*keys).agg(
-        F.sum(F.when(F.col("v") < F.col("lo"), 1).otherwise(0)).alias("below"),
-        F.sum(F.when(F.col("v") <= F.col("hi"), 1).otherwise(0)).alias("upto")))
-    bounds = (stats.join(check, keys)
-              .select(*keys, "n", "k",
-                      F.when((F.col("below") < F.col("k")) & (F.col("upto") >= F.col("k")), F.col("lo"))
-                       .otherwise(F.col("lo_all")).alias("lo"),
-                      F.when((F.col("below") < F.col("k")) & (F.col("upto") >= F.col("k")), F.col("hi"))
-                       .otherwise(F.col("hi_all")).alias("hi"),
-                      F.when((F.col("below") < F.col("k")) & (F.col("upto") >= F.col("k")), F.col("below"))
-                       .otherwise(F.lit(0)).alias("below")))
-    band = (vals.join(bounds, keys)
-            .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-            .groupBy(*keys, "v", "k", "below", "n").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = band.withColumn("cum", F.col("below") + F.sum("c").over(w))
-    return (ranked.where(F.col("cum") >= F.col("k"))
-            .groupBy(*keys).agg(F.first("n").alias(count_name), F.min("v").alias(out_name)))
+    bracketed = _band_pick(vals, stats.select(*keys, "n", "k", "lo", "hi"), keys)
+    # The summary's rank error bound keeps the k-th value inside the bracket;
+    # any group where it did not is answered again over its whole range.
+    missed = stats.join(bracketed.select(*keys), keys, "left_anti").select(
+        *keys, "n", "k", F.col("lo_all").alias("lo"), F.col("hi_all").alias("hi"))
+    whole = _band_pick(vals.join(missed.select(*keys), keys, "left_semi"), missed, keys)
+    return bracketed.unionByName(whole).select(
+        *keys, F.col("n").alias(count_name), F.col("q").alias(out_name))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], value: str, qs: list[float],

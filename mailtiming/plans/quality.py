@@ -13,7 +13,8 @@ from mailtiming.operators.audience import audience_by_country
 from mailtiming.plans.common import tables
 from mailtiming.plans.refresh import run_refresh
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
-from mailtiming.sinks.storage import job_location, overwrite_partitions, read_back
+from mailtiming.operators.quantiles import exact_lower_quantile
+from mailtiming.sinks.storage import job_location, overwrite_partitions, read_back, write_table
 from mailtiming.sources import loading
 
 
@@ -67,7 +68,11 @@ def campaign_open_rates(spark: SparkSession, data_dir: str,
 def open_delay_by_campaign(spark: SparkSession, data_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     t = tables(spark, data_dir)
-    return q.open_delay_by_campaign(t.mail_events, t.campaigns)
+    loc = job_location(spark, "open_delay_by_campaign", data_dir)
+    write_table(q.open_delays_first(t.mail_events, t.campaigns), f"{loc}/delays")
+    delays = read_back(spark, f"{loc}/delays")
+    return exact_lower_quantile(delays, ["campaign_id"], "delay", 0.5,
+                                count_name="openers", out_name="median_delay_seconds")
 
 
 def open_delay_quantiles(spark: SparkSession, data_dir: str,

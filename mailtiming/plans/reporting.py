@@ -36,7 +36,9 @@ def campaign_sent_counts(spark: SparkSession, data_dir: str,
     t = tables(spark, data_dir)
     report = rep.campaign_hourly_opens(_recent_opens(t, settings, settings.report_lookback_days),
                                        settings.report_limit)
-    return rep.campaign_sent_counts(report, t.mail_events)
+    loc = job_location(spark, "campaign_sent_counts", data_dir, settings)
+    write_table(report, f"{loc}/report")
+    return rep.campaign_sent_counts(read_back(spark, f"{loc}/report"), t.mail_events)
 
 
 def open_heatmap_by_locale(spark: SparkSession, data_dir: str,

@@ -48,16 +48,23 @@ def job_location(spark: SparkSession, job: str, *inputs: object) -> str:
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
-    """Create or replace a Parquet table."""
-    writer = df.write.mode("overwrite")
+    """Create or replace a Parquet table.
+
+    A partitioned table is first rebalanced on its partition columns, so each
+    partition is written by a few tasks of about the advisory size (adaptive
+    execution splits a large partition and merges small ones) instead of every
+    task writing a small file into every partition.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by)
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by).parquet(path))
 
 

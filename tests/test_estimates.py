@@ -70,3 +70,13 @@ def test_replays_never_raise_reach(spark):
     from mailtiming.operators.quality import approx_campaign_reach
     got = {r["campaign_id"]: r["openers"] for r in approx_campaign_reach(df.where(F.col("probe_id") < 0)).collect()}
     assert got == {10: 2.0}
+
+
+def test_bracket_that_misses_gives_no_answer_so_the_whole_range_is_used(spark):
+    from mailtiming.operators.quantiles import _band_pick
+
+    vals = spark.createDataFrame([(1, v) for v in range(1, 11)], "g int, v long")
+    bad = spark.createDataFrame([(1, 10, 5, 7, 9)], "g int, n long, k long, lo long, hi long")
+    assert _band_pick(vals, bad, ["g"]).count() == 0
+    good = spark.createDataFrame([(1, 10, 5, 1, 10)], "g int, n long, k long, lo long, hi long")
+    assert [(r["n"], r["q"]) for r in _band_pick(vals, good, ["g"]).collect()] == [(10, 5)]
