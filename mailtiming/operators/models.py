@@ -9,11 +9,14 @@ numbers from a hash, so results are reproducible.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtiming.functions.slots import hour_of_slot, slot_index, weekday_of_slot
 from mailtiming.functions.time import in_window
+from mailtiming.settings import parse_ts
 from mailtiming.operators.preferences import default_slot
 from mailtiming.operators.triggers import (
     SEND_END_HOUR, SEND_START_HOUR, mode_is, random_slot,
@@ -106,17 +109,40 @@ def send_time_clusters(cells: DataFrame, k: int = 4, seed: int = 7, max_iter: in
 
 def send_outcomes(events: DataFrame, start, end, response_hours: int = 72) -> DataFrame:
     """Sends in ``(start, end]`` and whether the same user opened that campaign
-    within ``response_hours`` after it: ``user_id, campaign_id, weekday, hour, opened``."""
+    within ``response_hours`` after it: ``user_id, campaign_id, weekday, hour, opened``.
+
+    Each (user, campaign) keeps its first send; the opens of the pair at or
+    after it join on the pair and reduce to the first such open.
+    """
     sends = (events.where((F.col("probe_id") == 0) & in_window("event_ts", start, end))
              .groupBy("user_id", "campaign_id").agg(F.min("event_ts").alias("sent_ts")))
-    opens = (events.where(F.col("probe_id") < 0)
-             .groupBy("user_id", "campaign_id").agg(F.collect_set("event_ts").alias("open_ts")))
-    j = sends.join(opens, ["user_id", "campaign_id"], "left")
+    last = parse_ts(end) + timedelta(hours=response_hours)
+    opens = events.where((F.col("probe_id") < 0) & in_window("event_ts", start, last)).select(
+        "user_id", "campaign_id", F.col("event_ts").alias("open_ts"))
+    first = (sends.join(opens, ["user_id", "campaign_id"], "left")
+             .groupBy("user_id", "campaign_id", "sent_ts")
+             .agg(F.min(F.when(F.col("open_ts") >= F.col("sent_ts"), F.col("open_ts"))).alias("first_open")))
     horizon = F.col("sent_ts") + F.make_dt_interval(F.lit(0), F.lit(response_hours))
-    opened = F.exists(F.coalesce(F.col("open_ts"), F.array().cast("array<timestamp_ntz>")),
-                      lambda t: (t >= F.col("sent_ts")) & (t <= horizon))
-    return j.select("user_id", "campaign_id", F.dayofweek("sent_ts").alias("weekday"),
-                    F.hour("sent_ts").alias("hour"), opened.alias("opened"))
+    opened = F.coalesce(F.col("first_open") <= horizon, F.lit(False))
+    return first.select("user_id", "campaign_id", F.dayofweek("sent_ts").alias("weekday"),
+                        F.hour("sent_ts").alias("hour"), opened.alias("opened"))
+
+
+def slot_uplift(profiles: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Open rate of sends in the recipient's preferred slot against all other sends.
+
+    Always two rows, ``preferred`` and ``other``: ``arm, sends, opened, open_rate``.
+    """
+    p = profiles.select("user_id", "preferred_weekday", "preferred_hour")
+    in_pref = (F.col("weekday") == F.col("preferred_weekday")) & (F.col("hour") == F.col("preferred_hour"))
+    per = (outcomes.join(p, "user_id")
+           .groupBy(F.when(F.coalesce(in_pref, F.lit(False)), "preferred").otherwise("other").alias("arm"))
+           .agg(F.count(F.lit(1)).alias("sends"), F.count(F.when(F.col("opened"), 1)).alias("opened")))
+    arms = profiles.sparkSession.createDataFrame([("preferred",), ("other",)], "arm string")
+    j = arms.join(per, "arm", "left")
+    return j.select("arm", F.coalesce("sends", F.lit(0)).alias("sends"),
+                    F.coalesce("opened", F.lit(0)).alias("opened"),
+                    F.when(F.col("sends") > 0, F.col("opened") / F.col("sends")).alias("open_rate"))
 
 
 def arm_rates(profiles: DataFrame, outcomes: DataFrame) -> DataFrame:

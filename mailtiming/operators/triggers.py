@@ -200,3 +200,24 @@ def random_send_slots(members: DataFrame, requests: DataFrame, seed: int,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def trigger_coverage(profiles: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per weekly request: profiles, those whose preferred hour has a trigger, the rest.
+
+    Profiles are first counted per preferred hour (at most 25 rows); each
+    request is expanded to its sending hours and joined to those counts.
+    """
+    weekly = requests.where(mode_is("week") & F.col("start_date").isNotNull()
+                            & (F.col("start_hour") <= F.col("end_hour")))
+    per_hour = (profiles.where(F.col("preferred_weekday").isNotNull())
+                .groupBy(F.col("preferred_hour").alias("hour")).agg(F.count(F.lit(1)).alias("n")))
+    total = profiles.agg(F.count(F.lit(1))).scalar()
+    hours = weekly.select("request_id", "campaign_id",
+                          F.explode(F.sequence("start_hour", "end_hour")).alias("hour"))
+    matched = (hours.join(per_hour, "hour", "left")
+               .groupBy("request_id", "campaign_id")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("matched")))
+    return matched.select("request_id", F.col("campaign_id").cast("long"),
+                          total.alias("profiles"), "matched",
+                          (total - F.col("matched")).alias("unmatched"))

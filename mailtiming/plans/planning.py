@@ -128,3 +128,11 @@ def append_triggers(spark: SparkSession, data_dir: str,
     append_table(stored, target)
     append_table(stored, target)
     return read_back(spark, target, TRIGGER_COLUMNS)
+
+
+def trigger_coverage(spark: SparkSession, data_dir: str,
+                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How many refreshed profiles each weekly request reaches, and how many it misses."""
+    loc = job_location(spark, "trigger_coverage", data_dir, settings)
+    profiles = run_refresh(spark, data_dir, settings, location=f"{loc}/refresh")[0]
+    return trg.trigger_coverage(profiles, tables(spark, data_dir).trigger_requests)

@@ -104,3 +104,14 @@ SELECT request_id, campaign_id, user_id,
        CAST(start_date + (s // 13) * INTERVAL 1 DAY + (9 + s % 13) * INTERVAL 1 HOUR AS TIMESTAMP) AS start_ts
 FROM pairs
 """
+
+TRIGGER_COVERAGE_SQL = f"""
+WITH p AS ({SEND_TIME_PROFILES_SQL})
+SELECT r.request_id, r.campaign_id, (SELECT count(*) FROM p) AS profiles,
+       (SELECT count(*) FROM p WHERE p.preferred_weekday IS NOT NULL
+          AND p.preferred_hour BETWEEN r.start_hour AND r.end_hour) AS matched,
+       (SELECT count(*) FROM p) - (SELECT count(*) FROM p WHERE p.preferred_weekday IS NOT NULL
+          AND p.preferred_hour BETWEEN r.start_hour AND r.end_hour) AS unmatched
+FROM trigger_requests r
+WHERE lower(trim(r.mode)) = 'week' AND r.start_date IS NOT NULL AND r.start_hour <= r.end_hour
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtiming.functions.time import in_lookback, in_window
-from mailtiming.operators import quality as q
+from mailtiming.operators import models, quality as q
 from mailtiming.operators.activity import engagement_summary as computed_engagement
 from mailtiming.operators.activity import cells_for_members, is_interaction, is_open, slot_counts
 from mailtiming.operators.audience import audience_by_country
@@ -125,3 +125,17 @@ def audience_funnel(spark: SparkSession, data_dir: str,
     countries = t.subscriber_locales.where(F.col("country_id").isNotNull()).select("country_id").distinct()
     return q.audience_funnel(countries, members, t.view_totals, cells, s.min_mails_viewed)
 
+
+
+def send_slot_uplift(spark: SparkSession, data_dir: str,
+                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Open rate of next month's sends inside against outside the preferred slot.
+
+    Profiles are scored at the earlier date, so the month that is measured
+    played no part in choosing the slots.
+    """
+    s = settings
+    loc = job_location(spark, "send_slot_uplift", data_dir, s)
+    profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of), location=f"{loc}/refresh")[0]
+    outcomes = models.send_outcomes(tables(spark, data_dir).mail_events, s.previous_as_of, s.as_of)
+    return models.slot_uplift(profiles, outcomes)

@@ -234,3 +234,31 @@ FROM allc GROUP BY user_id, list_id, weekday, hour
 
 
 NIGHTLY_SLOT_COUNT_MERGE_SQL = _nightly_sql()
+
+# Sends of November against profiles scored at 2026-11-01: opened within 72 hours.
+SEND_SLOT_UPLIFT_SQL = f"""
+WITH {audience_cte().strip()},
+{_profiles_at("_old", "2026-08-03 00:00:00", "2026-11-01 00:00:00")},
+sends AS (
+  SELECT user_id, campaign_id, min(event_ts) AS st FROM mail_events
+  WHERE probe_id = 0 AND event_ts > TIMESTAMP '2026-11-01 00:00:00'
+    AND event_ts <= TIMESTAMP '2026-12-01 00:00:00'
+  GROUP BY 1, 2
+),
+fo AS (
+  SELECT s.user_id, s.campaign_id, s.st, min(o.event_ts) AS first_open
+  FROM sends s LEFT JOIN mail_events o
+    ON o.user_id = s.user_id AND o.campaign_id = s.campaign_id AND o.probe_id < 0 AND o.event_ts >= s.st
+  GROUP BY 1, 2, 3
+),
+per AS (
+  SELECT CASE WHEN dayofweek(fo.st) + 1 = p.preferred_weekday AND hour(fo.st) = p.preferred_hour
+              THEN 'preferred' ELSE 'other' END AS arm,
+         count(*) AS sends,
+         count(*) FILTER (WHERE fo.first_open <= fo.st + INTERVAL 72 HOUR) AS opened
+  FROM fo JOIN prof_old p USING (user_id) GROUP BY 1
+)
+SELECT a.arm, coalesce(per.sends, 0) AS sends, coalesce(per.opened, 0) AS opened,
+       CASE WHEN per.sends > 0 THEN per.opened / per.sends END AS open_rate
+FROM (VALUES ('preferred'), ('other')) a(arm) LEFT JOIN per USING (arm)
+"""
