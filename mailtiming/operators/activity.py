@@ -63,6 +63,10 @@ def qualified_activity(events: DataFrame, members: DataFrame, engagement: DataFr
     whose engagement reaches ``min_mails_viewed``.
     """
     scorers = engaged_members(members, engagement, min_mails_viewed)
+    if fits_broadcast(scorers):
+        scorers = F.broadcast(scorers)
+    # Row-level output: a hot user's events are all returned, so a shuffle
+    # join relies on adaptive execution to split that user's partition.
     return (scoring_events(events, list_id, as_of, lookback_days)
             .join(scorers, "user_id", "left_semi")
             .select("event_id", "user_id", "list_id", "campaign_id", "probe_id", "event_ts")

@@ -7,7 +7,7 @@ list and the country that the scoring run targets. Every job accepts its own
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 
@@ -45,7 +45,16 @@ class RunSettings:
     history_end: str = "2026-11-29 00:00:00"
     nightly_start: str = "2026-11-24 00:00:00"
     nightly_end: str = "2026-12-01 00:00:00"
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
+    #: Folder for a job's tables instead of the one derived from its inputs.
+    location: str | None = None
+    #: Names of the event files a streaming job reads from the data folder.
+    stream_pattern: str = "mail_events*.parquet"
+    #: Files per micro-batch; None reads all available files at once.
+    stream_files_per_trigger: int | None = None
+    #: How long replayed event ids are remembered, in arrival time.
+    replay_allowance: str = "2 days"
+    #: How late (in event time) an open may arrive and still count for its hour.
+    lateness: str = "2 days"
 
     @property
     def as_of_dt(self) -> datetime:
