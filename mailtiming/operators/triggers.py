@@ -8,7 +8,7 @@ parameters that a triggered campaign compares with each profile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtiming.functions.time import date_lit, weekday_of
@@ -51,7 +51,7 @@ def mode_is(mode: str) -> F.Column:
     return F.lower(F.trim(F.col("mode"))) == F.lit(mode)
 
 
-def _expand(requests: DataFrame, days: int, payload) -> DataFrame:
+def _expand(requests: DataFrame, days: int, payload, weekday_label: str = "calendar") -> DataFrame:
     ordered = requests.where(F.col("start_date").isNotNull()
                              & (F.col("start_hour") <= F.col("end_hour")))
     rows = (ordered
@@ -59,7 +59,10 @@ def _expand(requests: DataFrame, days: int, payload) -> DataFrame:
             .withColumn("h", F.explode(F.sequence(F.col("start_hour"), F.col("end_hour"))))
             .withColumn("start_ts", F.timestamp_add(
                 "HOUR", F.col("h"), F.date_add(F.col("start_date"), F.col("d")).cast("timestamp_ntz"))))
-    weekday = weekday_of("start_ts")
+    if weekday_label not in ("calendar", "position"):
+        raise ValueError("weekday_label must be 'calendar' or 'position'")
+    # "position" labels days 1..7 from the start date, as older trigger tables do.
+    weekday = weekday_of("start_ts") if weekday_label == "calendar" else F.col("d") + 1
     return rows.select(
         *[c for c in ("request_id",) if c in requests.columns],
         F.col("campaign_id").cast("long"), "start_ts",
@@ -69,13 +72,14 @@ def _expand(requests: DataFrame, days: int, payload) -> DataFrame:
     )
 
 
-def weekly_triggers(requests: DataFrame) -> DataFrame:
-    """One row per hour ``start_hour..end_hour`` of ``start_date + 0..6`` days.
+def weekly_triggers(requests: DataFrame, days: int = 7, weekday_label: str = "calendar") -> DataFrame:
+    """One row per hour ``start_hour..end_hour`` of ``start_date + 0..days-1``.
 
     Requests with reversed hours or no start date give no rows. ``weekday``
-    is the calendar weekday of the row (Sunday = 1).
+    is the calendar weekday of the row (Sunday = 1), or with
+    ``weekday_label="position"`` the day's position 1..7 from the start.
     """
-    return _expand(requests, 7, lambda w, h: weekly_payload(w, h))
+    return _expand(requests, days, lambda w, h: weekly_payload(w, h), weekday_label)
 
 
 def daily_triggers(requests: DataFrame) -> DataFrame:
@@ -140,20 +144,30 @@ def match_profiles(profiles: DataFrame, triggers: DataFrame, on: list[tuple[str,
                                      F.col("p.user_id"))
 
 
-def weekly_recipients(profiles: DataFrame, triggers: DataFrame, with_request: bool = True) -> DataFrame:
+def weekly_recipients(profiles: DataFrame, triggers: DataFrame, with_request: bool = True,
+                      where=None) -> DataFrame:
     """Users whose preferred weekday and hour equal a weekly trigger's.
 
-    Preferences outside a request's hours, or NULL, match nothing.
+    Preferences outside a request's hours, or NULL, match nothing. ``where``
+    is a campaign's own filter on profiles, always combined with the match.
     """
     carry = (["request_id"] if with_request else []) + ["campaign_id", "user_id", "start_ts"]
+    if where is not None:
+        profiles = profiles.where(where)
     out = match_profiles(profiles, triggers,
                          [("preferred_weekday", "weekday"), ("preferred_hour", "hour")], carry)
     return out.select(*carry)
 
 
-def daily_recipients(profiles: DataFrame, triggers: DataFrame, with_request: bool = True) -> DataFrame:
-    """Users whose best hour equals a daily trigger's hour; weekday plays no part."""
+def daily_recipients(profiles: DataFrame, triggers: DataFrame, with_request: bool = True,
+                     where=None) -> DataFrame:
+    """Users whose best hour equals a daily trigger's hour; weekday plays no part.
+
+    ``where`` is a campaign's own filter on profiles, always combined with the match.
+    """
     carry = (["request_id"] if with_request else []) + ["campaign_id", "user_id", "start_ts"]
+    if where is not None:
+        profiles = profiles.where(where)
     out = match_profiles(profiles, triggers, [("best_hour", "hour")], carry)
     return out.select(*carry)
 
@@ -181,10 +195,11 @@ def random_send_slots(members: DataFrame, requests: DataFrame, seed: int,
     if n <= max_requests:
         chunks = [weekly]
     else:
-        ranked = weekly.withColumn(
-            "chunk", F.floor((F.row_number().over(Window.orderBy("request_id")) - 1) / max_requests))
-        chunks = [ranked.where(F.col("chunk") == i).drop("chunk")
-                  for i in range((n + max_requests - 1) // max_requests)]
+        # Hash the requests into chunks of about half the limit each, so no
+        # chunk's array comes near it and no global sort is needed.
+        k = 2 * ((n + max_requests - 1) // max_requests)
+        keyed = weekly.withColumn("chunk", F.pmod(F.xxhash64("request_id"), F.lit(k)))
+        chunks = [keyed.where(F.col("chunk") == i).drop("chunk") for i in range(k)]
     parts = []
     for chunk in chunks:
         packed = chunk.agg(F.collect_list(F.struct("request_id", "campaign_id", "start_date"))).scalar()

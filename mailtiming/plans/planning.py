@@ -10,7 +10,8 @@ from mailtiming.plans.common import country_audience, tables
 from mailtiming.plans.refresh import run_refresh
 from mailtiming.schemas import TRIGGER_COLUMNS
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
-from mailtiming.sinks.storage import append_table, job_location, read_back, write_table
+from mailtiming.sinks.storage import job_location, read_back, write_table
+from mailtiming.sinks.tables import append_triggers as append_triggers_to
 
 
 def _requests_of(t, mode: str) -> DataFrame:
@@ -76,7 +77,7 @@ def _trigger_job(spark: SparkSession, data_dir: str, s: RunSettings, mode: str,
     rows = expand(plans).select(*TRIGGER_COLUMNS)
     write_table(rows, f"{loc}/run")
     fresh = read_back(spark, f"{loc}/run", TRIGGER_COLUMNS)
-    append_table(fresh, f"{loc}/triggers")
+    append_triggers_to(fresh, loc)
     return fresh
 
 
@@ -123,11 +124,11 @@ def append_triggers(spark: SparkSession, data_dir: str,
     rows = weekly_triggers(spark, data_dir, settings).select(*TRIGGER_COLUMNS)
     write_table(rows, f"{loc}/rows")
     stored = read_back(spark, f"{loc}/rows", TRIGGER_COLUMNS)
-    target = f"{loc}/triggers"
-    write_table(stored.limit(0), target)
-    append_table(stored, target)
-    append_table(stored, target)
-    return read_back(spark, target, TRIGGER_COLUMNS)
+    table = f"{loc}/table"
+    write_table(stored.limit(0), f"{table}/triggers")
+    append_triggers_to(stored, table)
+    path = append_triggers_to(stored, table)
+    return read_back(spark, path, TRIGGER_COLUMNS)
 
 
 def trigger_coverage(spark: SparkSession, data_dir: str,

@@ -47,6 +47,18 @@ def run_refresh(spark: SparkSession, data_dir: str, s: RunSettings = DEFAULT_SET
     return read_back(spark, f"{loc}/profiles", PROFILE_COLUMNS), stored
 
 
+def send_time_profiles(spark: SparkSession, data_dir: str, s: RunSettings = DEFAULT_SETTINGS,
+                       pick: str = "strongest") -> DataFrame:
+    """The refresh as one lazy plan, without writing: one profile per audience member.
+
+    :func:`run_refresh` is the job form, which stores the cells before
+    building the profiles; this form suits callers that write the result
+    themselves (for example with :func:`mailtiming.sinks.refresh_tables`).
+    """
+    members, cells, list_id = refresh_plan(spark, data_dir, s, pick)
+    return build_profiles(members, cells, list_id, s.as_of, pick)
+
+
 def profiles_at(spark: SparkSession, data_dir: str, s: RunSettings, pick: str = "strongest") -> DataFrame:
     """Profiles of a stored refresh at the settings' date."""
     return run_refresh(spark, data_dir, s, pick)[0]

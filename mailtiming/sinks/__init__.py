@@ -5,7 +5,10 @@ from mailtiming.sinks.storage import (
     append_table, broadcast_if_small, checkpointed,
 )
 
+from mailtiming.sinks.tables import append_triggers, refresh_tables
+
 __all__ = [
+    "append_triggers", "refresh_tables",
     "storage_root", "job_location", "write_table", "read_back", "overwrite_partitions",
     "append_table", "broadcast_if_small", "checkpointed",
 ]

@@ -183,3 +183,21 @@ def test_user_restriction_is_the_same_either_way(t, members, cells, limit):
     heat = reports.open_heatmap(opens, users, with_mean_run=True, max_broadcast_rows=limit)
     assert sorted(heat.collect()) == sorted(reports.open_heatmap(opens, users, with_mean_run=True).collect())
     assert heat.count() == 6
+
+
+def test_refresh_tables_replace_their_contents(spark, members, cells, tmp_path):
+    from mailtiming.sinks import append_triggers, refresh_tables
+
+    profiles = preferences.build_profiles(members, cells, 1, fx.AS_OF)
+    stamped = activity.stamp_cells(cells, fx.AS_OF)
+    for _ in range(2):
+        p_path, c_path = refresh_tables(profiles, stamped, str(tmp_path / "tenant"))
+    assert spark.read.parquet(p_path).count() == 5
+    assert spark.read.parquet(c_path).count() == 8
+    req = spark.createDataFrame([(1, 500, dt(2024, 2, 4).date(), "week", 9, 21, dt(2024, 1, 1))],
+                                "request_id long, campaign_id long, start_date date, mode string, "
+                                "start_hour int, end_hour int, requested_ts timestamp_ntz")
+    rows = triggers.weekly_triggers(req)
+    append_triggers(rows, str(tmp_path / "t"))
+    path = append_triggers(rows, str(tmp_path / "t"))
+    assert spark.read.parquet(path).count() == 182

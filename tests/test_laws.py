@@ -88,3 +88,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, job, sql):
                     sql.replace("LIMIT 1000", "LIMIT 999"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_lazy_refresh_equals_the_stored_one(spark, sf001):
+    from mailtiming.plans.refresh import send_time_profiles
+
+    assert sorted(send_time_profiles(spark, sf001).collect()) == sorted(
+        scoring.send_time_refresh(spark, sf001).collect())

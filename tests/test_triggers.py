@@ -77,3 +77,23 @@ def test_random_slots_in_chunks_equal_one_pass(spark):
     whole = triggers.random_send_slots(users, req, 3)
     chunked = triggers.random_send_slots(users, req, 3, max_requests=2)
     assert sorted(whole.collect()) == sorted(chunked.collect())
+
+
+def test_position_labels_count_days_from_the_start(spark):
+    rows = triggers.weekly_triggers(_req(spark, [(0, date(2016, 3, 8), "week", 9, 21)]),
+                                    weekday_label="position").orderBy("start_ts").collect()
+    assert [rows[i * 13]["weekday"] for i in range(7)] == [1, 2, 3, 4, 5, 6, 7]
+    assert "<![CDATA[1]]>" in rows[0]["payload"]
+    with pytest.raises(ValueError):
+        triggers.weekly_triggers(_req(spark, []), weekday_label="other")
+
+
+def test_campaign_filter_is_combined_with_the_match(spark):
+    profiles = spark.createDataFrame([(1, 2, 10, 10, 31), (2, 2, 10, 10, 47)],
+                                     "user_id long, preferred_weekday int, preferred_hour int, "
+                                     "best_hour int, locale_id int")
+    trig = triggers.weekly_triggers(_req(spark, [(9, date(2024, 2, 4), "week", 9, 21)]))
+    got = triggers.weekly_recipients(profiles, trig, where="locale_id = 31").collect()
+    assert [r["user_id"] for r in got] == [1]
+    daily = triggers.daily_triggers(_req(spark, [(9, date(2024, 2, 5), "day", 9, 21)]))
+    assert [r["user_id"] for r in triggers.daily_recipients(profiles, daily, where="locale_id = 47").collect()] == [2]
