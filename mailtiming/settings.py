@@ -55,6 +55,8 @@ class RunSettings:
     replay_allowance: str = "2 days"
     #: How late (in event time) an open may arrive and still count for its hour.
     lateness: str = "2 days"
+    #: Micro-batches between stored snapshots of a streaming aggregate.
+    snapshot_every: int = 50
 
     @property
     def as_of_dt(self) -> datetime:
