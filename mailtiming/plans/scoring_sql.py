@@ -196,3 +196,47 @@ SELECT coalesce(f.user_id, t.user_id) AS user_id, coalesce(f.list_id, t.list_id)
 FROM cells_nov t FULL OUTER JOIN cells f
   ON t.user_id = f.user_id AND t.list_id = f.list_id AND t.weekday = f.weekday AND t.hour = f.hour
 """
+
+# Every country's audience on list 1, each with defaults from its own members' cells.
+ALL_COUNTRIES_PROFILES_SQL = """
+WITH ca AS (
+  SELECT l.country_id, s.user_id, min(l.locale_id) AS locale_id
+  FROM subscribers s JOIN subscriber_locales l ON l.user_id = s.user_id
+  WHERE l.country_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM optin_prefs o WHERE o.user_id = s.user_id AND o.pref_id IS NOT NULL AND o.pref_id <> 3)
+  GROUP BY 1, 2
+),
+anyone AS (SELECT DISTINCT user_id FROM ca),
+""" + qualified_cte("qual", "anyone", "2026-09-02 00:00:00", "2026-12-01 00:00:00").strip() + """,
+""" + cells_cte("cells", "qual").strip() + """,
+top_cell AS (
+  SELECT user_id, weekday, hour FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY opens DESC, weekday, hour) AS rn
+    FROM cells) WHERE rn = 1
+),
+top_hour AS (
+  SELECT user_id, hour FROM (
+    SELECT user_id, hour, row_number() OVER (PARTITION BY user_id ORDER BY max(opens) DESC, hour) AS rn
+    FROM cells GROUP BY user_id, hour) WHERE rn = 1
+),
+cc AS (SELECT ca.country_id, c.* FROM cells c JOIN ca USING (user_id)),
+dslot AS (
+  SELECT country_id, weekday, hour FROM (
+    SELECT country_id, weekday, hour,
+           row_number() OVER (PARTITION BY country_id ORDER BY count(*) DESC, weekday, hour) AS rn
+    FROM cc GROUP BY 1, 2, 3) WHERE rn = 1
+),
+dhour AS (
+  SELECT country_id, hour FROM (
+    SELECT country_id, hour, row_number() OVER (PARTITION BY country_id ORDER BY count(*) DESC, hour) AS rn
+    FROM cc GROUP BY 1, 2) WHERE rn = 1
+)
+SELECT ca.country_id, ca.user_id, CAST(1 AS BIGINT) AS list_id, ca.locale_id,
+       CAST(CASE WHEN t.user_id IS NULL THEN ds.weekday ELSE t.weekday END AS INTEGER) AS preferred_weekday,
+       CAST(CASE WHEN t.user_id IS NULL THEN ds.hour ELSE t.hour END AS INTEGER) AS preferred_hour,
+       CAST(CASE WHEN t.user_id IS NULL THEN dh.hour ELSE h.hour END AS INTEGER) AS best_hour,
+       t.user_id IS NULL AS has_default,
+       TIMESTAMP '2026-12-01 00:00:00' AS created_ts, TIMESTAMP '2026-12-01 00:00:00' AS modified_ts
+FROM ca LEFT JOIN top_cell t USING (user_id) LEFT JOIN top_hour h USING (user_id)
+LEFT JOIN dslot ds ON ds.country_id = ca.country_id LEFT JOIN dhour dh ON dh.country_id = ca.country_id
+"""
