@@ -188,3 +188,28 @@ def weekday_popularity(cells: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cells"),
                  F.expr("CAST(sum(hour) div count(hour) AS INT)").alias("mean_hour"))
             .orderBy(F.desc("cells"), "weekday"))
+
+
+def open_kind_mix(opens_raw: DataFrame) -> DataFrame:
+    """Distinct opens per weekday and hour, split into normal opens (probe -1),
+    image-proxy opens (probe -2, fired when a proxy fetches images, often at
+    delivery) and other open kinds.
+
+    ``opens_raw`` are open events (negative probe) with ``event_id``,
+    ``probe_id`` and ``event_ts``; copies of an event count once.
+    """
+    e = opens_raw.select("event_id", "probe_id", "event_ts").dropDuplicates(["event_id"])
+    p = F.col("probe_id")
+    return (e.groupBy(weekday_of("event_ts").alias("weekday"), hour_of("event_ts").alias("hour"))
+            .agg(F.count(F.when(p == -1, 1)).alias("normal_opens"),
+                 F.count(F.when(p == -2, 1)).alias("proxy_opens"),
+                 F.count(F.when(p < -2, 1)).alias("other_opens"))
+            .withColumn("proxy_share", F.col("proxy_opens") / (
+                F.col("normal_opens") + F.col("proxy_opens") + F.col("other_opens")))
+            .orderBy("weekday", "hour"))
+
+
+def list_slot_popularity(cells: DataFrame) -> DataFrame:
+    """Per list, every slot by its number of cells (users), most first."""
+    return (cells.groupBy("list_id", "weekday", "hour").agg(F.count(F.lit(1)).alias("cells"))
+            .orderBy("list_id", F.desc("cells"), "weekday", "hour"))

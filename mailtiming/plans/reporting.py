@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mailtiming.functions.time import in_lookback
+from mailtiming.operators.activity import aggregate_for_users, is_interaction, slot_counts
 
 from mailtiming.operators import reports as rep
 from mailtiming.plans.common import scoring_cells, tables
@@ -104,3 +108,33 @@ def weekday_popularity(spark: SparkSession, data_dir: str,
 def slot_popularity(spark: SparkSession, data_dir: str,
                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     return rep.slot_popularity(scoring_cells(tables(spark, data_dir), settings))
+
+
+def open_client_mix(spark: SparkSession, data_dir: str,
+                    settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Normal against image-proxy opens per slot over the heat-map window.
+
+    Proxy opens say when mail was delivered rather than read, so a slot
+    whose opens are mostly proxy opens is a weak basis for a send time.
+    """
+    s = settings
+    t = tables(spark, data_dir)
+    opens = t.mail_events.where((F.col("probe_id") < 0)
+                                & in_lookback("event_ts", s.as_of, s.heatmap_lookback_days))
+    return rep.open_kind_mix(opens)
+
+
+def list_slot_popularity(spark: SparkSession, data_dir: str,
+                         settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Slot popularity of every list, from all subscribers' non-send events in the lookback.
+
+    Tenants that share one event log can compare their recipients' habits;
+    no audience or engagement filter applies.
+    """
+    s = settings
+    t = tables(spark, data_dir)
+    known = t.subscribers.select("user_id")
+    events = t.mail_events.where(is_interaction() & F.col("list_id").isNotNull()
+                                 & in_lookback("event_ts", s.as_of, s.lookback_days))
+    cells = aggregate_for_users(events, known, slot_counts)
+    return rep.list_slot_popularity(cells)

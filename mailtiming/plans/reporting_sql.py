@@ -87,3 +87,25 @@ WEEKDAY_POPULARITY_SQL = ("WITH " + CELLS_CTE +
 SLOT_POPULARITY_SQL = ("WITH " + CELLS_CTE +
                        " SELECT weekday, hour, count(*) AS cells FROM cells GROUP BY ALL"
                        " ORDER BY cells DESC, weekday, hour")
+
+OPEN_CLIENT_MIX_SQL = """
+SELECT CAST(dayofweek(event_ts) + 1 AS INTEGER) AS weekday, CAST(hour(event_ts) AS INTEGER) AS hour,
+       count(*) FILTER (WHERE probe_id = -1) AS normal_opens,
+       count(*) FILTER (WHERE probe_id = -2) AS proxy_opens,
+       count(*) FILTER (WHERE probe_id < -2) AS other_opens,
+       count(*) FILTER (WHERE probe_id = -2) / count(*) AS proxy_share
+FROM (SELECT DISTINCT event_id, probe_id, event_ts FROM mail_events
+      WHERE probe_id < 0 AND event_ts > TIMESTAMP '2026-11-11 00:00:00'
+        AND event_ts <= TIMESTAMP '2026-12-01 00:00:00')
+GROUP BY 1, 2
+"""
+
+LIST_SLOT_POPULARITY_SQL = """
+SELECT list_id, weekday, hour, count(*) AS cells FROM (
+  SELECT DISTINCT user_id, list_id, dayofweek(event_ts) + 1 AS weekday, hour(event_ts) AS hour
+  FROM mail_events
+  WHERE probe_id IS NOT NULL AND probe_id <> 0 AND list_id IS NOT NULL
+    AND event_ts > TIMESTAMP '2026-09-02 00:00:00' AND event_ts <= TIMESTAMP '2026-12-01 00:00:00'
+    AND user_id IN (SELECT user_id FROM subscribers))
+GROUP BY ALL
+"""
