@@ -7,7 +7,7 @@ declared one, so a changed extract fails before any job writes output.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,14 +46,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, check: bool = T
 
 @dataclass
 class MailTables:
-    """Lazily read input tables of one data folder."""
+    """Input tables of one data folder, each checked and listed once.
+
+    Listing a large table's files and reading a footer for the schema check
+    costs time on every read, so each table's DataFrame is kept after its
+    first use.
+    """
 
     spark: SparkSession
     data_dir: str
+    _read: dict = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
+            if name not in self._read:
+                self._read[name] = read_table(self.spark, self.data_dir, name)
+            return self._read[name]
         raise AttributeError(name)
 
 
