@@ -21,14 +21,14 @@ from mailtiming.sources import loading
 def load_mail_events(spark: SparkSession, data_dir: str,
                      settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Clean event table partitioned by date, with quarantined rows set aside."""
-    return loading.load_mail_events(spark, data_dir, job_location(spark, "load_mail_events", data_dir))
+    return loading.load_mail_events(spark, data_dir, job_location(spark, "load_mail_events", data_dir, settings))
 
 
 def stage_subscriber_tables(spark: SparkSession, data_dir: str,
                             settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Deduplicated subscriber extracts and what was read and kept."""
     return loading.stage_subscriber_tables(
-        spark, data_dir, job_location(spark, "stage_subscriber_tables", data_dir))
+        spark, data_dir, job_location(spark, "stage_subscriber_tables", data_dir, settings))
 
 
 def late_arrival_summary(spark: SparkSession, data_dir: str,
@@ -45,7 +45,7 @@ def orphan_event_report(spark: SparkSession, data_dir: str,
 def hourly_activity_rollup(spark: SparkSession, data_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the hourly summary partitioned by date; return it read back."""
-    loc = job_location(spark, "hourly_activity_rollup", data_dir)
+    loc = job_location(spark, "hourly_activity_rollup", data_dir, settings)
     rollup = q.hourly_activity_rollup(tables(spark, data_dir).mail_events)
     overwrite_partitions(rollup, f"{loc}/rollup", ["event_date"])
     return read_back(spark, f"{loc}/rollup",
@@ -68,7 +68,7 @@ def campaign_open_rates(spark: SparkSession, data_dir: str,
 def open_delay_by_campaign(spark: SparkSession, data_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     t = tables(spark, data_dir)
-    loc = job_location(spark, "open_delay_by_campaign", data_dir)
+    loc = job_location(spark, "open_delay_by_campaign", data_dir, settings)
     write_table(q.open_delays_first(t.mail_events, t.campaigns), f"{loc}/delays")
     delays = read_back(spark, f"{loc}/delays")
     return exact_lower_quantile(delays, ["campaign_id"], "delay", 0.5,

@@ -42,7 +42,14 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def job_location(spark: SparkSession, job: str, *inputs: object) -> str:
-    """Stable folder for one job over one set of inputs and parameters."""
+    """Stable folder for one job over one set of inputs and parameters.
+
+    Settings that name a ``location`` put the job's folder under it instead.
+    """
+    for value in inputs:
+        chosen = getattr(value, "location", None)
+        if isinstance(chosen, str) and chosen:
+            return f"{chosen.rstrip('/')}/{job}"
     digest = hashlib.sha1(repr(inputs).encode("utf-8")).hexdigest()[:16]
     return f"{storage_root(spark)}/{job}/{digest}"
 

@@ -97,3 +97,24 @@ def test_campaign_filter_is_combined_with_the_match(spark):
     assert [r["user_id"] for r in got] == [1]
     daily = triggers.daily_triggers(_req(spark, [(9, date(2024, 2, 5), "day", 9, 21)]))
     assert [r["user_id"] for r in triggers.daily_recipients(profiles, daily, where="locale_id = 47").collect()] == [2]
+
+
+def test_jobs_write_rejected_requests_with_reasons(spark, sf001, tmp_path):
+    from dataclasses import replace
+
+    from mailtiming.plans import planning
+    from mailtiming.settings import DEFAULT_SETTINGS
+
+    s = replace(DEFAULT_SETTINGS, location=str(tmp_path))
+    checked = planning.validate_trigger_requests(spark, sf001, s)
+    rejected = spark.read.parquet(str(tmp_path / "validate_trigger_requests" / "rejected"))
+    assert rejected.count() == checked.where("NOT valid").count() > 0
+    assert rejected.where("reason IS NULL").count() == 0
+    rows = planning.weekly_trigger_job(spark, sf001, s)
+    job_rejects = spark.read.parquet(str(tmp_path / "week_trigger_job" / "rejected"))
+    valid_weekly = checked.where("valid").join(
+        spark.read.parquet(f"{sf001}/trigger_requests.parquet").where("lower(trim(mode)) = 'week'"),
+        "request_id").count()
+    assert job_rejects.count() == checked.count() - valid_weekly
+    table = spark.read.parquet(str(tmp_path / "week_trigger_job" / "triggers"))
+    assert table.count() == rows.count()
