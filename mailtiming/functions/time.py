@@ -42,6 +42,27 @@ def in_lookback(ts: Column | str, as_of, days: int) -> Column:
     return in_window(ts, end - timedelta(days=days), end)
 
 
+def event_window(df, start_exclusive, end_inclusive, ts: str = "event_ts",
+                 date_col: str = "event_date") -> Column:
+    """``start < ts <= end``, plus a bound on ``date_col`` when ``df`` has it.
+
+    A clean event table is partitioned by event date; the extra, implied
+    bound on that column lets Spark skip whole partitions, not just row
+    groups.
+    """
+    cond = in_window(ts, start_exclusive, end_inclusive)
+    if date_col in df.columns:
+        first, last = parse_ts(start_exclusive).date(), parse_ts(end_inclusive).date()
+        cond = cond & (F.col(date_col) >= date_lit(first)) & (F.col(date_col) <= date_lit(last))
+    return cond
+
+
+def event_lookback(df, as_of, days: int, ts: str = "event_ts") -> Column:
+    """:func:`event_window` over ``(as_of - days, as_of]``."""
+    end = parse_ts(as_of)
+    return event_window(df, end - timedelta(days=days), end, ts)
+
+
 def weekday_of(ts: Column | str) -> Column:
     """Weekday with Sunday = 1 through Saturday = 7."""
     return F.dayofweek(ts)

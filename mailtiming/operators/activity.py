@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtiming.functions.time import in_lookback, ts_lit, weekday_of, hour_of
+from mailtiming.functions.time import event_lookback, ts_lit, weekday_of, hour_of
 from mailtiming.schemas import CELL_COLUMNS
 from mailtiming.sinks.storage import BROADCAST_ROW_LIMIT, fits_broadcast
 
@@ -34,7 +34,7 @@ def engagement_summary(events: DataFrame, as_of, lookback_days: int = 90) -> Dat
     opens have no row. Columns: ``user_id, mails_viewed``.
     """
     return (events
-            .where(is_open() & in_lookback("event_ts", as_of, lookback_days))
+            .where(is_open() & event_lookback(events, as_of, lookback_days))
             .groupBy("user_id")
             .agg(F.count_distinct("campaign_id").alias("mails_viewed")))
 
@@ -50,7 +50,7 @@ def scoring_events(events: DataFrame, list_id: int, as_of, lookback_days: int =
     return events.where(
         is_interaction()
         & (F.col("list_id") == F.lit(list_id))
-        & in_lookback("event_ts", as_of, lookback_days)
+        & event_lookback(events, as_of, lookback_days)
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtiming.functions.slots import hour_of_slot, slot_index, weekday_of_slot
-from mailtiming.functions.time import in_window
+from mailtiming.functions.time import event_window
 from mailtiming.settings import parse_ts
 from mailtiming.operators.preferences import default_slot
 from mailtiming.operators.triggers import (
@@ -114,10 +114,10 @@ def send_outcomes(events: DataFrame, start, end, response_hours: int = 72) -> Da
     Each (user, campaign) keeps its first send; the opens of the pair at or
     after it join on the pair and reduce to the first such open.
     """
-    sends = (events.where((F.col("probe_id") == 0) & in_window("event_ts", start, end))
+    sends = (events.where((F.col("probe_id") == 0) & event_window(events, start, end))
              .groupBy("user_id", "campaign_id").agg(F.min("event_ts").alias("sent_ts")))
     last = parse_ts(end) + timedelta(hours=response_hours)
-    opens = events.where((F.col("probe_id") < 0) & in_window("event_ts", start, last)).select(
+    opens = events.where((F.col("probe_id") < 0) & event_window(events, start, last)).select(
         "user_id", "campaign_id", F.col("event_ts").alias("open_ts"))
     first = (sends.join(opens, ["user_id", "campaign_id"], "left")
              .groupBy("user_id", "campaign_id", "sent_ts")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtiming.functions.time import (
-    epoch_micros, hour_of, in_lookback, mean_timestamp, micros_to_ts, ts_lit, weekday_of,
+    epoch_micros, event_lookback, hour_of, mean_timestamp, micros_to_ts, ts_lit, weekday_of,
 )
 from mailtiming.operators.activity import aggregate_for_users, is_open
 from mailtiming.operators.preferences import top_cell
@@ -40,7 +40,7 @@ def open_events(events: DataFrame, campaigns: DataFrame, as_of=None,
     """
     cond = is_open()
     if as_of is not None:
-        cond = cond & in_lookback("event_ts", as_of, lookback_days)
+        cond = cond & event_lookback(events, as_of, lookback_days)
     opens = (events.where(cond)
              .select("event_id", "user_id", "campaign_id", "event_ts")
              .dropDuplicates(["event_id"]))
@@ -147,7 +147,7 @@ def segment_slot_count(segments: DataFrame, events: DataFrame, accounts: DataFra
 
     Users of another or no customer country, or without such opens, get 0.
     """
-    slot_opens = events.where(is_open() & in_lookback("event_ts", as_of, lookback_days)
+    slot_opens = events.where(is_open() & event_lookback(events, as_of, lookback_days)
                               & (weekday_of("event_ts") == weekday) & (hour_of("event_ts") == hour))
     users = customer_country_users(accounts, country_id).distinct()
     opens = aggregate_for_users(

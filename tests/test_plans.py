@@ -21,7 +21,8 @@ def _plan(df) -> str:
 def _scans(plan: str, table: str) -> list[str]:
     """The detail blocks of the plan's scans of ``table``."""
     blocks = re.split(r"\n(?=\(\d+\) )", plan)
-    return [b for b in blocks if b.split("\n")[0].endswith("Scan parquet ") and f"/{table}.parquet" in b]
+    return [b for b in blocks if b.split("\n")[0].endswith("Scan parquet ")
+            and (f"/{table}.parquet" in b or f"/{table}]" in b)]
 
 
 @pytest.mark.parametrize("job", [scoring.slot_counts, scoring.engagement_summary,
@@ -37,3 +38,17 @@ def test_time_window_is_pushed_into_the_scan(spark, sf001, job):
 def test_no_python_udf(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_clean_event_table_is_pruned_by_date(spark, sf001, tmp_path):
+    from mailtiming.operators import activity
+    from mailtiming.sources import loading
+
+    clean = loading.load_mail_events(spark, sf001, str(tmp_path))
+    raw = spark.read.parquet(f"{sf001}/mail_events.parquet")
+    from_clean = activity.slot_counts(activity.scoring_events(clean, 1, "2026-12-01 00:00:00"))
+    from_raw = activity.slot_counts(activity.scoring_events(raw, 1, "2026-12-01 00:00:00"))
+    scans = _scans(_plan(from_clean), "events")
+    assert sorted(from_clean.collect()) == sorted(from_raw.collect())
+    assert scans and "PartitionFilters: [isnotnull(event_date" in scans[0]
+    assert ">= 2026-09-02" in scans[0].split("PartitionFilters")[1].split("\n")[0]
