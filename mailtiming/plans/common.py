@@ -10,8 +10,9 @@ from mailtiming.settings import RunSettings
 from mailtiming.sources.tables import MailTables, load_tables
 
 
-def tables(spark: SparkSession, data_dir: str) -> MailTables:
-    return load_tables(spark, data_dir)
+def tables(spark: SparkSession, data_dir: str, settings: RunSettings | None = None) -> MailTables:
+    """The extracts of ``data_dir``; events from the settings' clean table when one is named."""
+    return load_tables(spark, data_dir, settings.events_path if settings is not None else None)
 
 
 def country_audience(t: MailTables, s: RunSettings, country_ids=None) -> DataFrame:

@@ -15,14 +15,14 @@ from mailtiming.sinks.storage import job_location, read_back, write_table
 def _stored_cells(spark: SparkSession, data_dir: str, s: RunSettings, job: str) -> DataFrame:
     """The cells, written once: the models read them several times."""
     loc = job_location(spark, job, data_dir, s)
-    write_table(scoring_cells(tables(spark, data_dir), s), f"{loc}/cells")
+    write_table(scoring_cells(tables(spark, data_dir, s), s), f"{loc}/cells")
     return read_back(spark, f"{loc}/cells")
 
 
 def open_propensity_model(spark: SparkSession, data_dir: str,
                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Top three slots per audience member by smoothed open probability."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     cells = _stored_cells(spark, data_dir, settings, "open_propensity_model")
     return models.open_propensity(country_audience(t, settings), cells)
 
@@ -41,7 +41,7 @@ def adaptive_send_slot_allocation(spark: SparkSession, data_dir: str,
     and the opens each produced.
     """
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     loc = job_location(spark, "adaptive_send_slot_allocation", data_dir, s)
     profiles = run_refresh(spark, data_dir, s, location=f"{loc}/refresh")[0]
     outcomes = models.send_outcomes(t.mail_events, shift_days(s.as_of, -s.lookback_days), s.as_of)

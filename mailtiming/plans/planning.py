@@ -21,13 +21,13 @@ def _requests_of(t, mode: str) -> DataFrame:
 def weekly_triggers(spark: SparkSession, data_dir: str,
                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Trigger rows of every weekly request, unchecked."""
-    return trg.weekly_triggers(_requests_of(tables(spark, data_dir), "week"))
+    return trg.weekly_triggers(_requests_of(tables(spark, data_dir, settings), "week"))
 
 
 def daily_triggers(spark: SparkSession, data_dir: str,
                    settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Trigger rows of every daily request, unchecked."""
-    return trg.daily_triggers(_requests_of(tables(spark, data_dir), "day"))
+    return trg.daily_triggers(_requests_of(tables(spark, data_dir, settings), "day"))
 
 
 def weekly_recipients(spark: SparkSession, data_dir: str,
@@ -49,7 +49,7 @@ def daily_recipients(spark: SparkSession, data_dir: str,
 def random_send_slots(spark: SparkSession, data_dir: str,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The country's audience spread over each weekly request's grid by hash."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return trg.random_send_slots(country_audience(t, settings), t.trigger_requests,
                                  settings.random_seed)
 
@@ -57,7 +57,7 @@ def random_send_slots(spark: SparkSession, data_dir: str,
 def validate_trigger_requests(spark: SparkSession, data_dir: str,
                               settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every request with its verdict; rejected requests are written with their reason."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     checked = trg.validate_requests(t.trigger_requests, t.campaigns, settings.as_of)
     loc = job_location(spark, "validate_trigger_requests", data_dir, settings)
     write_table(checked.where(~F.col("valid")), f"{loc}/rejected")
@@ -66,7 +66,7 @@ def validate_trigger_requests(spark: SparkSession, data_dir: str,
 
 def _trigger_job(spark: SparkSession, data_dir: str, s: RunSettings, mode: str,
                  location: str | None = None) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, s)
     loc = location or job_location(spark, f"{mode}_trigger_job", data_dir, s)
     checked = trg.validate_requests(t.trigger_requests, t.campaigns, s.as_of)
     rejected = checked.where(~F.col("valid") | ~trg.mode_is(mode))
@@ -136,4 +136,4 @@ def trigger_coverage(spark: SparkSession, data_dir: str,
     """How many refreshed profiles each weekly request reaches, and how many it misses."""
     loc = job_location(spark, "trigger_coverage", data_dir, settings)
     profiles = run_refresh(spark, data_dir, settings, location=f"{loc}/refresh")[0]
-    return trg.trigger_coverage(profiles, tables(spark, data_dir).trigger_requests)
+    return trg.trigger_coverage(profiles, tables(spark, data_dir, settings).trigger_requests)

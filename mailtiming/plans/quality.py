@@ -33,12 +33,12 @@ def stage_subscriber_tables(spark: SparkSession, data_dir: str,
 
 def late_arrival_summary(spark: SparkSession, data_dir: str,
                          settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return q.late_arrival_summary(tables(spark, data_dir).mail_events)
+    return q.late_arrival_summary(tables(spark, data_dir, settings).mail_events)
 
 
 def orphan_event_report(spark: SparkSession, data_dir: str,
                         settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return q.orphan_event_report(t.mail_events, t.subscribers, t.campaigns, t.mailing_lists)
 
 
@@ -46,7 +46,7 @@ def hourly_activity_rollup(spark: SparkSession, data_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the hourly summary partitioned by date; return it read back."""
     loc = job_location(spark, "hourly_activity_rollup", data_dir, settings)
-    rollup = q.hourly_activity_rollup(tables(spark, data_dir).mail_events)
+    rollup = q.hourly_activity_rollup(tables(spark, data_dir, settings).mail_events)
     overwrite_partitions(rollup, f"{loc}/rollup", ["event_date"])
     return read_back(spark, f"{loc}/rollup",
                      ["event_date", "hour", "list_id", "sends", "opens", "clicks", "unknown"])
@@ -54,20 +54,20 @@ def hourly_activity_rollup(spark: SparkSession, data_dir: str,
 
 def engagement_reconciliation(spark: SparkSession, data_dir: str,
                               settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     computed = computed_engagement(t.mail_events, settings.as_of, settings.lookback_days)
     return q.engagement_reconciliation(t.view_totals, computed, settings.min_mails_viewed)
 
 
 def campaign_open_rates(spark: SparkSession, data_dir: str,
                         settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return q.campaign_open_rates(t.mail_events, t.campaigns)
 
 
 def open_delay_by_campaign(spark: SparkSession, data_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     loc = job_location(spark, "open_delay_by_campaign", data_dir, settings)
     write_table(q.open_delays_first(t.mail_events, t.campaigns), f"{loc}/delays")
     delays = read_back(spark, f"{loc}/delays")
@@ -77,20 +77,20 @@ def open_delay_by_campaign(spark: SparkSession, data_dir: str,
 
 def open_delay_quantiles(spark: SparkSession, data_dir: str,
                          settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return q.open_delay_quantiles(t.mail_events, t.campaigns)
 
 
 def approx_slot_reach(spark: SparkSession, data_dir: str,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     opens = t.mail_events.where(is_open() & in_lookback("event_ts", settings.as_of, settings.lookback_days))
     return q.approx_slot_reach(opens)
 
 
 def approx_campaign_reach(spark: SparkSession, data_dir: str,
                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return q.approx_campaign_reach(t.mail_events.where(is_open()))
 
 
@@ -107,7 +107,7 @@ def send_time_backtest(spark: SparkSession, data_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score at the earlier date; measure hits in the month up to the reporting date."""
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     loc = job_location(spark, "send_time_backtest", data_dir, s)
     profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of), location=f"{loc}/refresh")[0]
     later = t.mail_events.where(is_interaction() & (F.col("list_id") == s.list_id)
@@ -118,7 +118,7 @@ def send_time_backtest(spark: SparkSession, data_dir: str,
 def audience_funnel(spark: SparkSession, data_dir: str,
                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     members = audience_by_country(t.subscribers, t.subscriber_locales, t.optin_prefs, s.excluded_pref)
     cells = cells_for_members(t.mail_events, members.select("user_id").distinct(), t.view_totals,
                               s.list_id, s.as_of, s.lookback_days, s.min_mails_viewed)
@@ -137,5 +137,5 @@ def send_slot_uplift(spark: SparkSession, data_dir: str,
     s = settings
     loc = job_location(spark, "send_slot_uplift", data_dir, s)
     profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of), location=f"{loc}/refresh")[0]
-    outcomes = models.send_outcomes(tables(spark, data_dir).mail_events, s.previous_as_of, s.as_of)
+    outcomes = models.send_outcomes(tables(spark, data_dir, settings).mail_events, s.previous_as_of, s.as_of)
     return models.slot_uplift(profiles, outcomes)

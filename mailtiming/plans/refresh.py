@@ -27,7 +27,7 @@ from mailtiming.sinks.storage import job_location, read_back, write_table
 
 def refresh_plan(spark: SparkSession, data_dir: str, s: RunSettings, pick: str = "strongest"):
     """Lazy cells and profiles of a refresh, without writing."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, s)
     list_id = tenant_list_id(t, s)
     members = country_audience(t, s)
     cells = cells_for_members(t.mail_events, members, t.view_totals, list_id, s.as_of,
@@ -74,7 +74,7 @@ def run_refresh_all_countries(spark: SparkSession, data_dir: str,
     of its own members. The profile table is partitioned by country.
     """
     loc = location or job_location(spark, "send_time_refresh_all_countries", data_dir, s)
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, s)
     list_id = tenant_list_id(t, s)
     members = audience_by_country(t.subscribers, t.subscriber_locales, t.optin_prefs,
                                   s.excluded_pref)

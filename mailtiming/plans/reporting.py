@@ -21,7 +21,7 @@ def _recent_opens(t, s: RunSettings, days: int) -> DataFrame:
 def campaign_hourly_opens(spark: SparkSession, data_dir: str,
                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Recent opens per campaign and clock hour, earliest first, capped."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return rep.campaign_hourly_opens(_recent_opens(t, settings, settings.report_lookback_days),
                                      settings.report_limit)
 
@@ -29,7 +29,7 @@ def campaign_hourly_opens(spark: SparkSession, data_dir: str,
 def campaign_hourly_mean_run(spark: SparkSession, data_dir: str,
                              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The hourly report with the mean run time in place of the campaign."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return rep.campaign_hourly_mean_run(_recent_opens(t, settings, settings.report_lookback_days),
                                         settings.report_limit)
 
@@ -37,7 +37,7 @@ def campaign_hourly_mean_run(spark: SparkSession, data_dir: str,
 def campaign_sent_counts(spark: SparkSession, data_dir: str,
                          settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The hourly report with each campaign's all-time sends."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     report = rep.campaign_hourly_opens(_recent_opens(t, settings, settings.report_lookback_days),
                                        settings.report_limit)
     loc = job_location(spark, "campaign_sent_counts", data_dir, settings)
@@ -48,7 +48,7 @@ def campaign_sent_counts(spark: SparkSession, data_dir: str,
 def open_heatmap_by_locale(spark: SparkSession, data_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Opens per slot of users with a locale in the country."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     users = rep.locale_country_users(t.subscriber_locales, settings.country_id)
     return rep.open_heatmap(_recent_opens(t, settings, settings.heatmap_lookback_days), users)
 
@@ -56,7 +56,7 @@ def open_heatmap_by_locale(spark: SparkSession, data_dir: str,
 def open_heatmap_by_customer(spark: SparkSession, data_dir: str,
                              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Opens per slot of users whose customer account is in the country."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     users = rep.customer_country_users(t.customer_accounts, settings.country_id)
     return rep.open_heatmap(_recent_opens(t, settings, settings.heatmap_lookback_days), users)
 
@@ -64,7 +64,7 @@ def open_heatmap_by_customer(spark: SparkSession, data_dir: str,
 def open_heatmap_mean_run(spark: SparkSession, data_dir: str,
                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The locale heat map with the open-weighted mean run time per slot."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     users = rep.locale_country_users(t.subscriber_locales, settings.country_id)
     return rep.open_heatmap(_recent_opens(t, settings, settings.heatmap_lookback_days), users,
                             with_mean_run=True)
@@ -74,7 +74,7 @@ def segment_slot_count(spark: SparkSession, data_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Overwrite every segment target's count; writes the updated table."""
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     updated = rep.segment_slot_count(t.segment_targets, t.mail_events, t.customer_accounts,
                                      s.country_id, s.as_of, s.segment_weekday, s.segment_hour,
                                      s.heatmap_lookback_days)
@@ -86,28 +86,28 @@ def segment_slot_count(spark: SparkSession, data_dir: str,
 def user_slot_profile(spark: SparkSession, data_dir: str,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Given users' cells, to inspect their preferences."""
-    return rep.user_slot_profile(scoring_cells(tables(spark, data_dir), settings),
+    return rep.user_slot_profile(scoring_cells(tables(spark, data_dir, settings), settings),
                                  settings.inspect_user_ids)
 
 
 def repeat_slots(spark: SparkSession, data_dir: str,
                  settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return rep.repeat_slots(scoring_cells(tables(spark, data_dir), settings), settings.min_repeat_opens)
+    return rep.repeat_slots(scoring_cells(tables(spark, data_dir, settings), settings), settings.min_repeat_opens)
 
 
 def top_slot(spark: SparkSession, data_dir: str,
              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return rep.top_slot(scoring_cells(tables(spark, data_dir), settings))
+    return rep.top_slot(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
 def weekday_popularity(spark: SparkSession, data_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return rep.weekday_popularity(scoring_cells(tables(spark, data_dir), settings))
+    return rep.weekday_popularity(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
 def slot_popularity(spark: SparkSession, data_dir: str,
                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return rep.slot_popularity(scoring_cells(tables(spark, data_dir), settings))
+    return rep.slot_popularity(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
 def open_client_mix(spark: SparkSession, data_dir: str,
@@ -118,7 +118,7 @@ def open_client_mix(spark: SparkSession, data_dir: str,
     whose opens are mostly proxy opens is a weak basis for a send time.
     """
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     opens = t.mail_events.where((F.col("probe_id") < 0)
                                 & in_lookback("event_ts", s.as_of, s.heatmap_lookback_days))
     return rep.open_kind_mix(opens)
@@ -132,7 +132,7 @@ def list_slot_popularity(spark: SparkSession, data_dir: str,
     no audience or engagement filter applies.
     """
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     known = t.subscribers.select("user_id")
     events = t.mail_events.where(is_interaction() & F.col("list_id").isNotNull()
                                  & in_lookback("event_ts", s.as_of, s.lookback_days))

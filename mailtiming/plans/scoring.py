@@ -34,7 +34,7 @@ def send_time_refresh_all_countries(spark: SparkSession, data_dir: str,
 def resolve_list(spark: SparkSession, data_dir: str,
                  settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The list id of the tenant's member table, failing unless exactly one matches."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     list_id = aud.resolve_list(t.mailing_lists, settings.list_name)
     return spark.range(1).select(F.lit(list_id).cast("long").alias("list_id"))
 
@@ -42,13 +42,13 @@ def resolve_list(spark: SparkSession, data_dir: str,
 def audience(spark: SparkSession, data_dir: str,
              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The opted-in audience of the settings' country."""
-    return country_audience(tables(spark, data_dir), settings)
+    return country_audience(tables(spark, data_dir, settings), settings)
 
 
 def audience_multi_country(spark: SparkSession, data_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The opted-in audience of several countries, one row per user."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return aud.audience_multi_country(t.subscribers, t.subscriber_locales, t.optin_prefs,
                                       settings.country_ids, settings.excluded_pref)
 
@@ -62,7 +62,7 @@ def enroll_audience(spark: SparkSession, data_dir: str,
     settings' countries is merged in. Existing members keep their rows.
     """
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     loc = job_location(spark, "enroll_audience", data_dir, s)
     first = aud.new_profiles(country_audience(t, s), s.list_id, s.previous_as_of)
     write_table(first, f"{loc}/before")
@@ -75,7 +75,7 @@ def enroll_audience(spark: SparkSession, data_dir: str,
 def engagement_summary(spark: SparkSession, data_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Distinct campaigns opened per user in the lookback."""
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return activity.engagement_summary(t.mail_events, settings.as_of, settings.lookback_days)
 
 
@@ -83,7 +83,7 @@ def qualified_activity(spark: SparkSession, data_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The distinct events that count toward scoring."""
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     return activity.qualified_activity(t.mail_events, country_audience(t, s), t.view_totals,
                                        s.list_id, s.as_of, s.lookback_days, s.min_mails_viewed)
 
@@ -91,14 +91,14 @@ def qualified_activity(spark: SparkSession, data_dir: str,
 def slot_counts(spark: SparkSession, data_dir: str,
                 settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each engaged member's events per weekday and hour."""
-    return scoring_cells(tables(spark, data_dir), settings)
+    return scoring_cells(tables(spark, data_dir, settings), settings)
 
 
 def slot_counts_excluding_kinds(spark: SparkSession, data_dir: str,
                                 settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Cells without the events of excluded campaign kinds."""
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     scorers = activity.engaged_members(country_audience(t, s), t.view_totals, s.min_mails_viewed)
     qualified = (activity.scoring_events(t.mail_events, s.list_id, s.as_of, s.lookback_days)
                  .join(scorers, "user_id", "left_semi"))
@@ -109,7 +109,7 @@ def upsert_slot_counts(spark: SparkSession, data_dir: str,
                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Merge the reporting date's cells into the table stored a month earlier."""
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     loc = job_location(spark, "upsert_slot_counts", data_dir, s)
     before = activity.stamp_cells(scoring_cells(t, s, as_of=s.previous_as_of), s.previous_as_of)
     write_table(before, f"{loc}/before")
@@ -121,37 +121,37 @@ def upsert_slot_counts(spark: SparkSession, data_dir: str,
 
 def preferred_weekday(spark: SparkSession, data_dir: str,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return pref.preferred_weekday(scoring_cells(tables(spark, data_dir), settings))
+    return pref.preferred_weekday(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
 def preferred_hour(spark: SparkSession, data_dir: str,
                    settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return pref.preferred_hour(scoring_cells(tables(spark, data_dir), settings))
+    return pref.preferred_hour(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
 def best_hour(spark: SparkSession, data_dir: str,
               settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return pref.best_hour(scoring_cells(tables(spark, data_dir), settings))
+    return pref.best_hour(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
 def default_slot(spark: SparkSession, data_dir: str,
                  settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return pref.default_slot(scoring_cells(tables(spark, data_dir), settings))
+    return pref.default_slot(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
 def default_hour(spark: SparkSession, data_dir: str,
                  settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    return pref.default_hour(scoring_cells(tables(spark, data_dir), settings))
+    return pref.default_hour(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
 def _enrolled(spark: SparkSession, data_dir: str, s: RunSettings, loc: str) -> DataFrame:
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, s)
     write_table(aud.new_profiles(country_audience(t, s), s.list_id, s.as_of), f"{loc}/enrolled")
     return read_back(spark, f"{loc}/enrolled", PROFILE_COLUMNS)
 
 
 def _stored_cells(spark: SparkSession, data_dir: str, s: RunSettings, loc: str) -> DataFrame:
-    write_table(scoring_cells(tables(spark, data_dir), s), f"{loc}/cells")
+    write_table(scoring_cells(tables(spark, data_dir, s), s), f"{loc}/cells")
     return read_back(spark, f"{loc}/cells", CELL_COLUMNS)
 
 
@@ -183,7 +183,7 @@ def purge_removed_profiles(spark: SparkSession, data_dir: str,
                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Drop from the refreshed profiles the users whose state marks removal."""
     s = settings
-    t = tables(spark, data_dir)
+    t = tables(spark, data_dir, settings)
     loc = job_location(spark, "purge_removed_profiles", data_dir, s)
     profiles = run_refresh(spark, data_dir, s, location=f"{loc}/refresh")[0]
     removed = t.subscribers.where(F.col("state") > s.removal_state).select("user_id")

@@ -47,6 +47,9 @@ class RunSettings:
     nightly_end: str = "2026-12-01 00:00:00"
     #: Folder for a job's tables instead of the one derived from its inputs.
     location: str | None = None
+    #: A clean event table (as ``load_mail_events`` writes it) to read instead
+    #: of the raw event extract; its date partitions are pruned to each window.
+    events_path: str | None = None
     #: Names of the event files a streaming job reads from the data folder.
     stream_pattern: str = "mail_events*.parquet"
     #: Files per micro-batch; None reads all available files at once.

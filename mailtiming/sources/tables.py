@@ -55,15 +55,32 @@ class MailTables:
 
     spark: SparkSession
     data_dir: str
+    events_path: str | None = None
     _read: dict = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in INPUT_SCHEMAS:
             if name not in self._read:
-                self._read[name] = read_table(self.spark, self.data_dir, name)
+                if name == "mail_events" and self.events_path:
+                    self._read[name] = read_clean_events(self.spark, self.events_path)
+                else:
+                    self._read[name] = read_table(self.spark, self.data_dir, name)
             return self._read[name]
         raise AttributeError(name)
 
 
-def load_tables(spark: SparkSession, data_dir: str) -> MailTables:
-    return MailTables(spark, data_dir)
+def read_clean_events(spark: SparkSession, path: str) -> DataFrame:
+    """A clean event table: the event columns plus its ``event_date`` partitions.
+
+    Jobs that read it get the time windows' implied date bounds as partition
+    filters, so only the partitions of the window are listed and read.
+    """
+    declared = INPUT_SCHEMAS["mail_events"]
+    df = spark.read.parquet(path)
+    check_schema(T.StructType([f for f in df.schema.fields if f.name != "event_date"]), declared,
+                 "clean mail_events")
+    return df.select(*[f.name for f in declared.fields], "event_date")
+
+
+def load_tables(spark: SparkSession, data_dir: str, events_path: str | None = None) -> MailTables:
+    return MailTables(spark, data_dir, events_path)

@@ -52,3 +52,17 @@ def test_clean_event_table_is_pruned_by_date(spark, sf001, tmp_path):
     assert sorted(from_clean.collect()) == sorted(from_raw.collect())
     assert scans and "PartitionFilters: [isnotnull(event_date" in scans[0]
     assert ">= 2026-09-02" in scans[0].split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_jobs_read_a_named_clean_event_table(spark, sf001, tmp_path):
+    from dataclasses import replace
+
+    from mailtiming.plans import quality, reporting
+    from mailtiming.settings import DEFAULT_SETTINGS
+
+    quality.load_mail_events(spark, sf001, replace(DEFAULT_SETTINGS, location=str(tmp_path)))
+    s = replace(DEFAULT_SETTINGS, events_path=str(tmp_path / "load_mail_events" / "events"))
+    for job in (scoring.send_time_refresh, reporting.campaign_hourly_opens, quality.orphan_event_report):
+        assert sorted(job(spark, sf001, s).collect()) == sorted(job(spark, sf001).collect())
+    scans = _scans(_plan(scoring.slot_counts(spark, sf001, s)), "events")
+    assert scans and "PartitionFilters: [isnotnull(event_date" in scans[0]
