@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from mailtiming.operators import preferences
 
@@ -66,3 +67,35 @@ def test_defaults_and_partitioning(spark, cells):
     assert (got["weekday"], got["hour"], got["best_hour"]) == (*slot, hour)
     spread = df.repartition(7, "hour")
     assert sorted(preferences.preferences(spread).collect()) == sorted(preferences.preferences(df).collect())
+
+
+night_cell = st.tuples(st.integers(0, 3), st.integers(1, 3), st.integers(1, 2), st.integers(1, 5))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(night_cell, max_size=25), st.lists(st.tuples(st.integers(1, 3), st.integers(1, 2),
+                                                             st.integers(1, 5)), max_size=5))
+def test_one_pass_night_merges_equal_merging_night_by_night(spark, cells, stored_keys):
+    from datetime import datetime, timedelta
+
+    from mailtiming.operators import activity, history
+
+    nights = [datetime(2026, 11, 24) + timedelta(days=i) for i in range(4)]
+    seen = {}
+    for n, u, w, c in cells:
+        seen[(n, u, w)] = c
+    rows = [(u, 1, w, 10, c, nights[n]) for (n, u, w), c in seen.items()]
+    night_cells = spark.createDataFrame(
+        rows, "user_id long, list_id long, weekday int, hour int, opens long, as_of timestamp_ntz")
+    stored_rows = {(u, w): c for u, w, c in stored_keys}
+    stored = spark.createDataFrame(
+        [(u, 1, w, 10, c, datetime(2026, 10, 1), None) for (u, w), c in stored_rows.items()],
+        "user_id long, list_id long, weekday int, hour int, opens long, created_ts timestamp_ntz, "
+        "modified_ts timestamp_ntz")
+    merged = history.merge_nights(stored, night_cells, nights)
+    table = stored
+    for night in nights:
+        fresh = night_cells.where(F.col("as_of") == night).drop("as_of")
+        table = activity.upsert_slot_counts(table, fresh, night)
+        got = merged.where(F.col("as_of") == night).drop("as_of")
+        assert sorted(got.collect()) == sorted(table.collect())
