@@ -22,6 +22,10 @@ _LOCAL_ROOTS: dict[int, str] = {}
 #: not fixed by construction.
 BROADCAST_ROW_LIMIT = 1_000_000
 
+#: Layout version of the stored tables and progress logs. It is part of every
+#: derived job folder, so state written in an older layout is never resumed.
+STATE_LAYOUT = 2
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and streaming checkpoints."""
@@ -50,7 +54,7 @@ def job_location(spark: SparkSession, job: str, *inputs: object) -> str:
         chosen = getattr(value, "location", None)
         if isinstance(chosen, str) and chosen:
             return f"{chosen.rstrip('/')}/{job}"
-    digest = hashlib.sha1(repr(inputs).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(repr((STATE_LAYOUT, inputs)).encode("utf-8")).hexdigest()[:16]
     return f"{storage_root(spark)}/{job}/{digest}"
 
 
