@@ -26,3 +26,10 @@ def test_command_line_writes_parquet(spark, sf001, tmp_path):
     cli.main(["send_time_refresh", sf001, "--out", out])
     assert os.path.isdir(out)
     assert spark.read.parquet(out).count() == run(spark, "send_time_refresh", sf001).count()
+
+
+def test_unknown_job_names_the_known_ones(spark, sf001):
+    import pytest
+
+    with pytest.raises(KeyError, match="send_time_refresh"):
+        run(spark, "no_such_job", sf001)
