@@ -108,15 +108,17 @@ def unescaped(text: Column) -> Column:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per conversation: ``conversation``, ``formatted`` and ``loss_turns``.
 
-    Turns are written in order of their number, ties by role and text; repeated
-    rows are written each time. ``loss_turns`` says for every turn whether
+    Turns are written in order of their number, unnumbered ones first, ties by
+    role and text; repeated rows are written each time. ``loss_turns`` says for every turn whether
     training loss applies to its text: to assistants' only. A conversation is
     one string and so must fit in an executor's memory.
     """
-    said = F.concat(F.lit(START), F.url_encode("role"), F.lit("\n"), escaped(F.col("text")), F.lit(END + "\n"))
+    def said(turn: Column) -> Column:
+        return F.concat(F.lit(START), F.url_encode(turn["role"]), F.lit("\n"), escaped(turn["text"]), F.lit(END + "\n"))
+
     gathered = turns.groupBy("conversation").agg(F.array_sort(F.collect_list(F.struct(
-        F.coalesce("turn", F.lit(-1)).alias("turn"), "role", said.alias("said")))).alias("turns"))
-    return gathered.select("conversation", F.array_join("turns.said", "").alias("formatted"),
+        F.coalesce("turn", F.lit(-1)).alias("turn"), "role", "text"))).alias("turns"))
+    return gathered.select("conversation", F.array_join(F.transform("turns", said), "").alias("formatted"),
                            F.transform("turns.role", lambda role: role == "assistant").alias("loss_turns"))
 
 
