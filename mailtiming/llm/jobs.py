@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtiming.llm import language, packing, sharding, warc
+from mailtiming.llm import language, packing, set_join, sharding, warc
 from mailtiming.llm.storage import scratch_path
 from mailtiming.sources.tables import table_path
 
@@ -43,3 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4) == 2
     model = language.fit_language_model(docs.where(~held_out))
     return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return set_join.near_duplicates(_table(spark, data_dir, "documents"))
