@@ -74,7 +74,7 @@ _DEALT = "bucket long, owners binary, sizes binary, owner binary, shingles binar
 def _dealt_rows(bucket: np.ndarray, owner: np.ndarray, shingle: np.ndarray, frequency: np.ndarray | None,
                 sizes: dict | np.ndarray, width: int) -> Iterator[tuple]:
     """One row per bucket. Owners are listed once per row and referred to by their place."""
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((shingle, bucket))
     bounds = _runs(bucket[order])
     for a, b in zip(bounds[:-1], bounds[1:]):
         at = order[a:b]
@@ -89,7 +89,7 @@ def _dealt_batch(rows: Iterator[tuple]) -> pa.RecordBatch:
         size = np.zeros(len(owners), np.uint32)
         size[place] = sizes
         for column, value in zip(columns, (
-                bucket, owners.tobytes(), size.tobytes(), _packed(place.astype(np.uint64), 4),
+                bucket, _packed(owners, 8), _packed(size.astype(np.uint64), 4), _packed(place.astype(np.uint64), 4),
                 _packed(shingle, width), b"" if frequency is None else frequency.astype(np.uint16).tobytes())):
             column.append(value)
     return pa.RecordBatch.from_arrays(
@@ -102,8 +102,8 @@ def _gathered(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     found: list[list[np.ndarray]] = [[], [], [], []]
     for _, owners, sizes, place, shingle, frequency in zip(*(table.column(i).to_pylist() for i in range(6))):
         at = _unpacked(place, 4).astype(np.int64)
-        found[0].append(np.frombuffer(owners, np.uint64)[at])
-        found[1].append(np.frombuffer(sizes, np.uint32)[at])
+        found[0].append(_unpacked(owners, 8)[at])
+        found[1].append(_unpacked(sizes, 4).astype(np.uint32)[at])
         found[2].append(_unpacked(shingle, width))
         found[3].append(np.frombuffer(frequency, np.uint16))
     return tuple(np.concatenate(part) for part in found)
@@ -229,20 +229,20 @@ def links_in_clusters(sets: DataFrame, clusters: DataFrame, least: Fraction) ->
     Small clusters share a task. A cluster of more than ``TASK_SHINGLES`` is cut
     into blocks, and each pair of blocks is searched in a task of its own.
     """
-    sized = clusters.join(sets, F.col("node") == F.col("set_key")).select("component", "set_key", "size", "tokens")
-    weights = (sized.groupBy("component").agg(F.sum(F.size("tokens")).alias("weight"))
-               .withColumnRenamed("component", "of"))
+    sized = clusters.join(sets.select("set_key", F.size("tokens").alias("held")), F.col("node") == F.col("set_key"))
+    weights = sized.groupBy("component").agg(F.sum("held").alias("weight")).withColumnRenamed("component", "of")
     total = weights.agg(F.sum("weight")).first()[0] or 0
     groups = total // TASK_SHINGLES * 4 + 16
-    blocks = F.expr(f"int(weight div {TASK_SHINGLES} + 1)")
-    dealt = (sized.join(weights, F.col("component") == F.col("of"))
-             .withColumn("blocks", blocks)
-             .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("cell", F.struct(F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
-             .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(groups)))
-                         .otherwise(F.xxhash64("component", "cell")))
-             .select("task", F.xxhash64("component", "cell").alias("cluster"), "set_key", "size", "tokens"))
+    cell = F.struct(F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    places = (sized.join(weights, F.col("component") == F.col("of"))
+              .withColumn("blocks", F.expr(f"int(weight div {TASK_SHINGLES} + 1)"))
+              .withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("cluster", F.xxhash64(F.col("component"), cell))
+              .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("component", F.lit(groups))).otherwise(F.col("cluster")))
+              .select("node", "cluster", "task"))
+    dealt = (places.join(sets, F.col("node") == F.col("set_key"))
+             .select("task", "cluster", "set_key", "size", "tokens"))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("cluster", "ascending"), ("set_key", "ascending")])
