@@ -10,7 +10,7 @@ import pyarrow as pa
 #: Text bytes handled at a time, which bounds a task's working memory.
 PIECE_BYTES = 1 << 21
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE = 0x9E3779B97F4A7C15
 #: A random odd value for every byte.
 BYTE_VALUES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -25,13 +25,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the hash base modulo 2**64."""
-    out = np.full(n, _BASE, np.uint64)
+def powers(n: int, sign: int = 1) -> np.ndarray:
+    """The first ``n`` powers of the hash base, or of its inverse, modulo 2**64."""
+    out = np.full(n, pow(_BASE, sign, 2**64), np.uint64)
     out[:1] = 1
     return np.cumprod(out, dtype=np.uint64)
 
 
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each run of ``length`` bytes along the last axis; equal runs have equal hashes anywhere."""
+    size = data.shape[-1]
+    sums = np.zeros((*data.shape[:-1], size + 1), np.uint64)
+    np.cumsum(BYTE_VALUES[data] * powers(size), axis=-1, out=sums[..., 1:])
+    return mixed((sums[..., length:] - sums[..., :-length]) * powers(size - length + 1, -1))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' UTF-8 bytes in one array, and where each begins and ends; NULL is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

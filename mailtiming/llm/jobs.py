@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtiming.llm import language, packing, set_join, sharding, warc
+from mailtiming.llm import language, packing, set_join, sharding, substring_dedup, warc
 from mailtiming.llm.storage import scratch_path
 from mailtiming.sources.tables import table_path
 
@@ -48,3 +48,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return set_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 50 bytes or more that an earlier document holds, and sum up what is left."""
+    return substring_dedup.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
