@@ -168,13 +168,13 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
                 out.append((short[a:b], owner[a:b], place.astype(np.uint32), low.astype(np.uint8), high.astype(np.uint8), around))
         short, owner, place, low, high, around = (np.concatenate(x) for x in zip(*out))
         order = np.argsort(short)
-        return pa.Table.from_batches([_dealt((short % np.uint64(blocks)).astype(np.int64)[order], owner[order],
+        return pa.Table.from_batches([_dealt((short % np.uint64(3 * blocks)).astype(np.int64)[order], owner[order],
                                              place[order], low[order], high[order], around[order])])
 
     def rank_strings(table: pa.Table) -> pa.Table:
         owner, place, low, high, around = _collected(table)
         repeated = np.zeros((len(owner), window), bool)
-        strings = string_hashes(around, length)
+        strings = np.concatenate([string_hashes(around[i:i + 8_192], length) for i in range(0, len(around), 8_192)])
         offset = np.arange(window)
         valid = (offset >= low[:, None]) & (offset < high[:, None])
         row, column = np.nonzero(valid)
