@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at a time, which bounds a task's working memory.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 #: A random odd value for every byte.

@@ -28,7 +28,7 @@ from mailtiming.llm.hashing import mixed, pieces, string_hashes, text_bytes
 #: Length of the first prefix.
 SHORT = 20
 #: Text bytes whose data meet in one task.
-TASK_BYTES = 12_000_000
+TASK_BYTES = 6_000_000
 
 _PACKED = "place long, packed binary"
 _LAST = 2**63 - 1
