@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtiming.llm import language, packing, set_join, sharding, substring_dedup, warc
+from mailtiming.llm import language, nearest, packing, set_join, sharding, substring_dedup, subwords, warc
 from mailtiming.llm.storage import scratch_path
 from mailtiming.sources.tables import table_path
 
@@ -54,3 +54,16 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 50 bytes or more that an earlier document holds, and sum up what is left."""
     return substring_dedup.remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every embedding whose id is divisible by 20."""
+    return nearest.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document, decode it again, and report the digest of the decoded text."""
+    model = subwords.default_model()
+    encoded = subwords.encode_texts(_table(spark, data_dir, "documents"), model)
+    return subwords.decode_texts(encoded, model).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256"))
