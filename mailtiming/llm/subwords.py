@@ -119,6 +119,30 @@ def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.nd
     return ids, np.searchsorted(start, np.append(0, np.cumsum(sizes)))
 
 
+class WordBank:
+    """Encodings of the words met so far, so that a frequent word is matched once per task."""
+
+    def __init__(self, model: PieceModel, most: int = 1_000_000) -> None:
+        self.model, self.most = model, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.row: dict[str, int] = {}
+        self.ids, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def rows(self, words: list[str]) -> np.ndarray:
+        """Each word's place in ``bounds``, which says where in ``ids`` its pieces are."""
+        if len(self.row) > self.most:
+            self._clear()
+        new = [word for word in words if word not in self.row]
+        if new:
+            ids, bounds = encode_words(self.model, new)
+            self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
+            self.bounds = np.append(self.bounds, bounds[1:] + len(self.ids))
+            self.ids = np.append(self.ids, ids)
+        return np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
+
+
 def encode_texts(docs: DataFrame, model_path: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``<key>, pieces`` for every document, equal to the model library's own encoding.
 
@@ -128,18 +152,19 @@ def encode_texts(docs: DataFrame, model_path: str, *, key: str = "doc_id", text:
     rows = docs.select(F.col(key), F.col(text))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bank = WordBank(shared.value)
         for whole in batches:
             for batch in batches_of(whole, 1):
                 texts = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in batch.column(1).to_pylist()]
                 count = np.fromiter(map(len, texts), np.int64, len(texts))
                 code, words = pd.factorize(np.array([w for ws in texts for w in ws], dtype=object))
-                ids, bounds = encode_words(shared.value, list(words))
-                size = np.diff(bounds)[code]
+                code = bank.rows(list(words))[code]
+                size = np.diff(bank.bounds)[code]
                 ends = np.append(0, np.cumsum(size))
-                place = np.arange(ends[-1]) + np.repeat(bounds[code] - ends[:-1], size)
+                place = np.arange(ends[-1]) + np.repeat(bank.bounds[code] - ends[:-1], size)
                 offsets = ends[np.append(0, np.cumsum(count))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids[place]))],
+                    [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bank.ids[place]))],
                     [key, "pieces"])
 
     return rows.mapInArrow(encode, f"`{key}` {rows.schema[key].dataType.simpleString()}, pieces array<int>")
