@@ -173,19 +173,26 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
 
     def rank_strings(table: pa.Table) -> pa.Table:
         owner, place, low, high, around = _collected(table)
-        repeated = np.zeros((len(owner), window), bool)
-        strings = np.concatenate([string_hashes(around[i:i + 8_192], length) for i in range(0, len(around), 8_192)])
         offset = np.arange(window)
-        valid = (offset >= low[:, None]) & (offset < high[:, None])
-        row, column = np.nonzero(valid)
-        rank, by = strings[row, column], owner[row]
+        # Equal surroundings are ranked once, for the smallest key that has them.
+        ends = low.astype(np.uint64) * np.uint64(256) + high
+        alike = np.concatenate([string_hashes(around[i:i + 8_192], before + length)[:, 0]
+                                for i in range(0, len(around), 8_192)]) ^ mixed(ends)
+        order = np.lexsort((owner, alike))
+        new = np.append(True, alike[order][1:] != alike[order][:-1])
+        group = np.empty(len(owner), np.int64)
+        group[order] = np.cumsum(new) - 1
+        sole = order[new]
+        strings = np.concatenate([string_hashes(around[sole[i:i + 8_192]], length) for i in range(0, len(sole), 8_192)])
+        row, column = np.nonzero((offset >= low[sole][:, None]) & (offset < high[sole][:, None]))
+        rank, by = strings[row, column], owner[sole][row]
         order = np.lexsort((by, rank))
-        rank, by = rank[order], by[order]
-        starts = np.flatnonzero(np.append(True, rank[1:] != rank[:-1]))
-        first = np.repeat(by[starts], np.diff(starts, append=len(rank)))
-        gone = order[by > first]
-        repeated[row[gone], column[gone]] = True
-        mask = (repeated.astype(np.uint64) << offset.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
+        starts = np.flatnonzero(np.append(True, rank[order][1:] != rank[order][:-1]))
+        first = np.full((len(sole), window), _LAST)
+        first[row[order], column[order]] = np.repeat(by[order][starts], np.diff(starts, append=len(rank)))
+        mask = np.concatenate([((first[group[i:i + 8_192]] < owner[i:i + 8_192, None]).astype(np.uint64)
+                                << offset.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
+                               for i in range(0, len(owner), 8_192)])
         some = mask > 0
         return pa.Table.from_batches([_dealt(_block(owner[some], blocks), owner[some], place[some], mask[some])])
 
