@@ -92,7 +92,7 @@ def mean_timestamp(ts: Column | str) -> Column:
     micros = epoch_micros(ts).cast("decimal(38,0)")
     total = F.sum(micros)
     count = F.count(micros)
-    return micros_to_ts(F.floor(total / count))
+    return micros_to_ts(F.call_function("div", total, count))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

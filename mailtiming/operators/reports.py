@@ -126,7 +126,7 @@ def open_heatmap(opens: DataFrame, users: DataFrame, weekday: int | None = None,
                                                  F.sum("run_us").alias("run_us"))
     cols = ["weekday", "hour", "opens"]
     if with_mean_run:
-        out = out.withColumn("mean_run_ts", micros_to_ts(F.floor(F.col("run_us") / F.col("opens"))))
+        out = out.withColumn("mean_run_ts", micros_to_ts(F.call_function("div", F.col("run_us"), F.col("opens"))))
         out = out.withColumn("mean_run_weekday", weekday_of("mean_run_ts"))
         cols += ["mean_run_ts", "mean_run_weekday"]
     return out.select(*cols).orderBy("weekday", "hour")

@@ -50,12 +50,12 @@ class RunSettings:
     #: A clean event table (as ``load_mail_events`` writes it) to read instead
     #: of the raw event extract; its date partitions are pruned to each window.
     events_path: str | None = None
-    #: Names of the event files a streaming job reads from the data folder.
+    #: Names of the event files or dataset folders a streaming job reads.
     stream_pattern: str = "mail_events*.parquet"
     #: Files per micro-batch; None reads all available files at once.
     stream_files_per_trigger: int | None = None
-    #: How long replayed event ids are remembered, in arrival time.
-    replay_allowance: str = "2 days"
+    #: How long replayed event ids are remembered, in arrival time; None keeps them all.
+    replay_allowance: str | None = None
     #: How late (in event time) an open may arrive and still count for its hour.
     lateness: str = "2 days"
     #: Micro-batches between stored snapshots of a streaming aggregate.
