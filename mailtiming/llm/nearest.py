@@ -50,7 +50,7 @@ class CollisionIndex:
         rest = np.sqrt(np.maximum(0, 1 - squares / self.longest ** 2))
         self.directions = _directions(vectors.shape[1] + 1)
         values = np.column_stack([vectors / self.longest, rest]) @ self.directions
-        self.order = np.argsort(values, axis=0).T.astype(np.int32).copy()
+        self.order = np.argsort(values, axis=0).T.copy()
         self.sorted = np.sort(values, axis=0).T.copy()
         self.width = FIRST_WIDTH * values.std(axis=0).mean() + 1e-9
 
@@ -74,6 +74,11 @@ class CollisionIndex:
         """Ids and scores of the nearest vectors other than the query's own, ties to the smaller id."""
         found = self.candidates(query, max(neighbours + 1, int(VERIFIED * len(self.ids))))
         found = found[self.ids[found] != own_id]
+        rough = self.vectors[found] @ query
+        if len(found) > neighbours:
+            # Rounding differs with a row's place in the product; what may be among the best is summed alike.
+            least = np.partition(rough, -neighbours)[-neighbours] - 1e-9 * np.abs(rough).max()
+            found = found[rough >= least]
         score = (self.vectors[found] * query).sum(axis=1)
         best = np.lexsort((self.ids[found], -score))[:neighbours]
         return self.ids[found][best], score[best]
