@@ -19,7 +19,7 @@ from mailtiming.functions.time import event_window
 from mailtiming.settings import parse_ts
 from mailtiming.operators.preferences import default_slot
 from mailtiming.operators.triggers import (
-    SEND_END_HOUR, SEND_START_HOUR, mode_is, random_slot,
+    SEND_END_HOUR, SEND_START_HOUR, mode_is, random_slot, with_requests,
 )
 
 SLOTS = 168
@@ -103,21 +103,24 @@ def send_time_clusters(cells: DataFrame, k: int = 4, seed: int = 7, max_iter: in
     assigned = model.transform(vectors).select("user_id", F.col("cluster").cast("int"))
     defaults = default_slot(cells.join(assigned, "user_id"), by=("cluster",)).select(
         "cluster", F.col("weekday").alias("cluster_weekday"), F.col("hour").alias("cluster_hour"))
-    return assigned.join(defaults, "cluster", "left").select(
+    return assigned.join(F.broadcast(defaults), "cluster", "left").select(
         "user_id", "cluster", "cluster_weekday", "cluster_hour")
 
 
 def send_outcomes(events: DataFrame, start, end, response_hours: int = 72) -> DataFrame:
-    """Sends in ``(start, end]`` and whether the same user opened that campaign
-    within ``response_hours`` after it: ``user_id, campaign_id, weekday, hour, opened``.
+    """First sends and whether the same user opened that campaign within ``response_hours``.
+
+    Only sends whose response time is over by ``end`` count, so nothing after
+    ``end`` is read and a recent send is no failure: they fall in
+    ``(start, end - response_hours]``. Columns: ``user_id, campaign_id, weekday, hour, opened``.
 
     Each (user, campaign) keeps its first send; the opens of the pair at or
     after it join on the pair and reduce to the first such open.
     """
-    sends = (events.where((F.col("probe_id") == 0) & event_window(events, start, end))
+    last_send = parse_ts(end) - timedelta(hours=response_hours)
+    sends = (events.where((F.col("probe_id") == 0) & event_window(events, start, last_send))
              .groupBy("user_id", "campaign_id").agg(F.min("event_ts").alias("sent_ts")))
-    last = parse_ts(end) + timedelta(hours=response_hours)
-    opens = events.where((F.col("probe_id") < 0) & event_window(events, start, last)).select(
+    opens = events.where((F.col("probe_id") < 0) & event_window(events, start, end)).select(
         "user_id", "campaign_id", F.col("event_ts").alias("open_ts"))
     first = (sends.join(opens, ["user_id", "campaign_id"], "left")
              .groupBy("user_id", "campaign_id", "sent_ts")
@@ -164,8 +167,7 @@ def _uniform(user_id: str, campaign_id: str, seed: int) -> F.Column:
 
 
 def adaptive_allocation(profiles: DataFrame, rates: DataFrame, requests: DataFrame, seed: int,
-                        min_explore: float = 0.05, max_explore: float = 0.5,
-                        max_requests: int = 10_000) -> DataFrame:
+                        min_explore: float = 0.05, max_explore: float = 0.5) -> DataFrame:
     """Send each member either at their preferred slot or at a random exploration slot.
 
     With Beta(1 + opens, 1 + misses) posteriors for the two arms, the
@@ -193,10 +195,7 @@ def adaptive_allocation(profiles: DataFrame, rates: DataFrame, requests: DataFra
                  F.when(in_grid, p_explore).otherwise(F.lit(1.0)).alias("explore_probability"))
     weekly = requests.where(mode_is("week") & F.col("start_date").isNotNull()).select(
         "request_id", "campaign_id", "start_date")
-    if weekly.limit(max_requests + 1).count() > max_requests:
-        raise ValueError(f"more than {max_requests} weekly requests; plan them in batches")
-    packed = weekly.agg(F.collect_list(F.struct("request_id", "campaign_id", "start_date"))).scalar()
-    rows = r.select("*", F.explode(packed).alias("q")).select("*", "q.*").drop("q")
+    rows = with_requests(r, weekly)
     explore = _uniform("user_id", "campaign_id", seed) < F.col("explore_probability")
     s = random_slot("user_id", "campaign_id", seed)
     hours = SEND_END_HOUR - SEND_START_HOUR + 1

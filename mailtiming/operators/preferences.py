@@ -117,6 +117,23 @@ def defaults(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return slot.join(hour, list(by), "full_outer")
 
 
+def default_slot_by_segment(visits: DataFrame, accounts: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Defaults per customer country and per campaign kind.
+
+    ``visits`` hold a user's ``user_id, campaign_id, weekday, hour``. A user counts
+    once per slot and segment; visits without a country or kind are left out of
+    that segmentation only. Columns: ``segment_by, segment, weekday, hour, best_hour``.
+    """
+    def segmented(name: str, side: DataFrame, key: str, value: str) -> DataFrame:
+        known = side.where(F.col(value).isNotNull()).select(key, F.col(value).cast("string").alias("segment"))
+        slots = visits.select(*{"user_id": 0, key: 0, "weekday": 0, "hour": 0}).distinct()
+        return slots.join(known, key).select(F.lit(name).alias("segment_by"), "segment", "user_id", "weekday", "hour")
+
+    cells = (segmented("customer_country", accounts, "user_id", "country_id")
+             .unionByName(segmented("campaign_kind", campaigns, "campaign_id", "kind")).distinct())
+    return defaults(cells, ("segment_by", "segment"))
+
+
 def top_cell(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The slot with the most cells and its count, as ``count_of`` decodes it."""
     per_slot = cells.groupBy(*by, "weekday", "hour").agg(F.count(F.lit(1)).alias("cells"))
@@ -204,8 +221,9 @@ def build_profiles_by(members: DataFrame, cells: DataFrame, by: list[str], list_
     """:func:`build_profiles` for several groups at once (countries, runs).
 
     ``members`` and ``cells`` both carry the ``by`` columns; each group is
-    scored and defaulted from its own cells. The per-group defaults hold one
-    row per group and join on the group key.
+    scored and defaulted from its own cells. The defaults hold one row
+    per group (a country, a run date) and are broadcast, so that profiles never
+    shuffle on the few group values.
     """
     keys = tuple(by)
     prefs = preferences(cells, pick, keys).withColumn("scored", F.lit(True))
@@ -215,7 +233,7 @@ def build_profiles_by(members: DataFrame, cells: DataFrame, by: list[str], list_
     hit = F.col("scored").isNotNull()
     stamp = ts_lit(as_of) if as_of is not None else None
     out = (members.join(prefs, [*keys, "user_id"], "left")
-           .join(dflt, list(keys), "left")
+           .join(F.broadcast(dflt), list(keys), "left")
            .select(
                *keys,
                F.col("user_id").cast("long"),

@@ -180,41 +180,32 @@ def random_slot(user_id, campaign_id, seed: int) -> F.Column:
     return F.pmod(F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long"), F.lit(WEEK_SLOTS))
 
 
-def random_send_slots(members: DataFrame, requests: DataFrame, seed: int,
-                      max_requests: int = 10_000) -> DataFrame:
+def with_requests(members: DataFrame, requests: DataFrame, buckets: int = 256) -> DataFrame:
+    """Each member with each request, as planning a mailing for everyone needs.
+
+    Members are spread over ``buckets`` by a hash of the user and every bucket
+    holds its own copy of the requests, so the join has a key at any number of
+    requests; Spark broadcasts the copies while they are small.
+    """
+    spread = members.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int"))
+    copies = requests.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return spread.join(copies, "bucket").drop("bucket")
+
+
+def random_send_slots(members: DataFrame, requests: DataFrame, seed: int, buckets: int = 256) -> DataFrame:
     """Spread members over the weekly 9-21 grid of each weekly request.
 
-    One row per (member, request). The requests, checked to be at most
-    ``max_requests``, travel to every task as one array from a scalar
-    subquery, and each member row is expanded locally: no shuffle and no
-    join. Larger request sets are processed in chunks of that size.
+    One row per (member, request); see :func:`with_requests` for ``buckets``.
     """
     weekly = requests.where(mode_is("week") & F.col("start_date").isNotNull()).select(
         "request_id", "campaign_id", "start_date")
-    n = weekly.count()
-    if n <= max_requests:
-        chunks = [weekly]
-    else:
-        # Hash the requests into chunks of about half the limit each, so no
-        # chunk's array comes near it and no global sort is needed.
-        k = 2 * ((n + max_requests - 1) // max_requests)
-        keyed = weekly.withColumn("chunk", F.pmod(F.xxhash64("request_id"), F.lit(k)))
-        chunks = [keyed.where(F.col("chunk") == i).drop("chunk") for i in range(k)]
-    parts = []
-    for chunk in chunks:
-        packed = chunk.agg(F.collect_list(F.struct("request_id", "campaign_id", "start_date"))).scalar()
-        rows = members.select("user_id", F.explode(packed).alias("r")).select("user_id", "r.*")
-        s = random_slot("user_id", "campaign_id", seed)
-        hours = SEND_END_HOUR - SEND_START_HOUR + 1
-        parts.append(rows.select(
-            "request_id", F.col("campaign_id").cast("long"), F.col("user_id").cast("long"),
-            F.timestamp_add("HOUR", F.lit(SEND_START_HOUR) + F.pmod(s, F.lit(hours)),
-                            F.date_add("start_date", F.floor(s / hours).cast("int")).cast("timestamp_ntz")
-                            ).alias("start_ts")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    s = random_slot("user_id", "campaign_id", seed)
+    hours = SEND_END_HOUR - SEND_START_HOUR + 1
+    return with_requests(members.select("user_id"), weekly, buckets).select(
+        "request_id", F.col("campaign_id").cast("long"), F.col("user_id").cast("long"),
+        F.timestamp_add("HOUR", F.lit(SEND_START_HOUR) + F.pmod(s, F.lit(hours)),
+                        F.date_add("start_date", F.floor(s / hours).cast("int")).cast("timestamp_ntz")
+                        ).alias("start_ts"))
 
 
 def trigger_coverage(profiles: DataFrame, requests: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ def country_audience(t: MailTables, s: RunSettings, country_ids=None) -> DataFra
     return audience(t.subscribers, t.subscriber_locales, t.optin_prefs, ids, s.excluded_pref)
 
 
-def scoring_cells(t: MailTables, s: RunSettings, as_of=None, list_id: int | None = None) -> DataFrame:
-    """Cells of the country's engaged audience on the settings' list."""
+def scoring_cells(t: MailTables, s: RunSettings, as_of=None) -> DataFrame:
+    """Cells of the country's engaged audience on the tenant's list."""
     return cells_for_members(
         t.mail_events, country_audience(t, s), t.view_totals,
-        s.list_id if list_id is None else list_id,
+        tenant_list_id(t, s),
         s.as_of if as_of is None else as_of, s.lookback_days, s.min_mails_viewed)
 
 

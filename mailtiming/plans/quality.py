@@ -10,7 +10,7 @@ from mailtiming.operators import models, quality as q
 from mailtiming.operators.activity import engagement_summary as computed_engagement
 from mailtiming.operators.activity import cells_for_members, is_interaction, is_open, slot_counts
 from mailtiming.operators.audience import audience_by_country
-from mailtiming.plans.common import tables
+from mailtiming.plans.common import tables, tenant_list_id
 from mailtiming.plans.refresh import run_refresh
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
 from mailtiming.operators.quantiles import exact_lower_quantile
@@ -110,7 +110,7 @@ def send_time_backtest(spark: SparkSession, data_dir: str,
     t = tables(spark, data_dir, settings)
     loc = job_location(spark, "send_time_backtest", data_dir, s)
     profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of), location=f"{loc}/refresh")[0]
-    later = t.mail_events.where(is_interaction() & (F.col("list_id") == s.list_id)
+    later = t.mail_events.where(is_interaction() & (F.col("list_id") == tenant_list_id(t, s))
                                 & in_window("event_ts", s.previous_as_of, s.as_of))
     return q.send_time_backtest(profiles, slot_counts(later))
 
@@ -121,7 +121,7 @@ def audience_funnel(spark: SparkSession, data_dir: str,
     t = tables(spark, data_dir, settings)
     members = audience_by_country(t.subscribers, t.subscriber_locales, t.optin_prefs, s.excluded_pref)
     cells = cells_for_members(t.mail_events, members.select("user_id").distinct(), t.view_totals,
-                              s.list_id, s.as_of, s.lookback_days, s.min_mails_viewed)
+                              tenant_list_id(t, s), s.as_of, s.lookback_days, s.min_mails_viewed)
     countries = t.subscriber_locales.where(F.col("country_id").isNotNull()).select("country_id").distinct()
     return q.audience_funnel(countries, members, t.view_totals, cells, s.min_mails_viewed)
 

@@ -242,7 +242,7 @@ WITH {audience_cte().strip()},
 sends AS (
   SELECT user_id, campaign_id, min(event_ts) AS st FROM mail_events
   WHERE probe_id = 0 AND event_ts > TIMESTAMP '2026-11-01 00:00:00'
-    AND event_ts <= TIMESTAMP '2026-12-01 00:00:00'
+    AND event_ts <= TIMESTAMP '2026-11-28 00:00:00'
   GROUP BY 1, 2
 ),
 fo AS (

@@ -59,11 +59,6 @@ def send_time_profiles(spark: SparkSession, data_dir: str, s: RunSettings = DEFA
     return build_profiles(members, cells, list_id, s.as_of, pick)
 
 
-def profiles_at(spark: SparkSession, data_dir: str, s: RunSettings, pick: str = "strongest") -> DataFrame:
-    """Profiles of a stored refresh at the settings' date."""
-    return run_refresh(spark, data_dir, s, pick)[0]
-
-
 def run_refresh_all_countries(spark: SparkSession, data_dir: str,
                               s: RunSettings = DEFAULT_SETTINGS,
                               location: str | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtiming.functions.time import hour_of, weekday_of
 from mailtiming.operators import activity, audience as aud, preferences as pref
-from mailtiming.plans.common import country_audience, scoring_cells, tables
+from mailtiming.plans.common import country_audience, scoring_cells, tables, tenant_list_id
 from mailtiming.plans.refresh import run_refresh, run_refresh_all_countries
 from mailtiming.schemas import CELL_COLUMNS, PROFILE_COLUMNS
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
@@ -64,10 +65,10 @@ def enroll_audience(spark: SparkSession, data_dir: str,
     s = settings
     t = tables(spark, data_dir, settings)
     loc = job_location(spark, "enroll_audience", data_dir, s)
-    first = aud.new_profiles(country_audience(t, s), s.list_id, s.previous_as_of)
+    first = aud.new_profiles(country_audience(t, s), tenant_list_id(t, s), s.previous_as_of)
     write_table(first, f"{loc}/before")
     merged = aud.enroll_audience(read_back(spark, f"{loc}/before"),
-                                 country_audience(t, s, list(s.country_ids)), s.list_id, s.as_of)
+                                 country_audience(t, s, list(s.country_ids)), tenant_list_id(t, s), s.as_of)
     write_table(merged, f"{loc}/profiles")
     return read_back(spark, f"{loc}/profiles", PROFILE_COLUMNS)
 
@@ -85,7 +86,7 @@ def qualified_activity(spark: SparkSession, data_dir: str,
     s = settings
     t = tables(spark, data_dir, settings)
     return activity.qualified_activity(t.mail_events, country_audience(t, s), t.view_totals,
-                                       s.list_id, s.as_of, s.lookback_days, s.min_mails_viewed)
+                                       tenant_list_id(t, s), s.as_of, s.lookback_days, s.min_mails_viewed)
 
 
 def slot_counts(spark: SparkSession, data_dir: str,
@@ -100,9 +101,10 @@ def slot_counts_excluding_kinds(spark: SparkSession, data_dir: str,
     s = settings
     t = tables(spark, data_dir, settings)
     scorers = activity.engaged_members(country_audience(t, s), t.view_totals, s.min_mails_viewed)
-    qualified = (activity.scoring_events(t.mail_events, s.list_id, s.as_of, s.lookback_days)
-                 .join(scorers, "user_id", "left_semi"))
-    return activity.slot_counts_excluding_kinds(qualified, t.campaigns, list(s.excluded_kinds))
+    events = activity.scoring_events(t.mail_events, tenant_list_id(t, s), s.as_of, s.lookback_days)
+    return activity.aggregate_for_users(
+        events, scorers, lambda e: activity.slot_counts_excluding_kinds(e, t.campaigns, list(s.excluded_kinds))
+    ).select(*CELL_COLUMNS)
 
 
 def upsert_slot_counts(spark: SparkSession, data_dir: str,
@@ -144,9 +146,22 @@ def default_hour(spark: SparkSession, data_dir: str,
     return pref.default_hour(scoring_cells(tables(spark, data_dir, settings), settings))
 
 
+def default_slot_by_segment(spark: SparkSession, data_dir: str,
+                            settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The default slot and hour of every customer country and campaign kind, over all countries' audiences."""
+    s = settings
+    t = tables(spark, data_dir, settings)
+    members = aud.audience_by_country(t.subscribers, t.subscriber_locales, t.optin_prefs, s.excluded_pref)
+    scorers = activity.engaged_members(members.select("user_id").distinct(), t.view_totals, s.min_mails_viewed)
+    events = activity.scoring_events(t.mail_events, tenant_list_id(t, s), s.as_of, s.lookback_days)
+    visits = activity.aggregate_for_users(events, scorers, lambda e: e.select(
+        "user_id", "campaign_id", weekday_of("event_ts").alias("weekday"), hour_of("event_ts").alias("hour")).distinct())
+    return pref.default_slot_by_segment(visits, t.customer_accounts, t.campaigns)
+
+
 def _enrolled(spark: SparkSession, data_dir: str, s: RunSettings, loc: str) -> DataFrame:
     t = tables(spark, data_dir, s)
-    write_table(aud.new_profiles(country_audience(t, s), s.list_id, s.as_of), f"{loc}/enrolled")
+    write_table(aud.new_profiles(country_audience(t, s), tenant_list_id(t, s), s.as_of), f"{loc}/enrolled")
     return read_back(spark, f"{loc}/enrolled", PROFILE_COLUMNS)
 
 

@@ -240,3 +240,31 @@ SELECT ca.country_id, ca.user_id, CAST(1 AS BIGINT) AS list_id, ca.locale_id,
 FROM ca LEFT JOIN top_cell t USING (user_id) LEFT JOIN top_hour h USING (user_id)
 LEFT JOIN dslot ds ON ds.country_id = ca.country_id LEFT JOIN dhour dh ON dh.country_id = ca.country_id
 """
+
+DEFAULT_SLOT_BY_SEGMENT_SQL = f"""
+WITH {audience_cte("aud", "SELECT country_id FROM subscriber_locales").strip()},
+{qualified_cte("qual", "aud", "2026-09-02 00:00:00", "2026-12-01 00:00:00").strip()},
+seg AS (
+  SELECT 'customer_country' AS segment_by, CAST(a.country_id AS VARCHAR) AS segment, q.user_id, q.event_ts
+  FROM qual q JOIN customer_accounts a USING (user_id) WHERE a.country_id IS NOT NULL
+  UNION ALL
+  SELECT 'campaign_kind', c.kind, q.user_id, q.event_ts
+  FROM qual q JOIN campaigns c USING (campaign_id) WHERE c.kind IS NOT NULL
+),
+seg_cells AS (
+  SELECT DISTINCT segment_by, segment, user_id, CAST(dayofweek(event_ts) + 1 AS INTEGER) AS weekday,
+         CAST(hour(event_ts) AS INTEGER) AS hour FROM seg
+),
+slots AS (
+  SELECT segment_by, segment, weekday, hour, row_number() OVER (
+    PARTITION BY segment_by, segment ORDER BY count(*) DESC, weekday, hour) AS rn
+  FROM seg_cells GROUP BY segment_by, segment, weekday, hour
+),
+hours AS (
+  SELECT segment_by, segment, hour AS best_hour, row_number() OVER (
+    PARTITION BY segment_by, segment ORDER BY count(*) DESC, hour) AS rn
+  FROM seg_cells GROUP BY segment_by, segment, hour
+)
+SELECT s.segment_by, s.segment, s.weekday, s.hour, h.best_hour
+FROM slots s JOIN hours h USING (segment_by, segment) WHERE s.rn = 1 AND h.rn = 1
+"""

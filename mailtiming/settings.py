@@ -26,7 +26,6 @@ class RunSettings:
     country_id: int = 31
     country_ids: tuple[int, ...] = (31, 47)
     list_name: str = "crm.NLX_members"
-    list_id: int = 1
     lookback_days: int = 90
     report_lookback_days: int = 5
     heatmap_lookback_days: int = 20
@@ -65,6 +64,16 @@ class RunSettings:
     def as_of_dt(self) -> datetime:
         return parse_ts(self.as_of)
 
+    def identity(self) -> "RunSettings":
+        """The settings that a job's stored state depends on.
+
+        Left out are the folder itself, the pace of a stream, and the range of
+        dates of the nightly and weekly jobs, which extend one table run by run.
+        """
+        d = RunSettings
+        return replace(self, location=None, stream_files_per_trigger=None, snapshot_every=d.snapshot_every,
+                       nightly_start="", nightly_end="", history_start="", history_end="")
+
     def at(self, as_of: str | datetime) -> "RunSettings":
         """The same settings at another reporting date."""
         return replace(self, as_of=str(parse_ts(as_of)))

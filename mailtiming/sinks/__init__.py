@@ -2,7 +2,7 @@
 
 from mailtiming.sinks.storage import (
     storage_root, job_location, write_table, read_back, overwrite_partitions,
-    append_table, broadcast_if_small, checkpointed,
+    append_table,
 )
 
 from mailtiming.sinks.tables import append_triggers, refresh_tables
@@ -10,5 +10,5 @@ from mailtiming.sinks.tables import append_triggers, refresh_tables
 __all__ = [
     "append_triggers", "refresh_tables",
     "storage_root", "job_location", "write_table", "read_back", "overwrite_partitions",
-    "append_table", "broadcast_if_small", "checkpointed",
+    "append_table",
 ]

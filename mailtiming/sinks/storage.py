@@ -13,8 +13,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from mailtiming.settings import RunSettings
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -24,7 +26,7 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 #: Layout version of the stored tables and progress logs. It is part of every
 #: derived job folder, so state written in an older layout is never resumed.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -45,17 +47,30 @@ def storage_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
+def _chosen_root(inputs: tuple) -> str | None:
+    return next((v.location.rstrip("/") for v in inputs if isinstance(v, RunSettings) and v.location), None)
+
+
 def job_location(spark: SparkSession, job: str, *inputs: object) -> str:
     """Stable folder for one job over one set of inputs and parameters.
 
-    Settings that name a ``location`` put the job's folder under it instead.
+    Settings that name a ``location`` put the job's folder under it instead; jobs
+    that replace their tables on every run write there.
+    """
+    root = _chosen_root(inputs)
+    return f"{root}/{job}" if root else state_location(spark, job, *inputs)
+
+
+def state_location(spark: SparkSession, job: str, *inputs: object) -> str:
+    """Folder for a job that continues from what earlier runs stored.
+
+    Its name always covers the data folder and all settings that change a result,
+    so that two lists or countries never share state, also under one ``location``;
+    see :meth:`mailtiming.settings.RunSettings.identity`.
     """
-    for value in inputs:
-        chosen = getattr(value, "location", None)
-        if isinstance(chosen, str) and chosen:
-            return f"{chosen.rstrip('/')}/{job}"
-    digest = hashlib.sha1(repr((STATE_LAYOUT, inputs)).encode("utf-8")).hexdigest()[:16]
-    return f"{storage_root(spark)}/{job}/{digest}"
+    key = tuple(v.identity() if isinstance(v, RunSettings) else v for v in inputs)
+    digest = hashlib.sha1(repr((STATE_LAYOUT, key)).encode("utf-8")).hexdigest()[:16]
+    return f"{_chosen_root(inputs) or storage_root(spark)}/{job}/{digest}"
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
@@ -89,28 +104,17 @@ def read_back(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table; storage errors are raised, not taken for an absent table."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        # A folder without data files is what a stopped first write leaves.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether a count proves ``df`` to hold at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when a count proves it small; else leave it to a shuffle join.
-
-    The count runs a job over ``df``; use it for sides that are cheap to
-    evaluate (request tables, campaign tables, per-group summaries).
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def checkpointed(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back, cutting its lineage."""
-    write_table(df, path)
-    return spark.read.parquet(path)
+    return df.count() <= max_rows

@@ -82,3 +82,11 @@ def test_allocation_is_reproducible_and_complete(spark, sf01):
     assert abs(share - mean_p) < 0.05
     hours = {r["h"] for r in a.select(F.hour("start_ts").alias("h")).distinct().collect()}
     assert hours <= set(range(9, 22))
+
+
+def test_outcomes_do_not_change_when_later_events_are_added(spark, sf001):
+    events = tables(spark, sf001).mail_events
+    end = "2026-11-15 00:00:00"
+    known = events.where(F.col("event_ts") <= F.lit(end).cast("timestamp_ntz"))
+    got = [sorted(models.send_outcomes(e, "2026-09-01 00:00:00", end).collect()) for e in (events, known)]
+    assert got[0] and got[0] == got[1]

@@ -71,12 +71,13 @@ def test_random_slots_are_reproducible_and_even(spark):
     assert hours == set(range(9, 22))
 
 
-def test_random_slots_in_chunks_equal_one_pass(spark):
+def test_random_slots_do_not_depend_on_the_spread(spark):
     users = spark.range(1, 50).withColumnRenamed("id", "user_id")
     req = _req(spark, [(c, date(2027, 1, 4), "week", 9, 21) for c in range(1, 8)])
     whole = triggers.random_send_slots(users, req, 3)
-    chunked = triggers.random_send_slots(users, req, 3, max_requests=2)
-    assert sorted(whole.collect()) == sorted(chunked.collect())
+    alone = triggers.random_send_slots(users, req, 3, buckets=1)
+    assert whole.count() == 49 * 7
+    assert sorted(whole.collect()) == sorted(alone.collect())
 
 
 def test_position_labels_count_days_from_the_start(spark):
