@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtiming.functions.time import seconds_between, weekday_of, hour_of
-from mailtiming.operators.quantiles import approx_quantiles, exact_lower_quantile
-from mailtiming.operators.reports import open_events, ran_campaigns
+from mailtiming.functions.time import event_lookback, hour_of, seconds_between, ts_lit, weekday_of
+from mailtiming.operators.quantiles import approx_quantiles
+from mailtiming.operators.reports import LEGACY_EMPTY_RUN, open_events, ran_campaigns
 
 
 def distinct_events(events: DataFrame, columns: list[str]) -> DataFrame:
@@ -133,12 +133,6 @@ def open_delays_first(events: DataFrame, campaigns: DataFrame) -> DataFrame:
                     seconds_between("run_ts", "first_open").alias("delay")))
 
 
-def open_delay_by_campaign(events: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Openers and the exact lower median of their first-open delay per campaign."""
-    return exact_lower_quantile(open_delays_first(events, campaigns), ["campaign_id"], "delay", 0.5,
-                                count_name="openers", out_name="median_delay_seconds")
-
-
 def open_delay_quantiles(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Exact open count and estimated median and 90th percentile of open delays."""
     opens = open_events(events, campaigns).select(
@@ -193,6 +187,65 @@ def send_time_backtest(profiles: DataFrame, later_cells: DataFrame) -> DataFrame
                                              F.col("hits").cast("double") / F.col("events")))
 
 
+def lookback_comparison(profiles: DataFrame, defaults: DataFrame, later_cells: DataFrame,
+                        lookbacks: tuple[int, ...]) -> DataFrame:
+    """Per lookback, how many later events fall in preferred slots and in the default slot.
+
+    ``profiles`` and ``defaults`` (at most one row each lookback) carry
+    ``lookback_days``. Every lookback has a row, also without profiles.
+    """
+    run = "lookback_days"
+    slot = defaults.select(run, F.col("weekday").alias("default_weekday"), F.col("hour").alias("default_hour"))
+    preferred = (F.col("weekday") == F.col("preferred_weekday")) & (F.col("hour") == F.col("preferred_hour"))
+    default = (F.col("weekday") == F.col("default_weekday")) & (F.col("hour") == F.col("default_hour"))
+    active = (profiles.select(run, "user_id", "preferred_weekday", "preferred_hour")
+              .join(later_cells.select("user_id", "weekday", "hour", "opens"), "user_id")
+              .join(F.broadcast(slot), run, "left")
+              .groupBy(run)
+              .agg(F.sum("opens").alias("events"), F.sum(F.when(preferred, F.col("opens"))).alias("hits"),
+                   F.sum(F.when(default, F.col("opens"))).alias("default_hits")))
+    scored = profiles.groupBy(run).agg(F.count_if(~F.col("has_default")).alias("scored"))
+    runs = profiles.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, lookbacks))).alias(run))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("scored", "events", "hits", "default_hits")]
+    rate = lambda c: F.when(F.col("events") > 0, F.col(c).cast("double") / F.col("events"))
+    return (runs.join(scored, run, "left").join(active, run, "left").select(run, *counts)
+            .withColumns({"hit_rate": rate("hits"), "default_hit_rate": rate("default_hits")}))
+
+
+def campaign_send_times(events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Every campaign's recorded run time, first and last send, and the seconds between run and first send."""
+    sends = (events.where(F.col("probe_id") == 0).groupBy("campaign_id")
+             .agg(F.min("event_ts").alias("first_send_ts"), F.max("event_ts").alias("last_send_ts")))
+    run = F.when(F.col("run_ts") != ts_lit(LEGACY_EMPTY_RUN), F.col("run_ts"))
+    return (campaigns.select("campaign_id", run.alias("run_ts")).join(sends, "campaign_id", "left")
+            .select("campaign_id", "run_ts", "first_send_ts", "last_send_ts",
+                    seconds_between("run_ts", "first_send_ts").alias("lag_seconds")))
+
+
+def open_rate_by_send_slot(events: DataFrame, campaigns: DataFrame, as_of, lookback_days: int = 90,
+                           response_hours: int = 72) -> DataFrame:
+    """Per campaign kind and sending slot: sends, those opened in time, and their share.
+
+    An open belongs to the latest send of its user and campaign at or before
+    it. Sends younger than ``response_hours`` don't count yet. Copies of an
+    event fall into the same send, so they need not be removed first.
+    """
+    response = F.expr(f"INTERVAL {int(response_hours)} HOURS")
+    mail = (Window.partitionBy("user_id", "campaign_id").orderBy("event_ts", F.desc("probe_id"))
+            .rowsBetween(Window.unboundedPreceding, 0))
+    sent = F.last(F.when(F.col("probe_id") == 0, F.col("event_ts")), ignorenulls=True).over(mail)
+    in_time = (F.col("probe_id") < 0) & (F.col("event_ts") <= F.col("send_ts") + response)
+    per_slot = (events.where((F.col("probe_id") <= 0) & event_lookback(events, as_of, lookback_days))
+                .select("user_id", "campaign_id", "event_ts", "probe_id", sent.alias("send_ts"))
+                .where(F.col("send_ts") <= ts_lit(as_of) - response)
+                .groupBy("user_id", "campaign_id", "send_ts").agg(F.max(in_time).alias("opened"))
+                .groupBy("campaign_id", weekday_of("send_ts").alias("weekday"), hour_of("send_ts").alias("hour"))
+                .agg(F.count(F.lit(1)).alias("sends"), F.count_if("opened").alias("opened")))
+    return (per_slot.join(campaigns.select("campaign_id", "kind"), "campaign_id", "left")
+            .groupBy("kind", "weekday", "hour").agg(F.sum("sends").alias("sends"), F.sum("opened").alias("opened"))
+            .withColumn("open_rate", F.col("opened").cast("double") / F.col("sends")))
+
+
 def audience_funnel(countries: DataFrame, members: DataFrame, view_totals: DataFrame,
                     cells: DataFrame, min_mails_viewed: int = 3) -> DataFrame:
     """Per country: audience, engaged members, members scored from own cells, defaulted."""

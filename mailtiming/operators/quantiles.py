@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtiming.sinks.storage import fits_broadcast
+
 ACCURACY = 10_000
 
 
@@ -42,11 +44,13 @@ def exact_lower_quantile(df: DataFrame, keys: list[str], value: str, q: float,
     """The ``ceil(q * n)``-th smallest ``value`` per group (the lower median at 0.5).
 
     Columns: ``*keys, count_name, out_name``. Groups with no values have no
-    row; NULL values are ignored. Reads the input three times (summaries,
-    bracket, and the rare groups whose bracket missed); store an expensive
-    input first.
+    row; NULL values are ignored. Reads the input four times (number of groups,
+    summaries, bracket, and the rare groups whose bracket missed); store an
+    expensive input first. The brackets are broadcast when the groups are
+    counted to be few, so that a hot group's values stay where they are.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
+    shared = F.broadcast if fits_broadcast(vals.select(*keys).distinct()) else (lambda bounds: bounds)
     margin = 4.0 / accuracy
     stats = (vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
@@ -54,12 +58,12 @@ def exact_lower_quantile(df: DataFrame, keys: list[str], value: str, q: float,
         F.min("v").alias("lo_all"), F.max("v").alias("hi_all"))
         .select(*keys, "n", F.greatest(F.ceil(F.col("n") * q), F.lit(1)).cast("long").alias("k"),
                 F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"), "lo_all", "hi_all"))
-    bracketed = _band_pick(vals, stats.select(*keys, "n", "k", "lo", "hi"), keys)
+    bracketed = _band_pick(vals, shared(stats.select(*keys, "n", "k", "lo", "hi")), keys)
     # The summary's rank error bound keeps the k-th value inside the bracket;
     # any group where it did not is answered again over its whole range.
     missed = stats.join(bracketed.select(*keys), keys, "left_anti").select(
         *keys, "n", "k", F.col("lo_all").alias("lo"), F.col("hi_all").alias("hi"))
-    whole = _band_pick(vals.join(missed.select(*keys), keys, "left_semi"), missed, keys)
+    whole = _band_pick(vals, shared(missed), keys)
     return bracketed.unionByName(whole).select(
         *keys, F.col("n").alias(count_name), F.col("q").alias(out_name))
 

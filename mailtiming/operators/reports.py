@@ -31,9 +31,9 @@ def ran_campaigns(campaigns: DataFrame) -> DataFrame:
             .select("campaign_id", "run_ts"))
 
 
-def open_events(events: DataFrame, campaigns: DataFrame, as_of=None,
-                lookback_days: int | None = None) -> DataFrame:
-    """Distinct opens of campaigns that have run, in ``(as_of - days, as_of]``.
+def logged_opens(events: DataFrame, campaigns: DataFrame, as_of=None,
+                 lookback_days: int | None = None) -> DataFrame:
+    """Opens of campaigns that have run, in ``(as_of - days, as_of]``, replayed copies included.
 
     Without ``as_of`` every open counts. Columns: ``event_id, user_id,
     campaign_id, event_ts, run_ts``.
@@ -41,11 +41,15 @@ def open_events(events: DataFrame, campaigns: DataFrame, as_of=None,
     cond = is_open()
     if as_of is not None:
         cond = cond & event_lookback(events, as_of, lookback_days)
-    opens = (events.where(cond)
-             .select("event_id", "user_id", "campaign_id", "event_ts")
-             .dropDuplicates(["event_id"]))
-    return opens.join(ran_campaigns(campaigns), "campaign_id").select(
-        "event_id", "user_id", "campaign_id", "event_ts", "run_ts")
+    return (events.where(cond)
+            .join(ran_campaigns(campaigns), "campaign_id")
+            .select("event_id", "user_id", "campaign_id", "event_ts", "run_ts"))
+
+
+def open_events(events: DataFrame, campaigns: DataFrame, as_of=None,
+                lookback_days: int | None = None) -> DataFrame:
+    """:func:`logged_opens` with one row per distinct event."""
+    return logged_opens(events, campaigns, as_of, lookback_days).dropDuplicates(["event_id"])
 
 
 def _clock_hour(ts: str = "event_ts") -> list:
@@ -104,11 +108,13 @@ def open_heatmap(opens: DataFrame, users: DataFrame, weekday: int | None = None,
                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Opens per weekday and hour of the users in ``users``.
 
+    Copies of an event in ``opens`` count once; they are removed after the
+    restriction to ``users``, so other users' events are not shuffled for it.
     ``weekday`` and ``hour`` optionally keep one weekday or hour. With
     ``with_mean_run`` each slot also gets the open-weighted mean campaign run
     time and its weekday.
     """
-    slotted = opens.select("user_id", weekday_of("event_ts").alias("weekday"),
+    slotted = opens.select("event_id", "user_id", weekday_of("event_ts").alias("weekday"),
                            hour_of("event_ts").alias("hour"),
                            epoch_micros("run_ts").cast("decimal(38,0)").alias("run_us"))
     if weekday is not None:
@@ -117,7 +123,7 @@ def open_heatmap(opens: DataFrame, users: DataFrame, weekday: int | None = None,
         slotted = slotted.where(F.col("hour") == hour)
 
     def per_user_slot(df: DataFrame) -> DataFrame:
-        return df.groupBy("user_id", "weekday", "hour").agg(
+        return df.dropDuplicates(["event_id"]).groupBy("user_id", "weekday", "hour").agg(
             F.count(F.lit(1)).alias("n"), F.sum("run_us").alias("run_us"))
 
     per_user = aggregate_for_users(slotted, users.select("user_id").distinct(), per_user_slot,

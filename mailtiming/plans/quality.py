@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtiming.functions.time import in_lookback, in_window
+from mailtiming.functions.time import event_lookback, event_window, shift_days, ts_lit
 from mailtiming.operators import models, quality as q
 from mailtiming.operators.activity import engagement_summary as computed_engagement
-from mailtiming.operators.activity import cells_for_members, is_interaction, is_open, slot_counts
+from mailtiming.operators.activity import (
+    aggregate_for_users, cells_for_members, engaged_members, is_interaction, is_open, scoring_events, slot_counts,
+)
 from mailtiming.operators.audience import audience_by_country
-from mailtiming.plans.common import tables, tenant_list_id
+from mailtiming.operators.preferences import build_profiles_by, default_slot
+from mailtiming.operators.quantiles import exact_lower_quantile
+from mailtiming.plans.common import country_audience, tables, tenant_list_id
 from mailtiming.plans.refresh import run_refresh
+from mailtiming.schemas import INPUT_SCHEMAS
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
-from mailtiming.operators.quantiles import exact_lower_quantile
-from mailtiming.sinks.storage import job_location, overwrite_partitions, read_back, write_table
+from mailtiming.sinks.storage import fits_broadcast, job_location, overwrite_partitions, read_back, write_table
 from mailtiming.sources import loading
+from mailtiming.sources.tables import MailTables, table_path
 
 
 def load_mail_events(spark: SparkSession, data_dir: str,
@@ -84,7 +91,7 @@ def open_delay_quantiles(spark: SparkSession, data_dir: str,
 def approx_slot_reach(spark: SparkSession, data_dir: str,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     t = tables(spark, data_dir, settings)
-    opens = t.mail_events.where(is_open() & in_lookback("event_ts", settings.as_of, settings.lookback_days))
+    opens = t.mail_events.where(is_open() & event_lookback(t.mail_events, settings.as_of, settings.lookback_days))
     return q.approx_slot_reach(opens)
 
 
@@ -110,9 +117,80 @@ def send_time_backtest(spark: SparkSession, data_dir: str,
     t = tables(spark, data_dir, settings)
     loc = job_location(spark, "send_time_backtest", data_dir, s)
     profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of), location=f"{loc}/refresh")[0]
-    later = t.mail_events.where(is_interaction() & (F.col("list_id") == tenant_list_id(t, s))
-                                & in_window("event_ts", s.previous_as_of, s.as_of))
-    return q.send_time_backtest(profiles, slot_counts(later))
+    return q.send_time_backtest(profiles, _later_cells(t, s))
+
+
+def _later_cells(t: MailTables, s: RunSettings) -> DataFrame:
+    """Cells of the list's non-send events between the earlier and the reporting date."""
+    return slot_counts(t.mail_events.where(
+        is_interaction() & (F.col("list_id") == tenant_list_id(t, s))
+        & event_window(t.mail_events, s.previous_as_of, s.as_of)))
+
+
+def lookback_comparison(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS,
+                        lookbacks: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
+    """How well shorter and longer histories predict the following month's activity.
+
+    The events are read once: each one counts for every lookback that reaches it.
+    """
+    s = settings
+    t = tables(spark, data_dir, s)
+    list_id, members = tenant_list_id(t, s), country_audience(t, s)
+    reached = F.array_compact(F.array(*[
+        F.when(F.col("event_ts") > ts_lit(shift_days(s.previous_as_of, -days)), F.lit(days)) for days in lookbacks]))
+    events = (scoring_events(t.mail_events, list_id, s.previous_as_of, max(lookbacks))
+              .withColumn("lookback_days", F.explode(reached)))
+    loc = job_location(spark, "lookback_comparison", data_dir, s)
+    write_table(aggregate_for_users(events, engaged_members(members, t.view_totals, s.min_mails_viewed),
+                                    lambda e: slot_counts(e, ("lookback_days",))), f"{loc}/cells")
+    cells = read_back(spark, f"{loc}/cells")
+    runs = members.select("*", F.explode(F.array(*map(F.lit, lookbacks))).alias("lookback_days"))
+    profiles = build_profiles_by(runs, cells, ["lookback_days"], list_id, s.previous_as_of)
+    return q.lookback_comparison(profiles, default_slot(cells, ("lookback_days",)), _later_cells(t, s), lookbacks)
+
+
+def campaign_send_times(spark: SparkSession, data_dir: str,
+                        settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """When each campaign's first and last mail left, against its recorded run time."""
+    t = tables(spark, data_dir, settings)
+    return q.campaign_send_times(t.mail_events, t.campaigns)
+
+
+def open_rate_by_send_slot(spark: SparkSession, data_dir: str,
+                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Which sending weekday and hour gets mail opened, per kind of campaign."""
+    t = tables(spark, data_dir, settings)
+    return q.open_rate_by_send_slot(t.mail_events, t.campaigns, settings.as_of, settings.lookback_days)
+
+
+#: Tables that hold data of single users; subscribers, which say who is to be removed, come last.
+USER_TABLES = ("subscriber_locales", "optin_prefs", "view_totals", "customer_accounts", "segment_targets",
+               "mail_events", "subscribers")
+
+
+def erase_removed_subscribers(spark: SparkSession, data_dir: str,
+                              settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write every table of user data without the users marked for removal; return what was removed.
+
+    The new tables form a data folder of their own, so the extracts stay as they
+    are until they are exchanged, and a rerun after a stop writes all tables again.
+    """
+    t = tables(spark, data_dir, settings)
+    loc = job_location(spark, "erase_removed_subscribers", data_dir, settings)
+    removed = t.subscribers.where(F.col("state") > settings.removal_state).select("user_id")
+    if fits_broadcast(removed):
+        removed = F.broadcast(removed)
+    counts = []
+    for name in USER_TABLES:
+        table = getattr(t, name).select(*INPUT_SCHEMAS[name].fieldNames())
+        path = table_path(loc, name)
+        write_table(table.join(removed, "user_id", "left_anti").select(*table.columns), path)
+        counts += [table.select(F.lit(name).alias("table_name"), F.lit(1).alias("read"), F.lit(0).alias("kept")),
+                   read_back(spark, path).select(F.lit(name), F.lit(0), F.lit(1))]
+    total = reduce(DataFrame.union, counts).groupBy("table_name").agg(
+        F.sum("read").alias("rows_read"), F.sum("kept").alias("rows_kept"))
+    return total.select("table_name", "rows_read", (F.col("rows_read") - F.col("rows_kept")).alias("rows_removed"),
+                        "rows_kept")
 
 
 def audience_funnel(spark: SparkSession, data_dir: str,

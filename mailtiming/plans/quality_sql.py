@@ -174,6 +174,68 @@ GROUP BY p.user_id, p.has_default
 """
 
 
+def _lookback_sql(days: int) -> str:
+    """One lookback's row, from the CTEs of its profiles and the later events."""
+    slot = "dayofweek(l.event_ts) + 1 = {0}weekday AND hour(l.event_ts) = {0}hour"
+    hits = f"count(l.event_id) FILTER (WHERE {slot.format('p.preferred_')})"
+    default_hits = f"count(l.event_id) FILTER (WHERE {slot.format('d.')})"
+    return f"""SELECT {days} AS lookback_days,
+  (SELECT count(*) FROM prof_{days} WHERE NOT has_default) AS scored, count(l.event_id) AS events,
+  {hits} AS hits, {default_hits} AS default_hits,
+  CASE WHEN count(l.event_id) > 0 THEN {hits} / count(l.event_id) END AS hit_rate,
+  CASE WHEN count(l.event_id) > 0 THEN {default_hits} / count(l.event_id) END AS default_hit_rate
+FROM prof_{days} p JOIN later l USING (user_id) LEFT JOIN ds_{days} d ON true"""
+
+
+LOOKBACK_COMPARISON_SQL = f"""
+WITH {audience_cte().strip()},
+{_profiles_at("_30", "2026-10-02 00:00:00", "2026-11-01 00:00:00")},
+{_profiles_at("_60", "2026-09-02 00:00:00", "2026-11-01 00:00:00")},
+{_profiles_at("_90", "2026-08-03 00:00:00", "2026-11-01 00:00:00")},
+later AS (
+  SELECT DISTINCT event_id, user_id, event_ts FROM mail_events
+  WHERE probe_id IS NOT NULL AND probe_id <> 0 AND list_id = 1
+    AND event_ts > TIMESTAMP '2026-11-01 00:00:00' AND event_ts <= TIMESTAMP '2026-12-01 00:00:00'
+)
+{" UNION ALL ".join(_lookback_sql(days) for days in (30, 60, 90))}
+"""
+
+CAMPAIGN_SEND_TIMES_SQL = f"""
+WITH s AS (
+  SELECT campaign_id, min(event_ts) AS first_send_ts, max(event_ts) AS last_send_ts
+  FROM mail_events WHERE probe_id = 0 GROUP BY campaign_id
+),
+c AS (SELECT campaign_id, nullif(run_ts, TIMESTAMP '1900-01-01 00:00:00') AS run_ts FROM campaigns)
+SELECT c.campaign_id, run_ts, first_send_ts, last_send_ts, {_seconds("run_ts", "first_send_ts")} AS lag_seconds
+FROM c LEFT JOIN s USING (campaign_id)
+"""
+
+# A send is opened if some open came within 72 hours and before the user's next send of the campaign.
+OPEN_RATE_BY_SEND_SLOT_SQL = """
+WITH s AS (SELECT DISTINCT user_id, campaign_id, event_ts AS st FROM mail_events WHERE probe_id = 0),
+n AS (SELECT *, lead(st) OVER (PARTITION BY user_id, campaign_id ORDER BY st) AS next_st FROM s),
+o AS (
+  SELECT n.user_id, n.campaign_id, n.st, count(e.event_id) > 0 AS is_opened
+  FROM n LEFT JOIN mail_events e
+    ON e.user_id = n.user_id AND e.campaign_id = n.campaign_id AND e.probe_id < 0 AND e.event_ts >= n.st
+   AND e.event_ts <= n.st + INTERVAL 72 HOUR AND (n.next_st IS NULL OR e.event_ts < n.next_st)
+  WHERE n.st > TIMESTAMP '2026-09-02 00:00:00' AND n.st <= TIMESTAMP '2026-11-28 00:00:00'
+  GROUP BY 1, 2, 3
+)
+SELECT c.kind, CAST(dayofweek(st) + 1 AS INTEGER) AS weekday, CAST(hour(st) AS INTEGER) AS hour, count(*) AS sends,
+       count(*) FILTER (WHERE is_opened) AS opened, count(*) FILTER (WHERE is_opened) / count(*) AS open_rate
+FROM o LEFT JOIN campaigns c USING (campaign_id) GROUP BY 1, 2, 3
+"""
+
+ERASE_REMOVED_SUBSCRIBERS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, "
+    "count(*) FILTER (WHERE user_id IN (SELECT user_id FROM subscribers WHERE state > 18)) AS rows_removed, "
+    "count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM subscribers WHERE state > 18)) AS rows_kept "
+    f"FROM {t}"
+    for t in ["subscribers", "subscriber_locales", "optin_prefs", "view_totals", "customer_accounts",
+              "segment_targets", "mail_events"])
+
+
 _HISTORY_WEEKS = ["2026-10-04", "2026-10-11", "2026-10-18", "2026-10-25", "2026-11-01",
                   "2026-11-08", "2026-11-15", "2026-11-22", "2026-11-29"]
 

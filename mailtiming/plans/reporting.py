@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtiming.functions.time import in_lookback
+from mailtiming.functions.time import event_lookback
 from mailtiming.operators.activity import aggregate_for_users, is_interaction, slot_counts
-
 from mailtiming.operators import reports as rep
 from mailtiming.plans.common import scoring_cells, tables
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
@@ -18,6 +17,10 @@ def _recent_opens(t, s: RunSettings, days: int) -> DataFrame:
     return rep.open_events(t.mail_events, t.campaigns, s.as_of, days)
 
 
+def _heatmap_opens(t, s: RunSettings) -> DataFrame:
+    return rep.logged_opens(t.mail_events, t.campaigns, s.as_of, s.heatmap_lookback_days)
+
+
 def campaign_hourly_opens(spark: SparkSession, data_dir: str,
                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Recent opens per campaign and clock hour, earliest first, capped."""
@@ -50,7 +53,7 @@ def open_heatmap_by_locale(spark: SparkSession, data_dir: str,
     """Opens per slot of users with a locale in the country."""
     t = tables(spark, data_dir, settings)
     users = rep.locale_country_users(t.subscriber_locales, settings.country_id)
-    return rep.open_heatmap(_recent_opens(t, settings, settings.heatmap_lookback_days), users)
+    return rep.open_heatmap(_heatmap_opens(t, settings), users)
 
 
 def open_heatmap_by_customer(spark: SparkSession, data_dir: str,
@@ -58,7 +61,7 @@ def open_heatmap_by_customer(spark: SparkSession, data_dir: str,
     """Opens per slot of users whose customer account is in the country."""
     t = tables(spark, data_dir, settings)
     users = rep.customer_country_users(t.customer_accounts, settings.country_id)
-    return rep.open_heatmap(_recent_opens(t, settings, settings.heatmap_lookback_days), users)
+    return rep.open_heatmap(_heatmap_opens(t, settings), users)
 
 
 def open_heatmap_mean_run(spark: SparkSession, data_dir: str,
@@ -66,7 +69,7 @@ def open_heatmap_mean_run(spark: SparkSession, data_dir: str,
     """The locale heat map with the open-weighted mean run time per slot."""
     t = tables(spark, data_dir, settings)
     users = rep.locale_country_users(t.subscriber_locales, settings.country_id)
-    return rep.open_heatmap(_recent_opens(t, settings, settings.heatmap_lookback_days), users,
+    return rep.open_heatmap(_heatmap_opens(t, settings), users,
                             with_mean_run=True)
 
 
@@ -120,7 +123,7 @@ def open_client_mix(spark: SparkSession, data_dir: str,
     s = settings
     t = tables(spark, data_dir, settings)
     opens = t.mail_events.where((F.col("probe_id") < 0)
-                                & in_lookback("event_ts", s.as_of, s.heatmap_lookback_days))
+                                & event_lookback(t.mail_events, s.as_of, s.heatmap_lookback_days))
     return rep.open_kind_mix(opens)
 
 
@@ -135,6 +138,6 @@ def list_slot_popularity(spark: SparkSession, data_dir: str,
     t = tables(spark, data_dir, settings)
     known = t.subscribers.select("user_id")
     events = t.mail_events.where(is_interaction() & F.col("list_id").isNotNull()
-                                 & in_lookback("event_ts", s.as_of, s.lookback_days))
+                                 & event_lookback(t.mail_events, s.as_of, s.lookback_days))
     cells = aggregate_for_users(events, known, slot_counts)
     return rep.list_slot_popularity(cells)
