@@ -8,8 +8,30 @@ from pyspark.sql import functions as F
 
 from mailtiming.llm.numbering import with_slots
 
-#: Most length classes of the histogram that the boundaries are chosen from.
-LENGTH_CLASSES = 2048
+
+def _best_cuts(least: np.ndarray, longest: np.ndarray, count: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least padding of the first ``j`` lengths with one bucket more than in ``least``, and where that bucket begins.
+
+    The best beginning never moves back as ``j`` grows. So every second place is
+    searched only between the results of its neighbours, which are found first.
+    """
+    n = len(longest)
+    following, cut = np.zeros(n + 1), np.zeros(n + 1, np.int64)
+    step = 1 << (n.bit_length() - 1)
+    while step:
+        j = np.arange(step, n + 1, 2 * step)
+        low = cut[j - step]
+        high = np.minimum(np.where(j + step <= n, cut[np.minimum(j + step, n)], n), j - 1)
+        width = high - low + 1
+        starts = np.cumsum(width) - width
+        i = np.arange(width.sum()) - np.repeat(starts - low, width)
+        end = np.repeat(j, width)
+        padding = least[i] + (count[end] - count[i]) * longest[end - 1] - (length[end] - length[i])
+        following[j] = np.minimum.reduceat(padding, starts)
+        hits = np.flatnonzero(padding == np.repeat(following[j], width))
+        cut[j] = i[hits[np.searchsorted(hits, starts)]]
+        step //= 2
+    return following, cut
 
 
 def best_boundaries(longest: np.ndarray, rows: np.ndarray, total: np.ndarray, buckets: int) -> list[int]:
@@ -17,8 +39,7 @@ def best_boundaries(longest: np.ndarray, rows: np.ndarray, total: np.ndarray, bu
 
     The arguments describe length classes in ascending order: the longest
     length, the number of rows and their summed length. A bucket pads each of
-    its rows to its longest length. ``least[j]`` is the least padding of the
-    first ``j`` classes with the buckets used so far.
+    its rows to its longest length.
     """
     n = len(longest)
     if not n:
@@ -26,42 +47,30 @@ def best_boundaries(longest: np.ndarray, rows: np.ndarray, total: np.ndarray, bu
     longest = longest.astype(np.float64)
     count = np.concatenate([[0], np.cumsum(rows)]).astype(np.float64)
     length = np.concatenate([[0], np.cumsum(total)]).astype(np.float64)
-    least = np.full(n + 1, np.inf)
-    least[0] = 0.0
-    cuts = []
-    for _ in range(min(buckets, n)):
-        following, cut = least.copy(), np.full(n + 1, -1)
-        for j in range(1, n + 1):
-            padding = least[:j] + (count[j] - count[:j]) * longest[j - 1] - (length[j] - length[:j])
-            i = int(np.argmin(padding))
-            if padding[i] < following[j]:
-                following[j], cut[j] = padding[i], i
+    least = np.append(0.0, count[1:] * longest - length[1:])
+    cuts = [np.zeros(n + 1, np.int64)]
+    for _ in range(min(buckets, n) - 1):
+        least, cut = _best_cuts(least, longest, count, length)
         cuts.append(cut)
-        least = following
     bounds, j = [], n
     for cut in reversed(cuts):
-        if j and cut[j] >= 0:
+        if j:
             bounds.append(int(longest[j - 1]))
             j = int(cut[j])
     return bounds[::-1]
 
 
 def length_buckets(lengths: DataFrame, buckets: int, column: str = "length") -> list[int]:
-    """Bucket boundaries for all rows of ``lengths``.
+    """The bucket boundaries with the least padding for all rows of ``lengths``.
 
-    One aggregation finds the range, a second counts at most
-    ``LENGTH_CLASSES`` equal-width length classes; only those reach the driver.
+    Every length is a class of its own. The driver receives one row for each
+    that occurs: at most the square root of twice the summed lengths, such as
+    250,000 for 30 GB of texts.
     """
-    longest = lengths.agg(F.max(column)).first()[0]
-    if longest is None:
-        return []
-    width = longest // LENGTH_CLASSES + 1
-    classes = (lengths.where(F.col(column).isNotNull())
-               .groupBy(F.expr(f"{column} div {width}").alias("class"))
-               .agg(F.max(column).alias("longest"), F.count("*").alias("rows"), F.sum(column).alias("total"))
-               .orderBy("class").collect())
-    return best_boundaries(np.array([c["longest"] for c in classes]), np.array([c["rows"] for c in classes]),
-                           np.array([c["total"] for c in classes]), buckets)
+    classes = (lengths.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("long").alias("length"))
+               .agg(F.count("*").alias("rows")).toArrow().sort_by("length"))
+    length, rows = (classes.column(name).to_numpy() for name in ("length", "rows"))
+    return best_boundaries(length, rows, length * rows, buckets)
 
 
 def byte_tokens(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -87,6 +88,24 @@ def test_boundaries_have_least_padding():
     assert packing.best_boundaries(lengths[:0], ones[:0], lengths[:0], 3) == []
 
 
+def test_one_long_text_leaves_the_other_boundaries_exact(spark):
+    lengths = [1, 2, 3, 10, 11, 40, 41, 5_000_000]
+    rows = spark.createDataFrame([(n,) for n in lengths], "length long")
+    assert packing.length_buckets(rows, 4) == [3, 11, 41, 5_000_000]
+
+
+def test_boundaries_equal_a_full_search():
+    rng = np.random.default_rng(2)
+    for n in range(1, 12):
+        lengths, rows = np.sort(rng.choice(60, n, replace=False)) + 1, rng.integers(1, 9, n)
+        for buckets in range(1, 6):
+            choices = [[*c, n - 1] for k in range(min(buckets, n)) for c in itertools.combinations(range(n - 1), k)]
+            padded = [int(rows @ lengths[np.array(c)[np.searchsorted(c, np.arange(n))]]) for c in choices]
+            bounds = np.array(packing.best_boundaries(lengths, rows, lengths * rows, buckets))
+            assert len(bounds) <= buckets
+            assert int(rows @ bounds[np.searchsorted(bounds, lengths)]) == min(padded)
+
+
 def test_every_document_is_packed_within_the_budget(docs):
     rows = packing.pack_documents(docs, buckets=4, batch_tokens=1000).collect()
     assert len(rows) == len(_texts()) and min(r.padding for r in rows) == 0
