@@ -14,39 +14,61 @@ from mailtiming.llm.storage import stored
 from mailtiming.sources.tables import table_path
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` and ``_row``: a key without NULLs or repeats, in the order of ``doc_id`` with NULL last.
+
+    That is ``doc_id`` itself where it can serve. Otherwise the documents are
+    sorted, numbered and stored, so every later read finds the same numbers.
+    """
+    unfit = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1")
+    if unfit.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id").cast("long"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def _without(docs: DataFrame, found: DataFrame, condition: str) -> DataFrame:
-    """``docs`` without the documents whose row in ``found`` (``doc_id`` and more) meets the condition.
+    """``docs`` without the documents whose row in ``found`` (``_row`` and more) meets the condition.
 
-    The rejected ids are stored first, so Spark knows their size when it chooses
+    The rejected keys are stored first, so Spark knows their number when it chooses
     the join and moves the texts only if they are too many to broadcast.
     """
-    rejected = stored(found.where(condition).select(F.col("doc_id").alias("_rejected")), "rejected")
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    rejected = stored(found.where(condition).select(F.col("_row").alias("_rejected")), "rejected")
+    return docs.join(rejected, F.col("_row") == F.col("_rejected"), "left_anti").drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, such as those without a letter."""
-    found = language.identify_languages(docs, language.fit_language_model(docs))
+    """Drop documents without a recognisable language."""
+    docs = _with_row_keys(docs)
+    found = language.identify_languages(docs, language.fit_language_model(docs, key="_row"), key="_row")
     return _without(docs, found, "lang_pred = 'und'")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return _without(docs, set_join.near_duplicates(docs), "doc_id <> component_id")
+    """Keep the document with the smallest id of every group of near copies.
+
+    Of rows with the same id and text one is kept, and a NULL id counts as the
+    largest. Texts without words are copies of nothing, so all of them stay.
+    """
+    docs = _with_row_keys(docs)
+    return _without(docs, set_join.near_duplicates(docs, key="_row"), "_row <> component_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds, and drop documents of which nothing is left.
 
     In a text with cuts, characters that a cut went through are dropped, as are
-    replacement characters. ``n_chars`` is counted anew.
+    replacement characters. ``n_chars`` is counted anew. Documents are ordered
+    by id, those without one last; rows that share an id are documents of their own.
     """
-    kept = (substring_dedup.remove_repeats(docs).where("n_removed < n_bytes")
-            .select(F.col("doc_id").alias("_doc"), "n_removed", "kept"))
+    docs = _with_row_keys(docs)
+    kept = (substring_dedup.remove_repeats(docs, key="_row").where("n_removed < n_bytes")
+            .select(F.col("_row").alias("_cut"), "n_removed", "kept"))
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text)
-    rest = docs.drop("text", "n_chars").join(kept, F.col("doc_id") == F.col("_doc"))
-    return rest.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rest = docs.drop("text", "n_chars").join(kept, F.col("_row") == F.col("_cut"))
+    columns = [c for c in docs.columns if c != "_row"]
+    return rest.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
