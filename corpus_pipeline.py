@@ -38,9 +38,16 @@ def _without(docs: DataFrame, found: DataFrame, condition: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
+    """Drop documents without a recognisable language: those whose text is NULL or has no letter.
+
+    Any text with a letter gets one of the languages that the labelled documents
+    teach, however low its score, and stays. It also stays if they teach none.
+    """
     docs = _with_row_keys(docs)
-    found = language.identify_languages(docs, language.fit_language_model(docs, key="_row"), key="_row")
+    model = language.fit_language_model(docs, key="_row")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).drop("_row")
+    found = language.identify_languages(docs, model, key="_row")
     return _without(docs, found, "lang_pred = 'und'")
 
 

@@ -30,3 +30,8 @@ def test_rows_without_an_id_of_their_own_return_once(spark):
     assert kept == sorted([(i, t) for i, t in expected if t != _text(1)] + [(9, _text(1))], key=str)
     blank = _rows(spark, [*rows, (None, "12", "en"), (4, "12", "en")])
     assert _found(corpus_pipeline.keep_known_languages(spark, blank, "")) == expected
+
+
+def test_texts_stay_when_no_language_can_be_learned(spark):
+    rows = _rows(spark, [(1, "Guten Tag", None), (2, "12 !", None), (3, "é", None)])
+    assert _found(corpus_pipeline.keep_known_languages(spark, rows, "")) == [(1, "Guten Tag"), (3, "é")]
