@@ -11,6 +11,11 @@ out, and the rest are ranked again by a longer one, until it reaches
   anchor at the same place in each of its copies.
 * Surviving anchors are sent with the bytes around them, from which one task
   ranks all ``length``-byte strings over the anchor.
+
+A short string that very many documents hold, such as a line of boilerplate,
+would bring all of them into one task. Its anchors stay with their documents
+instead: each group of documents compares the strings over them, and only the
+first document with a string in each group is compared between groups.
 """
 
 from __future__ import annotations
@@ -29,9 +34,15 @@ from mailtiming.llm.hashing import mixed, pieces, string_hashes, text_bytes
 SHORT = 20
 #: Text bytes whose data meet in one task.
 TASK_BYTES = 6_000_000
+#: Anchors with equal short strings that may meet in one task, about.
+FREQUENT = 20_000
+#: One in so many documents is searched for short strings that exceed this.
+SAMPLED = 256
 
 _PACKED = "place long, packed binary"
 _LAST = 2**63 - 1
+#: The part of a short string's hash that is kept.
+_KEPT = np.uint64(2**40 - 1)
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
@@ -94,6 +105,37 @@ def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
     return (mixed(keys.astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
 
 
+def _first_owner(strings: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For every entry, the smallest owner among the entries with the same string."""
+    order = np.lexsort((owner, strings))
+    starts = np.flatnonzero(np.append(True, strings[order][1:] != strings[order][:-1])[:len(order)])
+    first = np.empty(len(order), np.int64)
+    first[order] = np.repeat(owner[order][starts], np.diff(starts, append=len(order)))
+    return first
+
+
+def frequent_strings(rows: DataFrame, length: int) -> np.ndarray:
+    """Hashes of the short strings with about ``FREQUENT`` anchors or more, in two documents at least.
+
+    They are estimated from a sample of ``rows`` (``key, text``). The estimate
+    decides where strings are compared, not which are found.
+    """
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in pieces(whole, 1):
+                data, ends = text_bytes(batch.column(1))
+                at, short = _anchors(data, ends, length)
+                owner = _keys(batch.column(0))[np.searchsorted(ends, at, side="right") - 1]
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array((short & _KEPT).view(np.int64))], ["owner", "short"])
+
+    found = (rows.where(F.pmod(F.xxhash64(F.lit("frequent strings"), "key"), F.lit(SAMPLED)) == 0)
+             .mapInArrow(list_anchors, "owner long, short long").groupBy("short")
+             .agg(F.count("*").alias("held"), F.min("owner").alias("first"), F.max("owner").alias("last"))
+             .where((F.col("held") >= FREQUENT / SAMPLED / 2) & (F.col("first") < F.col("last")))
+             .select("short").toArrow())
+    return np.sort(found.column("short").to_numpy().astype(np.uint64))
+
+
 def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: the key, ``n_bytes``, ``n_removed``, ``n_spans`` and the remaining bytes, ``kept``.
 
@@ -107,6 +149,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // TASK_BYTES + 1
     before, window = length - SHORT, length - SHORT + 1
+    frequent = frequent_strings(rows, length)
+    # Places below ``groups`` rank surroundings, the next ``groups`` rank strings, and the rest hold finished marks.
+    groups = 3 * blocks
 
     def rank_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -116,8 +161,11 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
                 owner = np.searchsorted(ends, at, side="right") - 1
                 order = np.argsort(short)
                 at, short, owner = at[order], short[order], owner[order]
-                yield _dealt(((short >> np.uint64(40)) % np.uint64(blocks)).astype(np.int64), short & np.uint64(2**40 - 1),
-                             _keys(batch.column(0))[owner], (at - ends[owner]).astype(np.uint32))
+                keys = _keys(batch.column(0))[owner]
+                place = ((short >> np.uint64(40)) % np.uint64(blocks)).astype(np.int64)
+                short &= _KEPT
+                place = np.where(np.isin(short, frequent), blocks + _block(keys, blocks), place)
+                yield _dealt(place, short, keys, (at - ends[owner]).astype(np.uint32))
 
     def drop_unique(table: pa.Table) -> pa.Table:
         short, owner, at = _collected(table)
@@ -126,7 +174,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
         new = np.append(True, short[1:] != short[:-1])
         starts = np.flatnonzero(new)
         last = np.append(starts[1:], len(short)) - 1
-        common = np.repeat(owner[starts] != owner[last], last - starts + 1)
+        common = np.repeat(owner[starts] != owner[last], last - starts + 1) | np.isin(short, frequent)
         return pa.Table.from_batches([_dealt(_block(owner[common], blocks), owner[common], at[common], short[common])])
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +196,8 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
         owner, at, short = _collected(anchors)
         order = np.argsort(owner, kind="stable")
         owner, at, short = owner[order], at[order].astype(np.int64), short[order]
-        out, done = [], np.empty(0, np.int64)
+        spread = np.isin(short, frequent)
+        out, strings, done = [], [], np.empty(0, np.int64)
         for held in texts.column("packed").to_pylist():
             keys, ends, data = _unpack(held)
             padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(length, np.uint8)])
@@ -160,18 +209,50 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
                 b = b if k < _LAST else len(owner)
                 if a == b:
                     continue
-                place = at[a:b]
-                around = padded[(ends[i] + place)[:, None] + np.arange(before + length)]
                 size = ends[i + 1] - ends[i]
+                place = at[a:b][spread[a:b]]
+                if len(place):
+                    step = (np.bincount(np.maximum(place - before, 0), minlength=size + 1)
+                            - np.bincount(np.minimum(place, size - length) + 1, minlength=size + 1))
+                    starts = np.flatnonzero(np.cumsum(step) > 0)
+                    strings.append((string_hashes(data[ends[i]:ends[i + 1]], length)[starts], np.full(len(starts), k),
+                                    (starts + before).astype(np.uint32)))
+                place, rare = at[a:b][~spread[a:b]], short[a:b][~spread[a:b]]
+                if not len(place):
+                    continue
+                around = padded[(ends[i] + place)[:, None] + np.arange(before + length)]
                 low = np.maximum(0, before - place)
                 high = np.minimum(window, size - length - place + before + 1)
-                out.append((short[a:b], owner[a:b], place.astype(np.uint32), low.astype(np.uint8), high.astype(np.uint8), around))
-        short, owner, place, low, high, around = (np.concatenate(x) for x in zip(*out))
-        order = np.argsort(short)
-        return pa.Table.from_batches([_dealt((short % np.uint64(3 * blocks)).astype(np.int64)[order], owner[order],
-                                             place[order], low[order], high[order], around[order])])
+                out.append((rare, np.full(len(place), k), place.astype(np.uint32), low.astype(np.uint8),
+                            high.astype(np.uint8), around))
+        dealt = []
+        if out:
+            short, owner, place, low, high, around = (np.concatenate(x) for x in zip(*out))
+            order = np.argsort(short)
+            dealt.append(_dealt((short % np.uint64(groups)).astype(np.int64)[order], owner[order],
+                                place[order], low[order], high[order], around[order]))
+        if strings:
+            string, owner, place = (np.concatenate(x) for x in zip(*strings))
+            later = owner > _first_owner(string, owner)
+            dealt.append(_dealt(2 * groups + _block(owner[later], blocks), owner[later], place[later],
+                                np.ones(np.count_nonzero(later), np.uint64)))
+            string, owner, place = string[~later], owner[~later], place[~later]
+            dealt.append(_dealt(groups + (string % np.uint64(groups)).astype(np.int64), string, owner, place))
+        return pa.Table.from_batches(dealt)
 
     def rank_strings(table: pa.Table) -> pa.Table:
+        kind = table.column("place")[0].as_py() // groups
+        if kind == 0:
+            owner, place, mask = rank_surroundings(table)
+        elif kind == 1:
+            string, owner, place = _collected(table)
+            mask = (owner > _first_owner(string, owner)).astype(np.uint64)
+        else:
+            owner, place, mask = _collected(table)
+        some = mask > 0
+        return pa.Table.from_batches([_dealt(_block(owner[some], blocks), owner[some], place[some], mask[some])])
+
+    def rank_surroundings(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         owner, place, low, high, around = _collected(table)
         offset = np.arange(window)
         # Equal surroundings are ranked once, for the smallest key that has them.
@@ -185,16 +266,12 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
         sole = order[new]
         strings = np.concatenate([string_hashes(around[sole[i:i + 8_192]], length) for i in range(0, len(sole), 8_192)])
         row, column = np.nonzero((offset >= low[sole][:, None]) & (offset < high[sole][:, None]))
-        rank, by = strings[row, column], owner[sole][row]
-        order = np.lexsort((by, rank))
-        starts = np.flatnonzero(np.append(True, rank[order][1:] != rank[order][:-1]))
         first = np.full((len(sole), window), _LAST)
-        first[row[order], column[order]] = np.repeat(by[order][starts], np.diff(starts, append=len(rank)))
+        first[row, column] = _first_owner(strings[row, column], owner[sole][row])
         mask = np.concatenate([((first[group[i:i + 8_192]] < owner[i:i + 8_192, None]).astype(np.uint64)
                                 << offset.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
                                for i in range(0, len(owner), 8_192)])
-        some = mask > 0
-        return pa.Table.from_batches([_dealt(_block(owner[some], blocks), owner[some], place[some], mask[some])])
+        return owner, place, mask
 
     def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
         owner, at, mask = _collected(marks) if marks.num_rows else (np.empty(0, np.int64),) * 3

@@ -52,7 +52,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_removed_passages_equal_brute_force(docs):
+@pytest.mark.parametrize("frequent", [substring_dedup.FREQUENT, 8, 2])
+def test_removed_passages_equal_brute_force(docs, monkeypatch, frequent):
+    if frequent < substring_dedup.FREQUENT:
+        monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
+        monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+        monkeypatch.setattr(substring_dedup, "TASK_BYTES", 2_000)
+        rows = docs.select(F.col("doc_id").alias("key"), "text")
+        assert len(substring_dedup.frequent_strings(rows, 50)) > 0
     first, expected = {}, {}
     texts = [(i * 3, (t or "").encode()) for i, t in enumerate(_texts())]
     for i, text in texts:
