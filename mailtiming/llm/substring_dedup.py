@@ -30,8 +30,10 @@ from pyspark.sql import functions as F
 
 from mailtiming.llm.hashing import mixed, pieces, string_hashes, text_bytes
 
-#: Length of the first prefix.
+#: Least length of the first prefix, unless whole strings are shorter.
 SHORT = 20
+#: Most strings that begin at different places and hold the same anchor.
+OVER_ANCHOR = 31
 #: Text bytes whose data meet in one task.
 TASK_BYTES = 6_000_000
 #: Anchors with equal short strings that may meet in one task, about.
@@ -82,15 +84,20 @@ def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
+def _prefix(length: int) -> int:
+    """Length of the first prefix of strings of ``length`` bytes."""
+    return max(min(length, SHORT), length - OVER_ANCHOR + 1)
+
+
 def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all anchors and the hashes of their ``SHORT`` bytes."""
+    """Positions of all anchors and the hashes of the short strings there."""
     if len(data) < length:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    short = string_hashes(data, SHORT) | np.uint64(1)
-    window = length - SHORT + 1
+    short = string_hashes(data, _prefix(length)) | np.uint64(1)
+    window = length - _prefix(length) + 1
     least = _extreme(short, window, np.minimum)
     text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-    least[text[:len(least)] != text[length - 1:]] = 0
+    least = np.where(text[:len(least)] == text[length - 1:], least, np.uint64(0))
     edge = np.zeros(window - 1, np.uint64)
     chosen = _extreme(np.concatenate([edge, least, edge]), window, np.maximum)
     at = np.flatnonzero(chosen == short)
@@ -144,11 +151,14 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
     so ``kept`` may begin or end inside a character. A NULL or empty text has
     nothing to remove. A NULL key counts as the largest; rows with equal keys
     do not remove each other's bytes and must be equal. Other columns are ignored.
+    ``length`` may be any positive number.
     """
+    if length < 1:
+        raise ValueError(f"length must be positive, not {length}")
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // TASK_BYTES + 1
-    before, window = length - SHORT, length - SHORT + 1
+    before, window = length - _prefix(length), length - _prefix(length) + 1
     frequent = frequent_strings(rows, length)
     # Places below ``groups`` rank surroundings, the next ``groups`` rank strings, and the rest hold finished marks.
     groups = 3 * blocks

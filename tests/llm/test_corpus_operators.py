@@ -52,25 +52,26 @@ def test_near_duplicates_equal_brute_force(docs):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("frequent", [substring_dedup.FREQUENT, 8, 2])
-def test_removed_passages_equal_brute_force(docs, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, length", [(substring_dedup.FREQUENT, n) for n in (50, 7, 30, 84, 200)]
+                         + [(8, 50), (2, 50), (2, 7), (2, 84)])
+def test_removed_passages_equal_brute_force(docs, monkeypatch, frequent, length):
     if frequent < substring_dedup.FREQUENT:
         monkeypatch.setattr(substring_dedup, "FREQUENT", frequent)
         monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
         monkeypatch.setattr(substring_dedup, "TASK_BYTES", 2_000)
         rows = docs.select(F.col("doc_id").alias("key"), "text")
-        assert len(substring_dedup.frequent_strings(rows, 50)) > 0
+        assert len(substring_dedup.frequent_strings(rows, length)) > 0
     first, expected = {}, {}
     texts = [(i * 3, (t or "").encode()) for i, t in enumerate(_texts())]
     for i, text in texts:
-        for k in range(len(text) - 49):
-            first.setdefault(text[k:k + 50], i)
+        for k in range(len(text) - length + 1):
+            first.setdefault(text[k:k + length], i)
     for i, text in texts:
-        gone = {x for k in range(len(text) - 49) if first[text[k:k + 50]] < i for x in range(k, k + 50)}
+        gone = {x for k in range(len(text) - length + 1) if first[text[k:k + length]] < i for x in range(k, k + length)}
         spans = sum(x - 1 not in gone for x in gone)
         expected[i] = (len(text), len(gone), spans, bytes(c for x, c in enumerate(text) if x not in gone))
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
-             for r in substring_dedup.remove_repeats(docs).collect()}
+             for r in substring_dedup.remove_repeats(docs, length=length).collect()}
     assert found == expected
 
 
