@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtiming.llm import language, nearest, packing, set_join, sharding, substring_dedup, subwords, warc
+from mailtiming.llm import centroids, language, nearest, packing, set_join, sharding, substring_dedup, subwords, warc
 from mailtiming.llm.storage import scratch_path
 from mailtiming.sources.tables import table_path
 
@@ -67,3 +67,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = subwords.encode_texts(_table(spark, data_dir, "documents"), model)
     return subwords.decode_texts(encoded, model).select(
         "doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster out of 40, starting from vectors that a digest of their ids picks."""
+    first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"), first)
