@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtiming.llm import centroids, language, nearest, packing, set_join, sharding, substring_dedup, subwords, warc
+from mailtiming.llm import centroids, identifiers, language, nearest, packing, set_join, sharding, substring_dedup, subwords, warc
 from mailtiming.llm.storage import scratch_path
 from mailtiming.sources.tables import table_path
 
@@ -73,3 +73,12 @@ def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's cluster out of 40, starting from vectors that a digest of their ids picks."""
     first = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
     return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"), first)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document; the counts and the digest are of the spans of a strict form."""
+    found = identifiers.find_identifiers(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", *[identifiers.count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in identifiers.KINDS],
+        F.sha2(identifiers.span_text(F.col("base")), 256).alias("base_sha256"),
+        identifiers.span_text(F.col("spans")).alias("spans"))
