@@ -172,12 +172,17 @@ def daily_recipients(profiles: DataFrame, triggers: DataFrame, with_request: boo
     return out.select(*carry)
 
 
-def random_slot(user_id, campaign_id, seed: int) -> F.Column:
-    """Index 0..90 of a reproducible weekly slot: the first 8 hex digits of
-    ``md5("user:campaign:seed")`` as an unsigned integer, modulo 91."""
+def random_number(user_id, campaign_id, seed: int) -> F.Column:
+    """A reproducible number for a user and campaign: the first 8 hex digits of
+    ``md5("user:campaign:seed")`` as an unsigned integer."""
     text = F.concat_ws(":", F.col(user_id).cast("string"), F.col(campaign_id).cast("string"),
                        F.lit(str(seed)))
-    return F.pmod(F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long"), F.lit(WEEK_SLOTS))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def random_slot(user_id, campaign_id, seed: int) -> F.Column:
+    """Index 0..90 of a reproducible weekly slot: :func:`random_number` modulo 91."""
+    return F.pmod(random_number(user_id, campaign_id, seed), F.lit(WEEK_SLOTS))
 
 
 def with_requests(members: DataFrame, requests: DataFrame, buckets: int = 256) -> DataFrame:
@@ -208,6 +213,39 @@ def random_send_slots(members: DataFrame, requests: DataFrame, seed: int, bucket
                         ).alias("start_ts"))
 
 
+def random_recipients(profiles: DataFrame, requests: DataFrame, seed: int, buckets: int = 256) -> DataFrame:
+    """Every profile with one trigger time of each request, spread evenly by hash.
+
+    ``requests`` hold ``campaign_id, start_date, start_hour, end_hour`` and ``days``. Their times count from the earliest,
+    and a user gets the one whose number is :func:`random_number` modulo their count.
+    """
+    hours = F.col("end_hour") - F.col("start_hour") + 1
+    k = F.pmod(random_number("user_id", "campaign_id", seed), (F.col("days") * hours).cast("long"))
+    return with_requests(profiles.select("user_id"), requests, buckets).select(
+        F.col("campaign_id").cast("long"), "user_id",
+        F.timestamp_add("HOUR", F.col("start_hour") + F.pmod(k, hours),
+                        F.date_add("start_date", F.floor(k / hours).cast("int")).cast("timestamp_ntz")).alias("start_ts"))
+
+
+def send_calendar(profiles: DataFrame, requests: DataFrame, campaigns: DataFrame, seed: int,
+                  targeted_kind: str = "promo") -> DataFrame:
+    """Who is sent each requested campaign when: ``campaign_id, user_id, start_ts, targeted``.
+
+    ``requests`` are checked ones with ``campaign_id, start_date, start_hour, end_hour`` and ``days`` (7 or 1).
+    Campaigns of ``targeted_kind`` go to the profiles that match a trigger time; those of any other kind, or
+    none, go to every profile at a random one. Requests that give a user the same time count once.
+    """
+    kinds = campaigns.select("campaign_id", (F.col("kind") == targeted_kind).alias("targeted"))
+    marked = requests.join(F.broadcast(kinds), "campaign_id", "left").withColumn("targeted", F.coalesce("targeted", F.lit(False)))
+    chosen = marked.where("targeted")
+    columns = ["campaign_id", "user_id", "start_ts"]
+    weekly = weekly_recipients(profiles, weekly_triggers(chosen.where("days = 7")), with_request=False)
+    daily = daily_recipients(profiles, daily_triggers(chosen.where("days = 1")), with_request=False)
+    targeted = weekly.unionByName(daily).select(*columns, F.lit(True).alias("targeted"))
+    others = random_recipients(profiles, marked.where("NOT targeted"), seed).select(*columns, F.lit(False).alias("targeted"))
+    return targeted.unionByName(others).distinct()
+
+
 def trigger_coverage(profiles: DataFrame, requests: DataFrame) -> DataFrame:
     """Per weekly request: profiles, those whose preferred hour has a trigger, the rest.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtiming.operators import models
 from mailtiming.plans.common import country_audience, scoring_cells, tables
-from mailtiming.plans.refresh import run_refresh
+from mailtiming.plans.refresh import stored_profiles
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
 from mailtiming.functions.time import shift_days
 from mailtiming.sinks.storage import job_location, read_back, write_table
@@ -42,8 +42,7 @@ def adaptive_send_slot_allocation(spark: SparkSession, data_dir: str,
     """
     s = settings
     t = tables(spark, data_dir, settings)
-    loc = job_location(spark, "adaptive_send_slot_allocation", data_dir, s)
-    profiles = run_refresh(spark, data_dir, s, location=f"{loc}/refresh")[0]
+    profiles = stored_profiles(spark, data_dir, s)
     outcomes = models.send_outcomes(t.mail_events, shift_days(s.as_of, -s.lookback_days), s.as_of)
     rates = models.arm_rates(profiles, outcomes)
     return models.adaptive_allocation(profiles, rates, t.trigger_requests, s.random_seed)

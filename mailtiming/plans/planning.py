@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtiming.operators import triggers as trg
 from mailtiming.plans.common import country_audience, tables
-from mailtiming.plans.refresh import run_refresh
+from mailtiming.plans.refresh import run_refresh, stored_profiles
 from mailtiming.schemas import TRIGGER_COLUMNS
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
-from mailtiming.sinks.storage import job_location, read_back, write_table
-from mailtiming.sinks.tables import append_triggers as append_triggers_to
+from mailtiming.sinks.storage import (
+    append_table, job_location, read_back, state_location, table_exists, undated, write_table,
+)
+from mailtiming.sinks.tables import add_missing_triggers, append_triggers as append_triggers_to
 
 
 def _requests_of(t, mode: str) -> DataFrame:
@@ -33,17 +37,13 @@ def daily_triggers(spark: SparkSession, data_dir: str,
 def weekly_recipients(spark: SparkSession, data_dir: str,
                       settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Refreshed profiles matched to weekly triggers on weekday and hour."""
-    loc = job_location(spark, "weekly_recipients", data_dir, settings)
-    profiles = run_refresh(spark, data_dir, settings, location=f"{loc}/refresh")[0]
-    return trg.weekly_recipients(profiles, weekly_triggers(spark, data_dir, settings))
+    return trg.weekly_recipients(stored_profiles(spark, data_dir, settings), weekly_triggers(spark, data_dir, settings))
 
 
 def daily_recipients(spark: SparkSession, data_dir: str,
                      settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Refreshed profiles matched to daily triggers on best hour."""
-    loc = job_location(spark, "daily_recipients", data_dir, settings)
-    profiles = run_refresh(spark, data_dir, settings, location=f"{loc}/refresh")[0]
-    return trg.daily_recipients(profiles, daily_triggers(spark, data_dir, settings))
+    return trg.daily_recipients(stored_profiles(spark, data_dir, settings), daily_triggers(spark, data_dir, settings))
 
 
 def random_send_slots(spark: SparkSession, data_dir: str,
@@ -64,8 +64,14 @@ def validate_trigger_requests(spark: SparkSession, data_dir: str,
     return checked.select("request_id", "valid", "reason")
 
 
+def trigger_location(spark: SparkSession, data_dir: str, s: RunSettings) -> str:
+    """Folder of the one trigger table that weekly and daily jobs of all dates add to."""
+    return state_location(spark, "trigger_table", *undated((data_dir, s)))
+
+
 def _trigger_job(spark: SparkSession, data_dir: str, s: RunSettings, mode: str,
                  location: str | None = None) -> DataFrame:
+    """Add the trigger rows of one mode's valid requests to the trigger table; a rerun adds none twice."""
     t = tables(spark, data_dir, s)
     loc = location or job_location(spark, f"{mode}_trigger_job", data_dir, s)
     checked = trg.validate_requests(t.trigger_requests, t.campaigns, s.as_of)
@@ -77,7 +83,7 @@ def _trigger_job(spark: SparkSession, data_dir: str, s: RunSettings, mode: str,
     rows = expand(plans).select(*TRIGGER_COLUMNS)
     write_table(rows, f"{loc}/run")
     fresh = read_back(spark, f"{loc}/run", TRIGGER_COLUMNS)
-    append_triggers_to(fresh, loc)
+    add_missing_triggers(fresh, trigger_location(spark, data_dir, s))
     return fresh
 
 
@@ -95,7 +101,7 @@ def daily_trigger_job(spark: SparkSession, data_dir: str,
 
 def _send_plan(spark: SparkSession, data_dir: str, s: RunSettings, mode: str) -> DataFrame:
     loc = job_location(spark, f"{mode}_send_plan", data_dir, s)
-    profiles = run_refresh(spark, data_dir, s, location=f"{loc}/refresh")[0]
+    profiles = stored_profiles(spark, data_dir, s)
     rows = _trigger_job(spark, data_dir, s, mode, location=f"{loc}/triggers")
     match = trg.weekly_recipients if mode == "week" else trg.daily_recipients
     write_table(match(profiles, rows, with_request=False), f"{loc}/recipients")
@@ -134,6 +140,48 @@ def append_triggers(spark: SparkSession, data_dir: str,
 def trigger_coverage(spark: SparkSession, data_dir: str,
                      settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """How many refreshed profiles each weekly request reaches, and how many it misses."""
-    loc = job_location(spark, "trigger_coverage", data_dir, settings)
-    profiles = run_refresh(spark, data_dir, settings, location=f"{loc}/refresh")[0]
-    return trg.trigger_coverage(profiles, tables(spark, data_dir, settings).trigger_requests)
+    return trg.trigger_coverage(stored_profiles(spark, data_dir, settings), tables(spark, data_dir, settings).trigger_requests)
+
+
+_SENDS = "campaign_id long, user_id long, start_ts timestamp_ntz, targeted boolean, batch int"
+_REQUEST = ["campaign_id", "start_date", "start_hour", "end_hour", "days"]
+
+
+def campaign_send_calendar(spark: SparkSession, data_dir: str,
+                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Time every valid request's mails from freshly stored profiles, and enter them in the ledger of sends.
+
+    Promotions go out at each recipient's preferred time, other campaigns at random times, so that
+    these keep measuring when people open. A request is planned once: its rows are written as a batch,
+    and the request is then logged as planned. A rerun, also at a later date with other profiles, plans only
+    what the log lacks and replaces a batch that a stopped run left unlogged, so nobody is sent a mail twice.
+    Returns the ledger's rows for the requests that are valid now.
+    """
+    s = settings
+    t = tables(spark, data_dir, s)
+    profiles = run_refresh(spark, data_dir, s)[0]
+    validate_trigger_requests(spark, data_dir, s)
+    for mode in ("week", "day"):
+        _trigger_job(spark, data_dir, s, mode)
+    requests = reduce(DataFrame.unionByName, [
+        trg.planned_requests(t.trigger_requests, t.campaigns, s.as_of, mode).withColumn("days", F.lit(days))
+        for mode, days in (("week", 7), ("day", 1))]).select(*_REQUEST)
+
+    ledger = state_location(spark, "send_ledger", *undated((data_dir, s)))
+    log, sends = f"{ledger}/planned", f"{ledger}/sends"
+    batch, todo, known = 1, requests, None
+    if table_exists(spark, log):
+        planned = read_back(spark, log)
+        batch = planned.agg(F.max("batch")).first()[0] + 1
+        todo = requests.join(planned, _REQUEST, "left_anti")
+        known = spark.read.schema(_SENDS).parquet(sends).where(F.col("batch") < batch)
+    if not todo.isEmpty():
+        rows = trg.send_calendar(profiles, todo, t.campaigns, s.random_seed)
+        if known is not None:
+            rows = rows.join(known, ["campaign_id", "user_id", "start_ts"], "left_anti")
+        write_table(rows, f"{sends}/batch={batch}")
+        append_table(todo.withColumn("batch", F.lit(batch)), log)
+    times = trg.weekly_triggers(requests.where("days = 7")).unionByName(trg.daily_triggers(requests.where("days = 1")))
+    return (spark.read.schema(_SENDS).parquet(sends).drop("batch")
+            .join(F.broadcast(times.select("campaign_id", "start_ts").distinct()), ["campaign_id", "start_ts"], "left_semi")
+            .select("campaign_id", "user_id", "start_ts", "targeted"))

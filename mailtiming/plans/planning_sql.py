@@ -115,3 +115,23 @@ SELECT r.request_id, r.campaign_id, (SELECT count(*) FROM p) AS profiles,
 FROM trigger_requests r
 WHERE lower(trim(r.mode)) = 'week' AND r.start_date IS NOT NULL AND r.start_hour <= r.end_hour
 """
+
+# Promotions at matching trigger times; other kinds for everyone, at the time that a hash of user and campaign picks.
+CAMPAIGN_SEND_CALENDAR_SQL = f"""
+WITH p AS ({SEND_TIME_PROFILES_SQL}),
+kinds AS (SELECT campaign_id, coalesce(kind = 'promo', false) AS targeted FROM campaigns),
+r AS (SELECT * FROM {_planned("week")} UNION ALL SELECT * FROM {_planned("day")}),
+times AS (
+  SELECT r.*, k.targeted, d, h, CAST(start_date + d * INTERVAL 1 DAY + h * INTERVAL 1 HOUR AS TIMESTAMP) AS start_ts,
+         row_number() OVER (PARTITION BY campaign_id, start_date, start_hour, end_hour, mode ORDER BY d, h) - 1 AS k,
+         count(*) OVER (PARTITION BY campaign_id, start_date, start_hour, end_hour, mode) AS n
+  FROM r JOIN kinds k USING (campaign_id),
+       (SELECT range AS d FROM range(0, 7)) days, (SELECT range AS h FROM range(0, 24)) hours
+  WHERE h BETWEEN start_hour AND end_hour AND (mode = 'week' OR d = 0)
+)
+SELECT DISTINCT campaign_id, user_id, start_ts, targeted
+FROM times JOIN p ON CASE
+  WHEN NOT targeted THEN k = CAST(('0x' || substr(md5(user_id || ':' || campaign_id || ':7'), 1, 8)) AS BIGINT) % n
+  WHEN mode = 'week' THEN dayofweek(start_ts) + 1 = preferred_weekday AND h = preferred_hour
+  ELSE h = best_hour END
+"""

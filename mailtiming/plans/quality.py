@@ -17,10 +17,12 @@ from mailtiming.operators.audience import audience_by_country
 from mailtiming.operators.preferences import build_profiles_by, default_slot
 from mailtiming.operators.quantiles import exact_lower_quantile
 from mailtiming.plans.common import country_audience, tables, tenant_list_id
-from mailtiming.plans.refresh import run_refresh
+from mailtiming.plans.refresh import run_refresh, stored_profiles
 from mailtiming.schemas import INPUT_SCHEMAS
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
-from mailtiming.sinks.storage import fits_broadcast, job_location, overwrite_partitions, read_back, write_table
+from mailtiming.sinks.storage import (
+    dataset_location, fits_broadcast, job_location, overwrite_partitions, read_back, write_table,
+)
 from mailtiming.sources import loading
 from mailtiming.sources.tables import MailTables, table_path
 
@@ -28,14 +30,14 @@ from mailtiming.sources.tables import MailTables, table_path
 def load_mail_events(spark: SparkSession, data_dir: str,
                      settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Clean event table partitioned by date, with quarantined rows set aside."""
-    return loading.load_mail_events(spark, data_dir, job_location(spark, "load_mail_events", data_dir, settings))
+    return loading.load_mail_events(spark, data_dir, dataset_location(spark, "load_mail_events", data_dir, settings))
 
 
 def stage_subscriber_tables(spark: SparkSession, data_dir: str,
                             settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Deduplicated subscriber extracts and what was read and kept."""
     return loading.stage_subscriber_tables(
-        spark, data_dir, job_location(spark, "stage_subscriber_tables", data_dir, settings))
+        spark, data_dir, dataset_location(spark, "stage_subscriber_tables", data_dir, settings))
 
 
 def late_arrival_summary(spark: SparkSession, data_dir: str,
@@ -106,8 +108,7 @@ def profile_changes(spark: SparkSession, data_dir: str,
     """Compare the refresh a month before the reporting date with the current one."""
     loc = job_location(spark, "profile_changes", data_dir, settings)
     old = run_refresh(spark, data_dir, settings.at(settings.previous_as_of), location=f"{loc}/old")[0]
-    new = run_refresh(spark, data_dir, settings, location=f"{loc}/new")[0]
-    return q.profile_changes(old, new)
+    return q.profile_changes(old, stored_profiles(spark, data_dir, settings))
 
 
 def send_time_backtest(spark: SparkSession, data_dir: str,
@@ -176,7 +177,7 @@ def erase_removed_subscribers(spark: SparkSession, data_dir: str,
     are until they are exchanged, and a rerun after a stop writes all tables again.
     """
     t = tables(spark, data_dir, settings)
-    loc = job_location(spark, "erase_removed_subscribers", data_dir, settings)
+    loc = dataset_location(spark, "erase_removed_subscribers", data_dir, settings)
     removed = t.subscribers.where(F.col("state") > settings.removal_state).select("user_id")
     if fits_broadcast(removed):
         removed = F.broadcast(removed)

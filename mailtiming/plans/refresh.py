@@ -7,8 +7,9 @@ hour from their own cells, or the population default; store the profiles.
 
 The cell table is written before the profiles are built and the profiles
 read it back, so the large event scan runs once and the profile plan starts
-from a stored table rather than a long lineage. Both writes replace the
-previous contents, which makes a rerun after a stop leave the same tables.
+from a stored table rather than a long lineage. A refresh replaces the stored
+tables of its list, country and ranking at once, when both are complete; planning,
+quality and model jobs read them from there (:func:`stored_profiles`).
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from mailtiming.operators.preferences import build_profiles, build_profiles_by
 from mailtiming.plans.common import country_audience, tables, tenant_list_id
 from mailtiming.schemas import CELL_COLUMNS, PROFILE_COLUMNS
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
-from mailtiming.sinks.storage import job_location, read_back, write_table
+from mailtiming.sinks.storage import job_location, read_back, state_location, undated, write_table
+from mailtiming.sinks.versions import current_version, publish_version
 
 
 def refresh_plan(spark: SparkSession, data_dir: str, s: RunSettings, pick: str = "strongest"):
@@ -37,14 +39,40 @@ def refresh_plan(spark: SparkSession, data_dir: str, s: RunSettings, pick: str =
 
 def run_refresh(spark: SparkSession, data_dir: str, s: RunSettings = DEFAULT_SETTINGS,
                 pick: str = "strongest", location: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the cell and profile tables of a refresh; return both read back."""
-    loc = location or job_location(spark, "send_time_refresh", data_dir, s, pick)
+    """Write the cell and profile tables of a refresh; return both read back.
+
+    They replace the stored ones that other jobs read, unless ``location`` names a folder of their own.
+    """
     members, cells, list_id = refresh_plan(spark, data_dir, s, pick)
-    write_table(stamp_cells(cells, s.as_of), f"{loc}/slot_counts")
-    stored = read_back(spark, f"{loc}/slot_counts")
-    profiles = build_profiles(members, stored.select(*CELL_COLUMNS), list_id, s.as_of, pick)
-    write_table(profiles, f"{loc}/profiles")
-    return read_back(spark, f"{loc}/profiles", PROFILE_COLUMNS), stored
+
+    def write(folder: str) -> None:
+        write_table(stamp_cells(cells, s.as_of), f"{folder}/slot_counts")
+        stored = read_back(spark, f"{folder}/slot_counts", CELL_COLUMNS)
+        write_table(build_profiles(members, stored, list_id, s.as_of, pick), f"{folder}/profiles")
+
+    if location:
+        write(location)
+    else:
+        location = publish_version(spark, refresh_location(spark, data_dir, s, pick), s.as_of, write)
+    return read_back(spark, f"{location}/profiles", PROFILE_COLUMNS), read_back(spark, f"{location}/slot_counts")
+
+
+def refresh_location(spark: SparkSession, data_dir: str, s: RunSettings, pick: str = "strongest") -> str:
+    """Where the stored refresh of a list, country and ranking is kept, whatever its date."""
+    return state_location(spark, "send_time_refresh", *undated((data_dir, s)), pick)
+
+
+def stored_refresh(spark: SparkSession, data_dir: str, s: RunSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
+    """The stored profiles and cells; refreshed first if they are of another reporting date."""
+    folder = current_version(spark, refresh_location(spark, data_dir, s), s.as_of)
+    if folder is None:
+        return run_refresh(spark, data_dir, s)
+    return read_back(spark, f"{folder}/profiles", PROFILE_COLUMNS), read_back(spark, f"{folder}/slot_counts")
+
+
+def stored_profiles(spark: SparkSession, data_dir: str, s: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The profile table of :func:`stored_refresh`."""
+    return stored_refresh(spark, data_dir, s)[0]
 
 
 def send_time_profiles(spark: SparkSession, data_dir: str, s: RunSettings = DEFAULT_SETTINGS,

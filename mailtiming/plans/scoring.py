@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailtiming.functions.time import hour_of, weekday_of
 from mailtiming.operators import activity, audience as aud, preferences as pref
 from mailtiming.plans.common import country_audience, scoring_cells, tables, tenant_list_id
-from mailtiming.plans.refresh import run_refresh, run_refresh_all_countries
+from mailtiming.plans.refresh import run_refresh, run_refresh_all_countries, stored_profiles
 from mailtiming.schemas import CELL_COLUMNS, PROFILE_COLUMNS
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
 from mailtiming.sinks.storage import job_location, read_back, write_table
@@ -200,7 +200,7 @@ def purge_removed_profiles(spark: SparkSession, data_dir: str,
     s = settings
     t = tables(spark, data_dir, settings)
     loc = job_location(spark, "purge_removed_profiles", data_dir, s)
-    profiles = run_refresh(spark, data_dir, s, location=f"{loc}/refresh")[0]
+    profiles = stored_profiles(spark, data_dir, s)
     removed = t.subscribers.where(F.col("state") > s.removal_state).select("user_id")
     write_table(profiles.join(removed, "user_id", "left_anti"), f"{loc}/profiles")
     return read_back(spark, f"{loc}/profiles", PROFILE_COLUMNS)

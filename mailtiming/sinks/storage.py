@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +55,23 @@ def _chosen_root(inputs: tuple) -> str | None:
 def job_location(spark: SparkSession, job: str, *inputs: object) -> str:
     """Stable folder for one job over one set of inputs and parameters.
 
-    Settings that name a ``location`` put the job's folder under it instead; jobs
-    that replace their tables on every run write there.
+    Under a chosen ``location`` the reporting date is no part of it, so a later run
+    replaces the tables of an earlier one. Lists, countries and rankings keep their own.
     """
+    return state_location(spark, job, *(undated(inputs) if _chosen_root(inputs) else inputs))
+
+
+def dataset_location(spark: SparkSession, job: str, *inputs: object) -> str:
+    """Folder for tables that depend on the data folder alone: ``<location>/<job>`` if a location is chosen."""
     root = _chosen_root(inputs)
     return f"{root}/{job}" if root else state_location(spark, job, *inputs)
 
 
+def undated(inputs: tuple) -> tuple:
+    """The inputs without the reporting dates of their settings."""
+    return tuple(replace(v, as_of="", previous_as_of="") if isinstance(v, RunSettings) else v for v in inputs)
+
+
 def state_location(spark: SparkSession, job: str, *inputs: object) -> str:
     """Folder for a job that continues from what earlier runs stored.
 

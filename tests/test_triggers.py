@@ -105,17 +105,18 @@ def test_jobs_write_rejected_requests_with_reasons(spark, sf001, tmp_path):
 
     from mailtiming.plans import planning
     from mailtiming.settings import DEFAULT_SETTINGS
+    from mailtiming.sinks.storage import job_location
 
     s = replace(DEFAULT_SETTINGS, location=str(tmp_path))
     checked = planning.validate_trigger_requests(spark, sf001, s)
-    rejected = spark.read.parquet(str(tmp_path / "validate_trigger_requests" / "rejected"))
+    rejected = spark.read.parquet(job_location(spark, "validate_trigger_requests", sf001, s) + "/rejected")
     assert rejected.count() == checked.where("NOT valid").count() > 0
     assert rejected.where("reason IS NULL").count() == 0
     rows = planning.weekly_trigger_job(spark, sf001, s)
-    job_rejects = spark.read.parquet(str(tmp_path / "week_trigger_job" / "rejected"))
+    job_rejects = spark.read.parquet(job_location(spark, "week_trigger_job", sf001, s) + "/rejected")
     valid_weekly = checked.where("valid").join(
         spark.read.parquet(f"{sf001}/trigger_requests.parquet").where("lower(trim(mode)) = 'week'"),
         "request_id").count()
     assert job_rejects.count() == checked.count() - valid_weekly
-    table = spark.read.parquet(str(tmp_path / "week_trigger_job" / "triggers"))
+    table = spark.read.parquet(planning.trigger_location(spark, sf001, s) + "/triggers")
     assert table.count() == rows.count()
