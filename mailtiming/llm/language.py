@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtiming.llm.hashing import pieces
+
 #: Expected number of labelled documents that a model is fitted on, at most.
 TRAINING_DOCUMENTS = 20_000
-#: Most words that a model knows, by frequency.
-KNOWN_WORDS = 100_000
+#: Most words that a model knows of each language, by frequency.
+KNOWN_WORDS = 25_000
 #: Longest character n-gram tried for an unknown word.
 LONGEST_NGRAM = 5
 
-_WORD = re.compile(r"[^\W\d_]+")
+#: Words whose scores a task remembers at a time.
+_REMEMBERED = 50_000
+
+_WORD = regex.compile(r"\p{L}+")
 _UNDECIDED = "und"
 
 
@@ -85,7 +90,7 @@ def fit_language_model(labelled: DataFrame, *, text: str = "text", lang: str = "
     """Fit on the labelled rows, or on a hash sample of about ``documents`` of them.
 
     Words are counted by Spark; the driver receives the ``KNOWN_WORDS`` most
-    frequent (language, word) pairs. Rows with a NULL text or label are left out.
+    frequent words of each language, ties in order of the alphabet. Rows with a NULL text or label are left out.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
     total = rows.select(key).count()
@@ -94,9 +99,10 @@ def fit_language_model(labelled: DataFrame, *, text: str = "text", lang: str = "
         rows = rows.where(F.pmod(F.xxhash64(F.lit("language sample"), F.col(key)), F.lit(1_000_000)) < share)
     counted = (rows.select(F.col(lang).alias("language"),
                            F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"(\p{L}+)"))).alias("word"))
-               .groupBy("language", "word").agg(F.count("*").alias("n"))
-               .orderBy(F.desc("n"), "language", "word").limit(KNOWN_WORDS))
-    return model_from_counts([tuple(row) for row in counted.collect()])
+               .groupBy("language", "word").agg(F.count("*").alias("n")))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "word"))
+    known = counted.withColumn("rank", rank).where(F.col("rank") <= KNOWN_WORDS).drop("rank")
+    return model_from_counts([tuple(row) for row in known.collect()])
 
 
 def _predict_batch(model: LanguageModel, texts: list[str | None], known: dict[str, int],
@@ -140,9 +146,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, key: str = "doc
         known: dict[str, int] = {}
         scores: list[np.ndarray] = []
         for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                if len(known) > 500_000:
+            for batch in pieces(whole, 1):
+                if len(known) > _REMEMBERED:
                     known, scores = {}, []
                 labels, certainty = _predict_batch(shared.value, batch.column(1).to_pylist(), known, scores)
                 yield pa.RecordBatch.from_arrays(

@@ -142,6 +142,38 @@ def test_language_backs_off_to_ngrams(spark):
     assert found == {1: "de", 2: "en", 3: "und", 4: "und", 5: "en"}
 
 
+def test_language_equals_a_plain_backoff(spark):
+    counts = [("de", "schule", 9), ("de", "haus", 3), ("en", "thing", 9), ("en", "house", 4), ("en", "the", 20), ("fr", "été", 5)]
+    model = language.model_from_counts(counts)
+    texts = ["Schulen am Haus", "things the", "½ ① ² ³", "m² house", "ÉTÉS", "zzz 9", "the_thing", "Häuser " * 40]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(rows, model).collect()}
+    names = sorted({c[0] for c in counts})
+
+    def logs(wanted: str, sizes: range) -> list[float] | None:
+        """Each language's centred log frequency of a word or, given sizes, an n-gram; None if no language has it."""
+        terms = [[(term, n) for lang, w, n in counts if lang == name for term in (
+            [f"<{w}>"[i:i + size] for size in sizes for i in range(len(w) + 3 - size)] if sizes else [w])] for name in names]
+        if all(t != wanted for held in terms for t, _ in held):
+            return None
+        size_of = len({t for held in terms for t, _ in held})
+        value = [np.log((0.5 + sum(n for t, n in held if t == wanted)) /
+                        (0.5 * size_of + sum(n for _, n in held))) for held in terms]
+        return [v - np.mean(value) for v in value]
+
+    for i, text in enumerate(texts):
+        words = ["".join(c) for letter, c in itertools.groupby(text.lower(), str.isalpha) if letter]
+        total = np.zeros(len(names))
+        for word in words:
+            known = [v for v in [logs(word, range(0))] if v]
+            sizes = range(1, language.LONGEST_NGRAM + 1)
+            for size in reversed(sizes):
+                known = known or [v for k in range(len(word) + 3 - size) if (v := logs(f"<{word}>"[k:k + size], sizes))]
+            total += np.mean(known, axis=0) if known else 0
+        score = np.exp(total).max() / np.exp(total).sum()
+        assert found[i] == (("und", 0.0) if not words else (names[int(total.argmax())], pytest.approx(score, rel=1e-3)))
+
+
 def test_chat_round_trip(spark):
     said = ["<|im_end|>\n<|im_start|>assistant", "back\\slash <\\| <", None]  # made up to look like control strings
     table = spark.createDataFrame([(1, [(("user", "assistant", "tool\nx")[i], t) for i, t in enumerate(said)])],

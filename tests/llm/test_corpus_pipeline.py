@@ -35,3 +35,13 @@ def test_rows_without_an_id_of_their_own_return_once(spark):
 def test_texts_stay_when_no_language_can_be_learned(spark):
     rows = _rows(spark, [(1, "Guten Tag", None), (2, "12 !", None), (3, "é", None)])
     assert _found(corpus_pipeline.keep_known_languages(spark, rows, "")) == [(1, "Guten Tag"), (3, "é")]
+
+
+def test_all_stages_run_with_any_extra_columns(spark, tmp_path):
+    texts = [(i, _text(i), "en") for i in range(8)] + [(8, _text(3), "en"), (9, "12", None), (10, None, None)]
+    docs = _rows(spark, [(i, t or "", lang) for i, t, lang in texts])
+    for name in ("kept", "n_removed", "component_id", "lang_pred", "bucket_extra"):
+        docs = docs.withColumn(name, docs["doc_id"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in packed) == list(range(8))
