@@ -70,9 +70,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """
     docs = _with_row_keys(docs)
     kept = (substring_dedup.remove_repeats(docs, key="_row").where("n_removed < n_bytes")
-            .select(F.col("_row").alias("_cut"), "n_removed", "kept"))
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text)
+            .select(F.col("_row").alias("_cut"), F.col("n_removed").alias("_removed"), F.col("kept").alias("_kept")))
+    text = F.make_valid_utf8(F.col("_kept").cast("string"))
+    text = F.when(F.col("_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text)
     rest = docs.drop("text", "n_chars").join(kept, F.col("_row") == F.col("_cut"))
     columns = [c for c in docs.columns if c != "_row"]
     return rest.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)

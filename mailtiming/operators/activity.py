@@ -87,6 +87,21 @@ def slot_counts(events: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
             .select(*by, *CELL_COLUMNS))
 
 
+def events_of_users(events: DataFrame, users: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                    places: int = 16) -> DataFrame:
+    """The ``events`` of ``users`` (distinct ``user_id``s), for results that need them before any aggregation.
+
+    Users that a count proves few are broadcast. Otherwise every user is copied to ``places`` places and events
+    look for their user in one of them, picked by event id, so a very active user's events spread over as many tasks.
+    """
+    ids = users.select("user_id")
+    if fits_broadcast(ids, max_broadcast_rows):
+        return events.join(F.broadcast(ids), "user_id", "left_semi")
+    place = F.pmod(F.xxhash64("event_id"), F.lit(places)).cast("int")
+    copies = ids.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
+    return events.withColumn("place", place).join(copies, ["user_id", "place"], "left_semi").drop("place")
+
+
 def aggregate_for_users(events: DataFrame, users: DataFrame, aggregate,
                         max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``aggregate(events)`` restricted to ``users`` (distinct ``user_id``s).

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mailtiming.functions.time import (
     epoch_micros, event_lookback, hour_of, mean_timestamp, micros_to_ts, ts_lit, weekday_of,
 )
-from mailtiming.operators.activity import aggregate_for_users, is_open
+from mailtiming.operators.activity import aggregate_for_users, events_of_users, is_open
 from mailtiming.operators.preferences import top_cell
 from mailtiming.sinks.storage import BROADCAST_ROW_LIMIT
 
@@ -122,14 +122,9 @@ def open_heatmap(opens: DataFrame, users: DataFrame, weekday: int | None = None,
     if hour is not None:
         slotted = slotted.where(F.col("hour") == hour)
 
-    def per_user_slot(df: DataFrame) -> DataFrame:
-        return df.dropDuplicates(["event_id"]).groupBy("user_id", "weekday", "hour").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("run_us").alias("run_us"))
-
-    per_user = aggregate_for_users(slotted, users.select("user_id").distinct(), per_user_slot,
-                                   max_broadcast_rows)
-    out = per_user.groupBy("weekday", "hour").agg(F.sum("n").alias("opens"),
-                                                 F.sum("run_us").alias("run_us"))
+    wanted = events_of_users(slotted, users.select("user_id").distinct(), max_broadcast_rows)
+    out = (wanted.dropDuplicates(["event_id"]).groupBy("weekday", "hour")
+           .agg(F.count(F.lit(1)).alias("opens"), F.sum("run_us").alias("run_us")))
     cols = ["weekday", "hour", "opens"]
     if with_mean_run:
         out = out.withColumn("mean_run_ts", micros_to_ts(F.call_function("div", F.col("run_us"), F.col("opens"))))

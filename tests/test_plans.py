@@ -66,3 +66,16 @@ def test_jobs_read_a_named_clean_event_table(spark, sf001, tmp_path):
         assert sorted(job(spark, sf001, s).collect()) == sorted(job(spark, sf001).collect())
     scans = _scans(_plan(scoring.slot_counts(spark, sf001, s)), "events")
     assert scans and "PartitionFilters: [isnotnull(event_date" in scans[0]
+
+
+def test_heat_maps_restrict_users_before_removing_copies(spark, sf001):
+    from mailtiming.operators import reports
+
+    opens = (spark.read.parquet(f"{sf001}/mail_events.parquet").where("probe_id < 0")
+             .selectExpr("event_id", "user_id", "event_ts", "event_ts AS run_ts"))
+    users = spark.read.parquet(f"{sf001}/subscribers.parquet").where("user_id % 2 = 0").select("user_id")
+    many = reports.open_heatmap(opens, users, max_broadcast_rows=0)
+    assert many.collect() == reports.open_heatmap(opens, users).collect()
+    plan = _plan(many).split("\n\n")[0]
+    # The tree is printed from the top: copies are removed above the join that picks the users.
+    assert plan.index("HashAggregate") < plan.index("LeftSemi") and "Aggregate" not in plan[plan.index("LeftSemi"):].split("Scan")[0]
