@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtiming.plans import history, modeling, planning, quality, reporting, scoring
+from mailtiming.plans import engagement, history, modeling, planning, quality, reporting, scoring
 from mailtiming.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
@@ -15,7 +15,7 @@ Job = Callable[..., DataFrame]
 def all_jobs() -> dict[str, Job]:
     """Jobs of every area, keyed by their function names."""
     out: dict[str, Job] = {}
-    for module in (scoring, reporting, planning, quality, history, modeling, streaming):
+    for module in (scoring, reporting, planning, quality, history, engagement, modeling, streaming):
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__

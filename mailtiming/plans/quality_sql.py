@@ -240,11 +240,11 @@ _HISTORY_WEEKS = ["2026-10-04", "2026-10-11", "2026-10-18", "2026-10-25", "2026-
                   "2026-11-08", "2026-11-15", "2026-11-22", "2026-11-29"]
 
 
-def _history_sql() -> str:
-    """Profiles at each Sunday of the range, each with its own 90-day window."""
+def _history_sql(dates: list[str]) -> str:
+    """Profiles at each of the dates, each with its own 90-day window."""
     import datetime as _dt
     parts = []
-    for w in _HISTORY_WEEKS:
+    for w in dates:
         end = f"{w} 00:00:00"
         start = (_dt.date.fromisoformat(w) - _dt.timedelta(days=90)).isoformat() + " 00:00:00"
         parts.append(f"""SELECT TIMESTAMP '{end}' AS as_of, * FROM (
@@ -254,7 +254,21 @@ def _history_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-WEEKLY_PROFILE_HISTORY_SQL = _history_sql()
+WEEKLY_PROFILE_HISTORY_SQL = _history_sql(_HISTORY_WEEKS)
+
+_NIGHTS = [f"2026-11-{day:02}" for day in range(2, 31)] + ["2026-12-01"]
+
+# A version begins on each night whose profile differs from that of the night before.
+PROFILE_VERSIONS_SQL = f"""
+WITH nightly AS ({_history_sql(_NIGHTS)}),
+marked AS (
+  SELECT *, row(preferred_weekday, preferred_hour, best_hour, has_default)
+            IS DISTINCT FROM lag(row(preferred_weekday, preferred_hour, best_hour, has_default)) OVER w AS begins
+  FROM nightly WINDOW w AS (PARTITION BY user_id ORDER BY as_of))
+SELECT user_id, as_of AS from_ts, lead(as_of) OVER (PARTITION BY user_id ORDER BY as_of) AS to_ts,
+       preferred_weekday, preferred_hour, best_hour, has_default
+FROM marked WHERE begins
+"""
 
 PROFILE_STABILITY_SQL = f"""
 WITH h AS ({WEEKLY_PROFILE_HISTORY_SQL}),

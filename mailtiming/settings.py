@@ -42,6 +42,8 @@ class RunSettings:
     previous_as_of: str = "2026-11-01 00:00:00"
     history_start: str = "2026-10-04 00:00:00"
     history_end: str = "2026-11-29 00:00:00"
+    versions_start: str = "2026-11-02 00:00:00"
+    versions_end: str = "2026-12-01 00:00:00"
     nightly_start: str = "2026-11-24 00:00:00"
     nightly_end: str = "2026-12-01 00:00:00"
     #: Folder for a job's tables instead of the one derived from its inputs.
@@ -72,7 +74,8 @@ class RunSettings:
         """
         d = RunSettings
         return replace(self, location=None, stream_files_per_trigger=None, snapshot_every=d.snapshot_every,
-                       nightly_start="", nightly_end="", history_start="", history_end="")
+                       nightly_start="", nightly_end="", history_start="", history_end="",
+                       versions_start="", versions_end="")
 
     def at(self, as_of: str | datetime) -> "RunSettings":
         """The same settings at another reporting date."""
