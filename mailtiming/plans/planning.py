@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailtiming.operators import triggers as trg
+from mailtiming.operators.capacity import fill_free_times, plan_wanted_times, user_ranges
+from mailtiming.operators.reports import slot_popularity
 from mailtiming.plans.common import country_audience, tables
-from mailtiming.plans.refresh import run_refresh, stored_profiles
+from mailtiming.plans.refresh import run_refresh, stored_profiles, stored_refresh
 from mailtiming.schemas import TRIGGER_COLUMNS
 from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
 from mailtiming.sinks.storage import (
@@ -185,3 +187,39 @@ def campaign_send_calendar(spark: SparkSession, data_dir: str,
     return (spark.read.schema(_SENDS).parquet(sends).drop("batch")
             .join(F.broadcast(times.select("campaign_id", "start_ts").distinct()), ["campaign_id", "start_ts"], "left_semi")
             .select("campaign_id", "user_id", "start_ts", "targeted"))
+
+
+def hour_limited_send_plan(spark: SparkSession, data_dir: str,
+                           settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Everyone's best sending hour for each valid weekly request, with no hour above twice the average.
+
+    A rerun replaces the plan, so nobody is planned twice. See :mod:`mailtiming.operators.capacity`.
+    """
+    s = settings
+    t = tables(spark, data_dir, s)
+    loc = job_location(spark, "hour_limited_send_plan", data_dir, s)
+    profiles, cells = stored_refresh(spark, data_dir, s)
+    checked = trg.validate_requests(t.trigger_requests, t.campaigns, s.as_of)
+    write_table(checked.where(~F.col("valid")), f"{loc}/rejected")
+    requests = (checked.where(F.col("valid") & trg.mode_is("week"))
+                .groupBy("campaign_id", "start_date", "start_hour", "end_hour").agg(F.min("request_id").alias("request_id")))
+    slots = trg.weekly_triggers(requests).select("request_id", "campaign_id", "start_ts", "weekday", "hour")
+    members = profiles.count()
+    room = F.ceil(F.lit(2 * members) / F.count("*").over(Window.partitionBy("request_id")))
+    write_table(slots.join(slot_popularity(cells), ["weekday", "hour"], "left")
+                .withColumn("cells", F.coalesce("cells", F.lit(0))).withColumn("room", room), f"{loc}/times")
+    times = read_back(spark, f"{loc}/times")
+    bounds = user_ranges(profiles)
+
+    def store(df: DataFrame, step: int) -> DataFrame:
+        write_table(df, f"{loc}/rounds/{step}")
+        return read_back(spark, f"{loc}/rounds/{step}")
+
+    known = cells.join(profiles.select("user_id"), "user_id", "left_semi").select("user_id", "weekday", "hour", "opens")
+    pairs = known.join(F.broadcast(times), ["weekday", "hour"]).select("request_id", "user_id", "start_ts", "opens", "cells")
+    wanted = plan_wanted_times(pairs, times, bounds, store)
+    others = trg.with_requests(profiles.select("user_id"), times.select("request_id").distinct()).join(
+        wanted, ["request_id", "user_id"], "left_anti")
+    plan = wanted.unionByName(fill_free_times(others, wanted, times, bounds))
+    write_table(plan.join(F.broadcast(requests.select("request_id", "campaign_id")), "request_id"), f"{loc}/recipients")
+    return read_back(spark, f"{loc}/recipients", ["request_id", "campaign_id", "user_id", "start_ts", "opens"])
