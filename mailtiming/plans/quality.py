@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtiming.functions.time import event_lookback, event_window, shift_days, ts_lit
-from mailtiming.operators import models, quality as q
+from mailtiming.operators import models, people, quality as q
 from mailtiming.operators.activity import engagement_summary as computed_engagement
 from mailtiming.operators.activity import (
     aggregate_for_users, cells_for_members, engaged_members, is_interaction, is_open, scoring_events, slot_counts,
@@ -194,6 +194,28 @@ def erase_removed_subscribers(spark: SparkSession, data_dir: str,
                         "rows_kept")
 
 
+#: User tables that hold one row for each user.
+ONE_ROW_EACH = ("view_totals", "customer_accounts", "segment_targets", "subscribers")
+
+
+def merge_duplicate_subscribers(spark: SparkSession, data_dir: str,
+                                settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write every table of user data with one user for each e-mail address; return whom it replaced by whom.
+
+    The new tables form a data folder of their own, in which a second run finds nobody to replace. A rerun
+    after a stop writes all tables again.
+    """
+    t = tables(spark, data_dir, settings)
+    loc = dataset_location(spark, "merge_duplicate_subscribers", data_dir, settings)
+    write_table(people.replaced_users(t.subscribers), f"{loc}/replaced")
+    found = read_back(spark, f"{loc}/replaced", ["user_id", "kept_user_id"])
+    replaced = F.broadcast(found) if fits_broadcast(found) else found
+    for name in USER_TABLES:
+        table = getattr(t, name).select(*INPUT_SCHEMAS[name].fieldNames())
+        write_table(people.with_kept_users(table, replaced, name in ONE_ROW_EACH), table_path(loc, name))
+    return found
+
+
 def audience_funnel(spark: SparkSession, data_dir: str,
                     settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     s = settings

@@ -338,3 +338,10 @@ SELECT a.arm, coalesce(per.sends, 0) AS sends, coalesce(per.opened, 0) AS opened
        CASE WHEN per.sends > 0 THEN per.opened / per.sends END AS open_rate
 FROM (VALUES ('preferred'), ('other')) a(arm) LEFT JOIN per USING (arm)
 """
+
+MERGE_DUPLICATE_SUBSCRIBERS_SQL = """
+SELECT user_id, kept_user_id FROM (
+  SELECT user_id, min(user_id) OVER (PARTITION BY lower(trim(email, ' '))) AS kept_user_id
+  FROM subscribers WHERE trim(email, ' ') <> '')
+WHERE user_id <> kept_user_id
+"""
