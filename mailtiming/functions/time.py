@@ -73,9 +73,13 @@ def hour_of(ts: Column | str) -> Column:
 
 
 def epoch_micros(ts: Column | str) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 as a long."""
+    """Microseconds since 1970-01-01 00:00:00 as a long.
+
+    Subtracting wall-clock times gives an interval; ``timestamp_diff`` would take both through the session's zone.
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", ts_lit(EPOCH), col)
+    seconds = (col.cast("timestamp_ntz") - ts_lit(EPOCH)).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def micros_to_ts(micros: Column) -> Column:
@@ -97,9 +101,7 @@ def mean_timestamp(ts: Column | str) -> Column:
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, fractions dropped toward zero."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", s, e)
+    return F.call_function("div", epoch_micros(end) - epoch_micros(start), F.lit(1_000_000))
 
 
 def shift_days(value: str | datetime, days: int) -> datetime:

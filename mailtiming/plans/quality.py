@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtiming.functions.time import event_lookback, event_window, shift_days, ts_lit
-from mailtiming.operators import models, people, quality as q
+from mailtiming.operators import models, people, quality as q, timing
 from mailtiming.operators.activity import engagement_summary as computed_engagement
 from mailtiming.operators.activity import (
     aggregate_for_users, cells_for_members, engaged_members, is_interaction, is_open, scoring_events, slot_counts,
@@ -19,7 +19,7 @@ from mailtiming.operators.quantiles import exact_lower_quantile
 from mailtiming.plans.common import country_audience, tables, tenant_list_id
 from mailtiming.plans.refresh import run_refresh, stored_profiles
 from mailtiming.schemas import INPUT_SCHEMAS
-from mailtiming.settings import DEFAULT_SETTINGS, RunSettings
+from mailtiming.settings import DEFAULT_SETTINGS, RunSettings, parse_ts
 from mailtiming.sinks.storage import (
     dataset_location, fits_broadcast, job_location, overwrite_partitions, read_back, write_table,
 )
@@ -194,6 +194,20 @@ def erase_removed_subscribers(spark: SparkSession, data_dir: str,
                         "rows_kept")
 
 
+def timing_effect(spark: SparkSession, data_dir: str,
+                  settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """How opening falls with the distance from the recipient's best hour, in the weeks after the earlier refresh.
+
+    The last days before the reporting date are left out, as their mail may still be opened.
+    """
+    s = settings
+    loc = job_location(spark, "timing_effect", data_dir, s)
+    profiles = run_refresh(spark, data_dir, s.at(s.previous_as_of), location=f"{loc}/refresh")[0].where("NOT has_default")
+    write_table(timing.timed_mailings(profiles, tables(spark, data_dir, s).mail_events, parse_ts(s.previous_as_of),
+                                      shift_days(s.as_of, -3)), f"{loc}/mailings")
+    return timing.timing_effect(read_back(spark, f"{loc}/mailings"))
+
+
 #: User tables that hold one row for each user.
 ONE_ROW_EACH = ("view_totals", "customer_accounts", "segment_targets", "subscribers")
 

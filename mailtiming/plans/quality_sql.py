@@ -345,3 +345,19 @@ SELECT user_id, kept_user_id FROM (
   FROM subscribers WHERE trim(email, ' ') <> '')
 WHERE user_id <> kept_user_id
 """
+
+# Mailings and opened ones per distance from the best hour, without what resampling adds.
+TIMED_MAILINGS_SQL = f"""
+WITH {audience_cte().strip()},
+{_profiles_at("", "2026-08-03 00:00:00", "2026-11-01 00:00:00")},
+sends AS (
+  SELECT user_id, campaign_id, min(event_ts) AS sent_ts FROM mail_events WHERE probe_id = 0 GROUP BY ALL
+  HAVING min(event_ts) > TIMESTAMP '2026-11-01 00:00:00' AND min(event_ts) <= TIMESTAMP '2026-11-28 00:00:00'),
+timed AS (
+  SELECT abs(hour(sent_ts) - best_hour) AS apart,
+         EXISTS (SELECT 1 FROM mail_events o WHERE o.user_id = s.user_id AND o.campaign_id = s.campaign_id AND o.probe_id < 0
+                 AND o.event_ts BETWEEN s.sent_ts AND s.sent_ts + INTERVAL 72 HOUR) AS opened
+  FROM sends s JOIN prof p USING (user_id) WHERE NOT p.has_default)
+SELECT least(apart, 24 - apart) AS hours_off, count(*) AS mailings, count(*) FILTER (WHERE opened) AS opened
+FROM timed GROUP BY 1
+"""

@@ -25,3 +25,19 @@ def test_mean_just_under_a_whole_microsecond(spark):
     near_two = F.when(F.col("id") == 0, F.expr("timestamp_ntz'1970-01-01 00:00:00.000001'")).otherwise(
         F.expr("timestamp_ntz'1970-01-01 00:00:00.000002'"))
     assert rows.select(near_two.alias("ts")).agg(mean_timestamp("ts")).first()[0].microsecond == 1
+
+
+def test_arrival_hours_do_not_depend_on_the_time_zone(spark, tmp_path):
+    from datetime import datetime
+
+    from mailtiming.schemas import INPUT_SCHEMAS
+
+    logged = datetime(2026, 3, 8, 2, 30)  # skipped by the clocks in Los Angeles
+    spark.createDataFrame([(1, 1, 1, 1, -1, logged, logged, None)], INPUT_SCHEMAS["mail_events"]).write.parquet(
+        str(tmp_path / "mail_events.parquet"))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = jobs.streaming_late_arrival_monitor(spark, str(tmp_path), RunSettings(location=str(tmp_path / "state"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r.arrival_hour for r in rows] == [datetime(2026, 3, 8, 2)]
