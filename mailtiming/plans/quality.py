@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtiming.functions.time import event_lookback, event_window, shift_days, ts_lit
-from mailtiming.operators import models, people, quality as q, timing
+from mailtiming.operators import context, models, people, quality as q, timing
 from mailtiming.operators.activity import engagement_summary as computed_engagement
 from mailtiming.operators.activity import (
     aggregate_for_users, cells_for_members, engaged_members, is_interaction, is_open, scoring_events, slot_counts,
@@ -194,6 +194,12 @@ def erase_removed_subscribers(spark: SparkSession, data_dir: str,
                         "rows_kept")
 
 
+def send_context(spark: SparkSession, data_dir: str,
+                 settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What was known about each send's recipient at that moment, and whether it was opened."""
+    return context.send_context(tables(spark, data_dir, settings).mail_events, settings.as_of)
+
+
 def timing_effect(spark: SparkSession, data_dir: str,
                   settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """How opening falls with the distance from the recipient's best hour, in the weeks after the earlier refresh.

@@ -361,3 +361,24 @@ timed AS (
 SELECT least(apart, 24 - apart) AS hours_off, count(*) AS mailings, count(*) FILTER (WHERE opened) AS opened
 FROM timed GROUP BY 1
 """
+
+SEND_CONTEXT_SQL = """
+WITH s AS (SELECT DISTINCT user_id, campaign_id, event_ts AS sent_ts FROM mail_events WHERE probe_id = 0),
+n AS (SELECT *, lead(sent_ts) OVER (PARTITION BY user_id, campaign_id ORDER BY sent_ts) AS next_ts FROM s),
+o AS (
+  SELECT n.user_id, n.campaign_id, n.sent_ts, count(e.event_id) > 0 AS opened
+  FROM n LEFT JOIN mail_events e
+    ON e.user_id = n.user_id AND e.campaign_id = n.campaign_id AND e.probe_id < 0 AND e.event_ts >= n.sent_ts
+   AND e.event_ts <= n.sent_ts + INTERVAL 72 HOUR AND (n.next_ts IS NULL OR e.event_ts < n.next_ts)
+  GROUP BY 1, 2, 3),
+e AS (SELECT DISTINCT event_id, user_id, probe_id, event_ts, logged_ts FROM mail_events WHERE probe_id <= 0)
+SELECT o.user_id, o.campaign_id, o.sent_ts,
+       count(*) FILTER (WHERE e.probe_id = 0 AND e.event_ts > o.sent_ts - INTERVAL 7 DAY) AS mails_7d,
+       count(*) FILTER (WHERE e.probe_id < 0 AND e.event_ts > o.sent_ts - INTERVAL 90 DAY) AS opens_90d,
+       count(*) FILTER (WHERE e.probe_id < 0 AND e.event_ts > o.sent_ts - INTERVAL 90 DAY
+         AND dayofweek(e.event_ts) = dayofweek(o.sent_ts) AND hour(e.event_ts) = hour(o.sent_ts)) AS slot_opens,
+       max(e.event_ts) FILTER (WHERE e.probe_id < 0) AS last_open_ts,
+       CASE WHEN o.sent_ts <= TIMESTAMP '2026-11-28 00:00:00' THEN o.opened END AS opened
+FROM o LEFT JOIN e ON e.user_id = o.user_id AND e.event_ts < o.sent_ts AND e.logged_ts <= o.sent_ts
+GROUP BY o.user_id, o.campaign_id, o.sent_ts, o.opened
+"""
