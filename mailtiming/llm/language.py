@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +23,21 @@ KNOWN_WORDS = 25_000
 LONGEST_NGRAM = 5
 
 #: Words whose scores a task remembers at a time.
-_REMEMBERED = 50_000
+_REMEMBERED = 200_000
 
-_WORD = regex.compile(r"\p{L}+")
+_WORD = re.compile(r"[^\W\d_]+")
 _UNDECIDED = "und"
 
 
+def _words(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    found = _WORD.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    # Characters such as ½ or ① are neither letters nor digits for the pattern.
+    return ["".join(part) for word in found for letters, part in groupby(word, str.isalpha) if letters]
+
+
 def _ngrams(word: str, size: int) -> list[str]:
     marked = f"<{word}>"
     return [marked[i:i + size] for i in range(len(marked) - size + 1)]
@@ -106,19 +116,21 @@ def fit_language_model(labelled: DataFrame, *, text: str = "text", lang: str = "
 
 
 def _predict_batch(model: LanguageModel, texts: list[str | None], known: dict[str, int],
-                   scores: list[np.ndarray]) -> tuple[list[str], np.ndarray]:
-    """Labels and scores of a batch; ``known`` and ``scores`` keep each word's values between batches."""
-    found = [_WORD.findall(text.lower()) if text else [] for text in texts]
+                   scores: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Labels and scores of a batch; ``known`` and ``scores`` keep words' values between batches, as far as they fit."""
+    found = [_words(text) if text else [] for text in texts]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
     labels, certainty = [_UNDECIDED] * len(texts), np.zeros(len(texts))
     if not sizes.sum() or not model.languages:
         return labels, certainty
     codes, words = pd.factorize(np.array([w for ws in found for w in ws], dtype=object))
-    for word in words:
-        if word not in known:
-            known[word] = len(scores)
-            scores.append(model.word_score(word))
-    values = np.array([scores[known[word]] for word in words])
+    rows = np.array([known.get(word, -1) for word in words])
+    values = scores[rows]
+    for i in np.flatnonzero(rows < 0):
+        values[i] = model.word_score(words[i])
+        if len(known) < len(scores):
+            scores[len(known)] = values[i]
+            known[words[i]] = len(known)
     filled = np.flatnonzero(sizes)
     starts = (np.cumsum(sizes) - sizes)[filled]
     sums = np.column_stack([np.add.reduceat(column[codes], starts) for column in values.T])
@@ -144,11 +156,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, key: str = "doc
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        scores: list[np.ndarray] = []
+        scores = np.empty((_REMEMBERED, len(shared.value.languages)), np.float32)
         for whole in batches:
             for batch in pieces(whole, 1):
-                if len(known) > _REMEMBERED:
-                    known, scores = {}, []
                 labels, certainty = _predict_batch(shared.value, batch.column(1).to_pylist(), known, scores)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(labels, pa.string()), pa.array(certainty, pa.float64())],
