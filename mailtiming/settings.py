@@ -55,8 +55,6 @@ class RunSettings:
     stream_pattern: str = "mail_events*.parquet"
     #: Files per micro-batch; None reads all available files at once.
     stream_files_per_trigger: int | None = None
-    #: How long replayed event ids are remembered, in arrival time; None keeps them all.
-    replay_allowance: str | None = None
     #: How late (in event time) an open may arrive and still count for its hour.
     lateness: str = "2 days"
     #: Micro-batches between stored snapshots of a streaming aggregate.

@@ -27,7 +27,7 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 #: Layout version of the stored tables and progress logs. It is part of every
 #: derived job folder, so state written in an older layout is never resumed.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def storage_root(spark: SparkSession) -> str:

@@ -41,3 +41,19 @@ def test_arrival_hours_do_not_depend_on_the_time_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r.arrival_hour for r in rows] == [datetime(2026, 3, 8, 2)]
+
+
+def test_copies_in_later_files_are_dropped_with_and_without_an_id(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from mailtiming.schemas import INPUT_SCHEMAS
+
+    read = datetime(2026, 11, 3, 9, 0, 0, 1)
+    later = read + timedelta(microseconds=1)
+    first = [(1, 7, 1, 5, -1, read, read, "a"), (None, 7, 1, 5, -1, read, read, None), (None, 7, 1, 5, -1, read, read, None)]
+    second = first + [(None, 7, 1, 5, -1, later, read, None), (2, 7, 1, 5, -1, read, read, "a"), (None, None, 1, 5, -1, read, read, None)]
+    log, settings = str(tmp_path / "mail_events.parquet"), RunSettings(location=str(tmp_path / "state"))
+    for rows in (first, second):
+        spark.createDataFrame(rows, INPUT_SCHEMAS["mail_events"]).coalesce(1).write.mode("append").parquet(log)
+        got = jobs.streaming_event_dedup(spark, str(tmp_path), settings)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, spark.read.parquet(log).distinct().collect()))
