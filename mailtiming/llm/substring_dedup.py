@@ -12,6 +12,9 @@ out, and the rest are ranked again by a longer one, until it reaches
 * Surviving anchors are sent with the bytes around them, from which one task
   ranks all ``length``-byte strings over the anchor.
 
+A run of one repeated byte has anchors at its ends only. If its string occurs
+earlier, all such runs of the document are removed whole.
+
 A short string that very many documents hold, such as a line of boilerplate,
 would bring all of them into one task. Its anchors stay with their documents
 instead: each group of documents compares the strings over them, and only the
@@ -38,6 +41,8 @@ OVER_ANCHOR = 31
 TASK_BYTES = 6_000_000
 #: Anchors with equal short strings that may meet in one task, about.
 FREQUENT = 20_000
+#: Bytes searched for anchors at a time.
+_AT_ONCE = 1_000_000
 #: One in so many documents is searched for short strings that exceed this.
 SAMPLED = 256
 
@@ -90,20 +95,51 @@ def _prefix(length: int) -> int:
 
 
 def _anchors(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all anchors and the hashes of the short strings there."""
+    """Positions of all anchors and the hashes of the short strings there.
+
+    Inside a run of one repeated byte all short strings are equal, and only
+    those at its two ends are anchors.
+    """
+    parts = []
+    for start in range(0, len(data), _AT_ONCE):
+        low, high = max(0, start - length), min(len(data), start + _AT_ONCE + length)
+        at, short = _anchors_of(data[low:high], np.clip(ends, low, high) - low, length)
+        own = (at + low >= start) & (at + low < start + _AT_ONCE)
+        parts.append((at[own] + low, short[own]))
+    if not parts:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
+
+
+def _anchors_of(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     if len(data) < length:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    short = string_hashes(data, _prefix(length)) | np.uint64(1)
-    window = length - _prefix(length) + 1
+    prefix = _prefix(length)
+    short = string_hashes(data, prefix) | np.uint64(1)
+    window = length - prefix + 1
     least = _extreme(short, window, np.minimum)
-    text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+    text = np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends))
     least = np.where(text[:len(least)] == text[length - 1:], least, np.uint64(0))
     edge = np.zeros(window - 1, np.uint64)
-    chosen = _extreme(np.concatenate([edge, least, edge]), window, np.maximum)
-    at = np.flatnonzero(chosen == short)
+    chosen = _extreme(np.concatenate([edge, least, edge]), window, np.maximum) == short
+    alike = (short[1:] == short[:-1]) & (text[:-prefix] == text[prefix:])
+    chosen[1:-1] &= ~(alike[1:] & alike[:-1])
+    at = np.flatnonzero(chosen)
     return at, short[at]
 
 
+def _uniform_runs(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the runs of one byte that hold a string of that byte which begins at one of ``starts``, too."""
+    for offset in {length - 1, length // 2, length // 4}:
+        starts = starts[data[starts] == data[starts + offset]]
+    filled = [data[i] for i in starts if (data[i:i + length] == data[i]).all()]
+    if not filled:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    bounds = np.concatenate([[0], np.flatnonzero(data[1:] != data[:-1]) + 1, [len(data)]])
+    long = (np.diff(bounds) >= length) & np.isin(data[bounds[:-1]], filled)
+    return bounds[:-1][long], bounds[1:][long]
+
+
 def _keys(column: pa.Array) -> np.ndarray:
     return column.cast(pa.int64()).fill_null(_LAST).to_numpy(zero_copy_only=False)
 
@@ -300,6 +336,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, key: str = "doc_id", te
                     starts = np.unique(at[left[i]:right[i]][row] - before + column)
                     step[starts] += 1
                     step[starts + length] -= 1
+                    first, last = _uniform_runs(own, starts, length)
+                    step[first] += 1
+                    step[last] -= 1
                 gone = np.cumsum(step[:-1]) > 0
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
                 out.append((None if k == _LAST else int(k), len(own), int(gone.sum()), spans, own[~gone].tobytes()))

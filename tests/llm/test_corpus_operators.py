@@ -75,6 +75,38 @@ def test_removed_passages_equal_brute_force(docs, monkeypatch, frequent, length)
     assert found == expected
 
 
+def _without_repeats(texts: list[bytes], length: int) -> list[bytes]:
+    """The remaining bytes of every text, by looking every string up among those of earlier texts."""
+    seen, kept = set(), []
+    for text in texts:
+        strings = [text[i:i + length] for i in range(len(text) - length + 1)]
+        gone = {j for i, string in enumerate(strings) if string in seen for j in range(i, i + length)}
+        kept.append(bytes(b for j, b in enumerate(text) if j not in gone))
+        seen |= set(strings)
+    return kept
+
+
+@pytest.mark.parametrize("frequent", [False, True])
+def test_runs_of_one_character_are_removed_like_other_passages(spark, monkeypatch, frequent):
+    if frequent:
+        monkeypatch.setattr(substring_dedup, "FREQUENT", 2)
+        monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    monkeypatch.setattr(substring_dedup, "_AT_ONCE", 97)
+    rng = random.Random(5)
+    texts = ["a" * 50, "a" * 49, "a" * 400, "b" + "a" * 70 + "b" + "a" * 49 + "b" + "a" * 51]
+    texts += ["".join(rng.choice("ab-") * rng.choice([1, 2, 30, 48, 50, 51, 90]) for _ in range(rng.randrange(1, 12)))
+              for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == _without_repeats([t.encode() for t in texts], 50)
+
+
+def test_long_runs_have_few_anchors():
+    data = np.full(3_000_000, 97, np.uint8)
+    at, _ = substring_dedup._anchors(data, np.array([0, 1_000_000, 3_000_000]), 50)
+    assert at.tolist() == [0, 999_980, 1_000_000, 2_999_980]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20] + [(7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
