@@ -20,8 +20,9 @@ COLLISIONS = 0.5
 VERIFIED = 0.4
 #: First half-width of a window, in standard deviations of the projected values.
 FIRST_WIDTH = 0.25
-#: Vectors and queries that meet in one task.
-BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 1_000
+#: Vectors and queries that meet in one task. Vectors are sent and indexed once for
+#: every block of queries, queries once for every block of vectors.
+BLOCK_VECTORS, BLOCK_QUERIES = 10_000, 20_000
 
 
 def usable(vector: Column) -> Column:
