@@ -46,8 +46,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of near copies that every document belongs to."""
-    return set_join.near_duplicates(_table(spark, data_dir, "documents"))
+    """The group of near copies that every document belongs to, and how many documents it is linked with."""
+    return set_join.near_duplicates(_table(spark, data_dir, "documents"), count_links=True)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ The join is exact and runs in four steps:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -29,6 +29,8 @@ from mailtiming.llm.storage import stored
 
 #: Shingles that a task holds at a time in steps 2 to 4.
 TASK_SHINGLES = 3_000_000
+#: Cost of a step of a binary search against that of merging one entry; a higher one leaves fewer lists to be probed.
+PROBE_COST = 2.0
 #: A shingle's identity inside its bucket has this many bits; buckets hold about
 #: ``TASK_SHINGLES`` at any corpus size, so false matches stay equally rare.
 _BITS = 40
@@ -180,11 +182,10 @@ def _occurrence_search(lists: list[np.ndarray], needed: int) -> tuple[np.ndarray
     and only what remains is looked up in the long ones by binary search.
     """
     lists = sorted(lists, key=len)
-    long = min(needed - 1, int(needed / (0.05 * math.log2(len(lists[-1]) + 1) + 1)))
-    short = lists[:len(lists) - long]
-    candidates, count = np.unique(np.concatenate(short), return_counts=True)
-    enough = count >= needed - long
-    candidates, count = candidates[enough], count[enough]
+    long = min(needed - 1, int(needed / (PROBE_COST * math.log2(len(lists[-1]) + 1) + 1)))
+    count = np.bincount(np.concatenate(lists[:len(lists) - long]))
+    candidates = np.flatnonzero(count >= needed - long)
+    count = count[candidates]
     for postings in lists[len(lists) - long:]:
         if not len(candidates):
             break
@@ -194,19 +195,29 @@ def _occurrence_search(lists: list[np.ndarray], needed: int) -> tuple[np.ndarray
     return candidates[enough], count[enough]
 
 
-def _linked_groups(size: np.ndarray, starts: np.ndarray, tokens: np.ndarray, least: Fraction) -> np.ndarray:
+def _link_search(size: np.ndarray, starts: np.ndarray, tokens: np.ndarray, least: Fraction) -> Callable[[int], np.ndarray]:
+    """A function that finds all sets linked with one set, itself included."""
+    owner = np.repeat(np.arange(len(size)), np.diff(starts))
+    code = np.unique(tokens, return_inverse=True)[1]
+    order = np.argsort(code, kind="stable")
+    postings, bounds = owner[order], np.searchsorted(code[order], np.arange(code.max() + 2))
+    p, q = least.numerator, least.denominator
+
+    def linked(at: int) -> np.ndarray:
+        lists = [postings[bounds[c]:bounds[c + 1]] for c in code[starts[at]:starts[at + 1]]]
+        found, overlap = _occurrence_search(lists, int(_needed(int(size[at]), least)))
+        return found[overlap * (p + q) >= p * (size[at] + size[found])]
+
+    return linked
+
+
+def _linked_groups(count: int, linked: Callable[[int], np.ndarray]) -> np.ndarray:
     """A label per set; sets connected by links have equal labels.
 
     Sets are searched for one at a time until all that were not yet searched
     for are connected, as further links could not connect anything new.
     """
-    count = len(size)
     label, open_sets = np.arange(count), np.ones(count, bool)
-    owner = np.repeat(np.arange(count), np.diff(starts))
-    code = np.unique(tokens, return_inverse=True)[1]
-    order = np.argsort(code, kind="stable")
-    postings, bounds = owner[order], np.searchsorted(code[order], np.arange(code.max() + 2))
-    p, q = least.numerator, least.denominator
     while True:
         left = np.flatnonzero(open_sets)
         labels, held = np.unique(label[left], return_counts=True)
@@ -214,18 +225,31 @@ def _linked_groups(size: np.ndarray, starts: np.ndarray, tokens: np.ndarray, lea
             return label
         at = left[np.argmax(label[left] != labels[held.argmax()])]
         open_sets[at] = False
-        own = code[starts[at]:starts[at + 1]]
-        lists = [postings[bounds[c]:bounds[c + 1]] for c in own]
-        found, overlap = _occurrence_search(lists, int(_needed(int(size[at]), least)))
-        linked = found[overlap * (p + q) >= p * (size[at] + size[found])]
-        joined = np.unique(np.append(label[linked], label[at]))
+        joined = np.unique(np.append(label[linked(at)], label[at]))
         if len(joined) > 1:
             label[np.isin(label, joined)] = joined[0]
 
 
+def _linked_documents(linked: Callable[[int], np.ndarray], copies: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """How many documents hold a set linked with each set, other than the set itself.
+
+    Where two blocks meet, ``side`` tells them apart and only links between them
+    count; it is 0 where a block meets itself.
+    """
+    links = np.zeros(len(copies), np.int64)
+    for at in range(len(copies)):
+        found = linked(at)
+        links[at] = copies[found[(found != at) & ((side[at] == 0) | (side[found] != side[at]))]].sum()
+    return links
+
+
 def links_in_clusters(sets: DataFrame, clusters: DataFrame, least: Fraction) -> DataFrame:
     """Edges ``a, b`` between set keys that connect exactly what links connect.
 
+    If ``sets`` has a column ``copies``, the number of documents with each set,
+    every set is searched for, and ``links`` adds up to the documents linked
+    with set ``a`` that hold another set.
+
     Small clusters share a task. A cluster of more than ``TASK_SHINGLES`` is cut
     into blocks, and each pair of blocks is searched in a task of its own.
     """
@@ -233,6 +257,7 @@ def links_in_clusters(sets: DataFrame, clusters: DataFrame, least: Fraction) ->
     weights = sized.groupBy("component").agg(F.sum("held").alias("weight")).withColumnRenamed("component", "of")
     total = weights.agg(F.sum("weight")).first()[0] or 0
     groups = total // TASK_SHINGLES * 4 + 16
+    counted = "copies" in sets.columns
     cell = F.struct(F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     places = (sized.join(weights, F.col("component") == F.col("of"))
               .withColumn("blocks", F.expr(f"int(weight div {TASK_SHINGLES} + 1)"))
@@ -240,9 +265,9 @@ def links_in_clusters(sets: DataFrame, clusters: DataFrame, least: Fraction) ->
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("cluster", F.xxhash64(F.col("component"), cell))
               .withColumn("task", F.when(F.col("blocks") == 1, F.pmod("component", F.lit(groups))).otherwise(F.col("cluster")))
-              .select("node", "cluster", "task"))
+              .select("node", "cluster", "task", F.signum(F.col("block") - F.col("other")).cast("int").alias("side")))
     dealt = (places.join(sets, F.col("node") == F.col("set_key"))
-             .select("task", "cluster", "set_key", "size", "tokens"))
+             .select("task", "cluster", "set_key", "size", "tokens", *(["side", "copies"] if counted else [])))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("cluster", "ascending"), ("set_key", "ascending")])
@@ -250,22 +275,30 @@ def links_in_clusters(sets: DataFrame, clusters: DataFrame, least: Fraction) ->
         held = table.column("tokens").combine_chunks()
         held = held.chunk(0) if isinstance(held, pa.ChunkedArray) else held
         starts, tokens = held.offsets.to_numpy(), held.values.to_numpy()
-        label = np.empty(len(key), np.int64)
+        label, links = np.empty(len(key), np.int64), np.zeros(len(key), np.int64)
+        if counted:
+            side, copies = table.column("side").to_numpy(), table.column("copies").to_numpy()
         bounds = _runs(cluster)
         for a, b in zip(bounds[:-1], bounds[1:]):
             inside = starts[a:b + 1]
-            groups = _linked_groups(size[a:b], inside - inside[0], tokens[inside[0]:inside[-1]], least)
-            label[a:b] = key[a:b][groups]
-        linked = label != key
-        return pa.table({"a": key[linked], "b": label[linked]})
+            linked = _link_search(size[a:b], inside - inside[0], tokens[inside[0]:inside[-1]], least)
+            label[a:b] = key[a:b][_linked_groups(b - a, linked)]
+            if counted:
+                links[a:b] = _linked_documents(linked, copies[a:b], side[a:b])
+        told = (label != key) | (links > 0)
+        return pa.table({"a": key[told], "b": label[told], "links": links[told]})
 
-    return dealt.groupBy("task").applyInArrow(search, "a long, b long")
+    return dealt.groupBy("task").applyInArrow(search, "a long, b long, links long")
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 5, least: float = 0.75, key: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+                    text: str = "text", count_links: bool = False) -> DataFrame:
     """One row per document: the key, ``n_shingles`` and ``component_id``.
 
+    With ``count_links`` there is also ``n_links``, the number of other documents
+    it is linked with. That searches for every distinct set, so its time grows
+    with the links in a group rather than with the group.
+
     Two documents are linked when their shingle sets' intersection is at least
     ``least`` of their union; ``component_id`` is the smallest key reachable by
     links. A document with fewer than ``words`` words has all of them as its only
@@ -280,10 +313,23 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, least: float = 0.75, key
     first = (postings.groupBy("token").agg(F.min("set_key").alias("first"), F.count("*").alias("held"))
              .where("held > 1").withColumnRenamed("token", "of"))
     clusters = connected_components(postings.join(first, F.col("token") == F.col("of")).select("set_key", "first"))
-    linked = connected_components(links_in_clusters(sets, clusters, share))
-    grouped = (members.where("size > 0").join(linked, F.col("set_key") == F.col("node"), "left")
-               .select(key, "size", F.coalesce("component", "set_key").alias("group")))
+    if count_links:
+        copies = members.groupBy("set_key").agg(F.count("*").alias("copies")).withColumnRenamed("set_key", "of")
+        sets = sets.join(copies, F.col("set_key") == F.col("of")).drop("of")
+    links = links_in_clusters(sets, clusters, share)
+    if count_links:
+        links = stored(links, "links")
+    linked = connected_components(links.select("a", "b"))
+    grouped = members.where("size > 0").join(linked, F.col("set_key") == F.col("node"), "left")
+    counts = []
+    if count_links:
+        others = links.groupBy("a").agg(F.sum("links").alias("links"))
+        grouped = (grouped.join(others, F.col("set_key") == F.col("a"), "left")
+                   .join(copies, F.col("set_key") == F.col("of")).drop("of"))
+        counts = [(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")]
+    grouped = grouped.select(key, "size", F.coalesce("component", "set_key").alias("group"), *counts)
     smallest = grouped.groupBy("group").agg(F.min(key).alias("component_id")).withColumnRenamed("group", "of")
+    none = [F.lit(0).cast("long").alias("n_links")] if count_links else []
     return (grouped.join(smallest, F.col("group") == F.col("of"))
-            .select(key, F.col("size").alias("n_shingles"), "component_id")
-            .union(members.where("size = 0").select(key, "size", key)))
+            .select(key, F.col("size").alias("n_shingles"), "component_id", *(["n_links"] if count_links else []))
+            .union(members.where("size = 0").select(key, "size", key, *none)))

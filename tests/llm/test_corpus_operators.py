@@ -37,18 +37,25 @@ def docs(spark):
     return spark.createDataFrame([(i * 3, t, "extra") for i, t in enumerate(_texts())], DOCS).repartition(3)
 
 
-def test_near_duplicates_equal_brute_force(docs):
+@pytest.mark.parametrize("task_shingles", [set_join.TASK_SHINGLES, 100])
+def test_near_duplicates_equal_brute_force(docs, monkeypatch, task_shingles):
+    monkeypatch.setattr(set_join, "TASK_SHINGLES", task_shingles)
     sets = {}
     for i, text in enumerate(_texts()):
         words = (text or "").lower().split()
         sets[i * 3] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
-    group = {i: i for i in sets}
+    group, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
-            if a < b and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) > 0 and group[a] != group[b]:
+            if a == b or not 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) > 0:
+                continue
+            links[a] += 1
+            if group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in set_join.near_duplicates(docs).collect()}
+    found = {r.doc_id: tuple(r)[1:] for r in set_join.near_duplicates(docs, count_links=True).collect()}
+    assert found == {i: (len(s), group[i], links[i]) for i, s in sets.items()}
+    found = {r.doc_id: tuple(r)[1:] for r in set_join.near_duplicates(docs).collect()}
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
