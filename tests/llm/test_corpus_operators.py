@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import itertools
 import random
 
@@ -174,6 +176,27 @@ def test_archives_store_each_payload_once(spark):
                      7: ("response", None, 0, b""), 9: ("revisit", 7, 0, b"")}
 
 
+@pytest.mark.parametrize("min_bytes", [0, 3])
+def test_archive_records_equal_a_plain_pass_in_order_of_keys(spark, min_bytes):
+    rng = random.Random(2)
+    payloads = [None, "", "é", "ab", "abc", "x" * 5_000, "\r\n\r\n", "ABC"]
+    pages = [(i * 7 - 20, rng.choice(payloads)) for i in range(80)]
+    expected, first = {}, {}
+    for key, payload in pages:
+        body = (payload or "").encode()
+        digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+        origin = first.setdefault(body, key) if len(body) >= min_bytes else key
+        expected[key] = (len(body), digest, "response" if origin == key else "revisit", None if origin == key else origin)
+    rng.shuffle(pages)
+    table = spark.createDataFrame([(k, "http://a/", p, "extra") for k, p in pages],
+                                  "page_id long, url string, html string, digest string").repartition(4)
+    path = scratch_path(spark, "archive-order-test")
+    warc.write_archives(table, path, min_bytes=min_bytes, records_per_file=9)
+    found = warc.read_archives(spark, path, payloads=False).collect()
+    assert len(found) == len(pages)
+    assert {r.record_key: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in found} == expected
+
+
 def test_language_backs_off_to_ngrams(spark):
     model = language.model_from_counts([("de", "schule", 9), ("en", "thing", 9), ("de", "und", 5), ("en", "and", 5)])
     rows = spark.createDataFrame([(1, "Schulen"), (2, "things"), (3, None), (4, "12 !"), (5, "and")], "doc_id long, text string")
