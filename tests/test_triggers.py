@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime as dt
+from hashlib import md5
 
 import pytest
 
@@ -120,3 +121,25 @@ def test_jobs_write_rejected_requests_with_reasons(spark, sf001, tmp_path):
     assert job_rejects.count() == checked.count() - valid_weekly
     table = spark.read.parquet(planning.trigger_location(spark, sf001, s) + "/triggers")
     assert table.count() == rows.count()
+
+
+def test_overlapping_requests_send_each_mail_once_without_comparing_mails(spark):
+    profiles = [(1, 2, 10, 10), (2, 2, 10, 12), (3, 3, 12, 12), (4, None, 10, 10), (5, None, None, None)]
+    requests = [(c, date(2024, 2, d), 9, 12, days) for c in (7, 8) for d, days in ((4, 7), (5, 7), (5, 1), (6, 1), (5, 1))]
+    sent = triggers.send_calendar(
+        spark.createDataFrame(profiles, "user_id long, preferred_weekday int, preferred_hour int, best_hour int"),
+        spark.createDataFrame(requests, "campaign_id long, start_date date, start_hour int, end_hour int, days int"),
+        spark.createDataFrame([(7, "promo"), (8, None)], "campaign_id long, kind string"), seed=7)
+    expected = set()
+    for campaign, day, start, end, days in requests:
+        times = [dt(day.year, day.month, day.day + d, h) for d in range(days) for h in range(start, end + 1)]
+        for user, weekday, hour, best in profiles:
+            if campaign == 8:
+                digest = md5(f"{user}:8:7".encode()).hexdigest()
+                expected.add((8, user, times[int(digest[:8], 16) % len(times)], False))
+            else:
+                expected |= {(7, user, t, True) for t in times if (
+                    (t.isoweekday() % 7 + 1, t.hour) == (weekday, hour) if days == 7 else t.hour == best)}
+    assert sorted(map(tuple, sent.collect())) == sorted(expected)
+    plan = sent._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "user_id" in line]
