@@ -6,10 +6,12 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from mailtiming.schemas import INPUT_SCHEMAS
 from mailtiming.settings import DEFAULT_SETTINGS
-from mailtiming.streaming import jobs
+from mailtiming.streaming import habits, jobs
 
 
 def _reads(rng: np.random.Generator, hour: int, spread: float, first: int, count: int) -> list[datetime]:
@@ -38,3 +40,39 @@ def test_planted_changes_are_found_across_restarts(spark, tmp_path):
     assert len({r.user_id for r in changed}) >= 28 and len(changed) <= 31
     assert sum(abs((r.changed_ts - datetime(2026, 8, 10)).days) <= 5 for r in changed) >= 28
     assert len(found) - len(changed) <= 3
+
+
+def test_users_followed_together_equal_users_followed_one_by_one():
+    rng = np.random.default_rng(5)
+    state = lambda n: (np.zeros((n, 24)), np.zeros((n, habits.LATEST), np.int64), np.zeros(n, np.int64))
+    reads = [np.unique(np.concatenate([np.arange(n) * 24 + rng.normal(9, 1, n), (n + np.arange(n)) * 24 + rng.normal(19, 1, n)])
+                       .astype(np.int64)) for n in [0, 3, 30, 400, 30, 12, 60]]
+    usual, latest, held = state(len(reads))
+    found = habits.follow_users(usual, latest, held, np.concatenate(reads), np.array([len(r) for r in reads]))
+    alone = []
+    for user, hours in enumerate(reads):
+        one = state(1)
+        for hour in hours:
+            alone += [(user, *x[1:]) for x in habits.follow_users(*one, np.array([hour]), np.array([1]))]
+        assert np.allclose(usual[user], one[0][0]) and held[user] == one[2][0]
+        assert (latest[user, :held[user]] == one[1][0, :held[user]]).all()
+    assert sorted(found) == alone and {x[0] for x in alone} >= {2, 3, 4, 6}
+
+
+def test_batch_that_was_stopped_after_its_write_is_not_followed_twice(spark, tmp_path, monkeypatch):
+    settings = replace(DEFAULT_SETTINGS, location=str(tmp_path / "state"), snapshot_every=1)
+    times = _reads(np.random.default_rng(1), 9, 0.5, 0, 40) + _reads(np.random.default_rng(2), 20, 0.5, 40, 20)
+    written = jobs.change_log_writer
+
+    def stopped(*args, **kwargs):
+        write = written(*args, **kwargs)
+        return lambda batch, batch_id: (write(batch, batch_id), 1 / 0)
+
+    for part, (start, stop) in enumerate([(0, 30), (30, 60)]):
+        rows = [(i, 1, 1, 5, -1, ts, ts, None) for i, ts in list(enumerate(times))[start:stop]]
+        spark.createDataFrame(rows, INPUT_SCHEMAS["mail_events"]).write.parquet(str(tmp_path / "log" / f"mail_events_{part}.parquet"))
+        with monkeypatch.context() as m, pytest.raises(StreamingQueryException):
+            m.setattr(jobs, "change_log_writer", stopped)
+            jobs.streaming_habit_changes(spark, str(tmp_path / "log"), settings)
+        found = jobs.streaming_habit_changes(spark, str(tmp_path / "log"), settings).collect()
+    assert [(r.user_id, abs(r.usual_hour - 9) <= 1, abs(r.new_hour - 20) <= 1) for r in found] == [(1, True, True)]
