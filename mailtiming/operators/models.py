@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtiming.functions.slots import hour_of_slot, slot_index, weekday_of_slot
@@ -47,31 +47,31 @@ def open_propensity(members: DataFrame, cells: DataFrame, prior_strength: float
     ``pi_s`` with strength ``a``. Members without cells get the population
     ranking. A slot the member never used can only rank by ``pi_s``, so the
     candidates are the member's cells plus the population's top slots,
-    which avoids expanding every member to all 168 slots.
+    which avoids expanding every member to all 168 slots. A member's candidates
+    stay in one row until they are ranked, so no task sorts or compares them all.
 
     Columns: ``user_id, rank, weekday, hour, probability, history_opens``.
     """
-    pop = population_slot_share(cells)
-    pop_top = (pop.orderBy(F.desc("share"), "weekday", "hour").limit(top_k)
-               .agg(F.collect_list(F.struct("weekday", "hour")).alias("slots")))
-    totals = cells.groupBy("user_id").agg(F.sum("opens").alias("total"))
-    own = cells.groupBy("user_id", "weekday", "hour").agg(F.sum("opens").alias("c"))
-    base = members.select("user_id").join(totals, "user_id", "left").fillna(0, ["total"])
-    extra = base.select("user_id", "total", F.explode(pop_top.scalar()).alias("s")).select(
-        "user_id", "total", "s.weekday", "s.hour")
-    cand = (base.join(own, "user_id")
-            .select("user_id", "total", "weekday", "hour")
-            .unionByName(extra).distinct()
-            .join(own, ["user_id", "weekday", "hour"], "left")
-            .join(F.broadcast(pop), ["weekday", "hour"], "left"))
+    pop = population_slot_share(cells).withColumn("slot", slot_index("weekday", "hour"))
+    shares = pop.agg(F.array_sort(F.collect_list(F.struct("slot", "share")))["share"]).scalar()
+    top = (pop.orderBy(F.desc("share"), "slot").limit(top_k).agg(F.collect_list("slot"))).scalar()
+    own = (cells.groupBy("user_id", slot_index("weekday", "hour").alias("slot")).agg(F.sum("opens").alias("c"))
+           .groupBy("user_id").agg(F.collect_list(F.struct("slot", "c")).alias("own"), F.sum("c").alias("total")))
+    base = members.select("user_id").join(own, "user_id", "left").select(
+        "user_id", F.coalesce("own", F.array().cast("array<struct<slot: int, c: bigint>>")).alias("own"),
+        F.coalesce("total", F.lit(0)).alias("total"), shares.alias("shares"), top.alias("top"))
+    unused = F.transform(F.array_except("top", F.col("own")["slot"]), lambda slot: F.struct(slot.alias("slot"), F.lit(0).cast("long").alias("c")))
     a = F.lit(prior_strength)
-    share = F.coalesce(F.col("share"), F.lit(0.0))
-    prob = (F.coalesce(F.col("c"), F.lit(0)) + a * share) / (F.col("total") + a)
-    scored = cand.select("user_id", "weekday", "hour", prob.alias("probability"),
-                         F.col("total").cast("long").alias("history_opens"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("probability"), "weekday", "hour")
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_k)
-            .select("user_id", "rank", "weekday", "hour", "probability", "history_opens"))
+
+    def scored(x: F.Column) -> F.Column:
+        probability = (x["c"] + a * F.get("shares", x["slot"])) / (F.col("total") + a)
+        return F.struct((-probability).alias("order"), x["slot"].alias("slot"))
+
+    ranked = F.slice(F.array_sort(F.transform(F.concat("own", unused), scored)), 1, top_k)
+    return (base.select("user_id", "total", F.posexplode(ranked).alias("pos", "s"))
+            .select("user_id", (F.col("pos") + 1).alias("rank"), weekday_of_slot(F.col("s.slot")).alias("weekday"),
+                    hour_of_slot(F.col("s.slot")).alias("hour"), (-F.col("s.order")).alias("probability"),
+                    F.col("total").cast("long").alias("history_opens")))
 
 
 def slot_vectors(cells: DataFrame) -> DataFrame:

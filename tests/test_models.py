@@ -90,3 +90,18 @@ def test_outcomes_do_not_change_when_later_events_are_added(spark, sf001):
     known = events.where(F.col("event_ts") <= F.lit(end).cast("timestamp_ntz"))
     got = [sorted(models.send_outcomes(e, "2026-09-01 00:00:00", end).collect()) for e in (events, known)]
     assert got[0] and got[0] == got[1]
+
+
+def test_propensity_ranks_each_members_candidates_in_one_row(spark):
+    rows = [(1, 1, 2, 9, 5), (1, 2, 2, 9, 1), (1, 1, 3, 9, 6), (2, 1, 6, 20, 9), (2, 1, 7, 8, 1), (9, 1, 1, 0, 2)]
+    cells = spark.createDataFrame(rows, "user_id long, list_id long, weekday int, hour int, opens long")
+    got = models.open_propensity(spark.createDataFrame([(1,), (2,), (3,)], "user_id long"), cells)
+    share = {(w, h): (1 + sum(r[4] for r in rows if r[2:4] == (w, h))) / (24 + 168) for w in range(1, 8) for h in range(24)}
+    expected = []
+    for user in (1, 2, 3):
+        total = sum(r[4] for r in rows if r[0] == user)
+        p = {slot: (sum(r[4] for r in rows if r[0] == user and r[2:4] == slot) + 8 * share[slot]) / (total + 8) for slot in share}
+        expected += [(user, i + 1, *slot, p[slot], total) for i, slot in enumerate(sorted(p, key=lambda slot: (-p[slot], slot))[:3])]
+    assert [tuple(r)[:4] + (round(r.probability, 9), r.history_opens) for r in sorted(got.collect())] == [
+        (*e[:4], round(e[4], 9), e[5]) for e in expected]
+    assert "Window" not in got._jdf.queryExecution().optimizedPlan().toString()
