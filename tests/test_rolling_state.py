@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from mailtiming.operators import people
+from mailtiming.operators import history as rolling, people
 from mailtiming.plans import engagement, history, quality, scoring
 from mailtiming.settings import DEFAULT_SETTINGS
 
@@ -69,3 +70,26 @@ def test_a_person_keeps_the_row_of_their_lowest_user(spark):
     table = spark.createDataFrame([(3, "c"), (2, "b"), (6, "f"), (99, "z")], "user_id long, note string")
     assert sorted(map(tuple, people.with_kept_users(table, replaced, True).collect())) == [(1, "b"), (6, "f"), (99, "z")]
     assert sorted(map(tuple, people.with_kept_users(table, replaced, False).collect())) == [(1, "b"), (1, "c"), (6, "f"), (99, "z")]
+
+
+def test_counts_and_profiles_are_kept_as_changes_not_per_night(spark):
+    nights = [datetime(2026, 11, d) for d in range(1, 11)]
+    day = lambda d: nights[0].date() + timedelta(days=d - 1)
+    cell = "user_id long, list_id long, weekday int, hour int, opens long"
+    before = spark.createDataFrame([(1, 1, 2, 9, 3), (2, 1, 2, 9, 1)], cell)
+    entries = spark.createDataFrame([(1, 1, 2, 9, 3, day(-2)), (2, 1, 2, 9, 1, day(-1)), (1, 1, 5, 20, 4, day(4)), (3, 1, 6, 7, 1, day(9))],
+                                    cell + ", night date")
+    cells = rolling.rolling_cells(before, entries, day(1), nights, lookback_days=7)
+    assert sorted((r.user_id, r.hour, r.night, r.until, r.opens) for r in cells.collect()) == [
+        (1, 9, day(1), day(4), 3), (1, 20, day(4), day(10), 4), (2, 9, day(1), day(5), 1), (3, 7, day(9), day(10), 1)]
+    nightly = (cells.withColumn("night", F.explode(F.sequence("night", "until")))
+               .withColumn("as_of", F.col("night").cast("timestamp_ntz")))
+    members = spark.createDataFrame([(u, 1) for u in (1, 2, 3, 4)], "user_id long, locale_id int")
+    columns = ["user_id", "as_of", *rolling.VERSION_VALUES]
+    expected, last = [], {}
+    for r in sorted(map(tuple, rolling.profiles_at(members, nightly, 1, nights).select(*columns).collect()), key=lambda r: r[:2]):
+        if last.get(r[0]) != r[2:]:
+            expected.append(r)
+        last[r[0]] = r[2:]
+    changes = rolling.profile_changes_at(members, nightly, nights).select(*columns)
+    assert sorted(map(tuple, changes.collect()), key=lambda r: r[:2]) == expected and len(expected) < 20
