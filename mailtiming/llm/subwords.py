@@ -9,22 +9,42 @@ into. Relaxing them from the best-ranked piece on gives the model's encoding.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtiming.llm.hashing import pieces as batches_of
+from mailtiming.llm.hashing import pieces as batches_of, text_bytes
 
 SPACE = "▁"
-#: Words of the model never join across the start of a space, so texts are cut there.
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _NONE = np.iinfo(np.int32).max
 _BREAK = 1
+#: Three numbers of so many bits fit in one 64-bit sort key.
+_PACKED = 21
+
+
+def suffix_order(codes: np.ndarray, length: int) -> np.ndarray:
+    """Order all suffixes by at least their first ``length`` codes, doubling the compared prefix with every sort.
+
+    Ranks of both halves and the position share one integer, so plain integers are
+    sorted. There must be fewer than 2**21 codes.
+    """
+    n, known = len(codes), 1
+    rank, place = codes.astype(np.uint64), np.arange(n, dtype=np.uint64)
+    order = place
+    while known < length:
+        keys = (rank << np.uint64(2 * _PACKED)) | place
+        keys[:-known] |= rank[known:] << np.uint64(_PACKED)
+        keys.sort()
+        order = (keys & np.uint64((1 << _PACKED) - 1)).astype(np.int64)
+        keys >>= np.uint64(_PACKED)
+        rank[order] = np.cumsum(np.append(True, keys[1:] != keys[:-1])[:n], dtype=np.uint64)
+        known *= 2
+    return order
 
 
 class PieceModel:
@@ -61,7 +81,7 @@ class PieceModel:
         codes = np.zeros(len(letters) + self.longest, ">u2")
         codes[:len(letters)] = np.maximum(self.code[letters], _BREAK)
         suffixes = self._strings(np.lib.stride_tricks.sliding_window_view(codes, self.longest)[:len(letters)])
-        order = np.argsort(suffixes)
+        order = suffix_order(codes[:len(letters)], self.longest) if len(letters) < 1 << _PACKED else np.argsort(suffixes)
         ordered = suffixes[order]
         low, high = np.searchsorted(ordered, self.first), np.searchsorted(ordered, self.last, side="right")
         times = high - low
@@ -74,34 +94,34 @@ class PieceModel:
 
 def encode_words(model: PieceModel, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words in one array, and where each word's begin and end."""
-    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    letters = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), "<u4")
     table = model.joins(letters)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    start, word = np.arange(len(letters)), np.repeat(np.arange(len(words)), sizes)
-    end = start + 1
-    final: list[tuple[np.ndarray, np.ndarray]] = []
+    start, word = np.arange(len(letters), dtype=np.int32), np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    end = start + np.int32(1)
+    last = np.zeros(len(letters), np.int32)
     while len(start):
+        inner = word[1:] == word[:-1]
         span = end[1:] - start[:-1]
-        open_pair = (word[1:] == word[:-1]) & (span <= model.longest)
-        rank = np.full(len(start), _NONE, np.int32)
-        rank[:-1][open_pair] = table[start[:-1][open_pair], span[open_pair]]
-        begins = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        span[~inner | (span > model.longest)] = 0
+        rank = np.append(table[start[:-1], span], np.int32(_NONE))
+        begins = np.flatnonzero(np.append(True, ~inner))
         best = np.repeat(np.minimum.reduceat(rank, begins), np.diff(begins, append=len(word)))
-        done = best == _NONE
-        final.append((start[done], end[done]))
-        start, end, word, rank, best = (x[~done] for x in (start, end, word, rank, best))
-        chosen = rank == best
-        place = np.arange(len(chosen))
-        run = place - np.maximum.accumulate(np.where(chosen, -1, place)) if len(place) else place
-        chosen &= run % 2 == 1
-        if len(chosen) and not chosen.any():
+        going = best != _NONE
+        last[start[~going]] = end[~going]
+        start, end, word, chosen = start[going], end[going], word[going], (rank == best)[going]
+        at = np.flatnonzero(chosen)
+        if len(at):
+            run = np.arange(len(at)) - np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
+            at = at[run % 2 == 0]
+            end[at] = end[at + 1]
+            kept = np.ones(len(start), bool)
+            kept[at + 1] = False
+            start, end, word = start[kept], end[kept], word[kept]
+        elif len(start):
             raise AssertionError("an open word has a pair to join")
-        end[np.flatnonzero(chosen)] = end[np.flatnonzero(chosen) + 1]
-        kept = np.append(True, ~chosen[:-1]) if len(chosen) else chosen
-        start, end, word = start[kept], end[kept], word[kept]
-    start, end = (np.concatenate(x) for x in zip(*final)) if final else (np.empty(0, np.int64),) * 2
-    order = np.argsort(start)
-    start, end = start[order], end[order]
+    start = np.flatnonzero(last)
+    end = last[start]
     ids = np.empty(len(start), np.int32)
     joined = end - start > 1
     ids[joined] = model.by_rank[table[start[joined], (end - start)[joined]]]
@@ -131,16 +151,36 @@ class WordBank:
         self.ids, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def rows(self, words: list[str]) -> np.ndarray:
-        """Each word's place in ``bounds``, which says where in ``ids`` its pieces are."""
+        """Each distinct word's place in ``bounds``, which says where in ``ids`` its pieces are."""
         if len(self.row) > self.most:
             self._clear()
-        new = [word for word in words if word not in self.row]
-        if new:
+        found = np.fromiter(map(self.row.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            new = [words[i] for i in missing]
             ids, bounds = encode_words(self.model, new)
-            self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
+            found[missing] = np.arange(len(self.row), len(self.row) + len(new))
+            self.row.update(zip(new, found[missing].tolist()))
             self.bounds = np.append(self.bounds, bounds[1:] + len(self.ids))
             self.ids = np.append(self.ids, ids)
-        return np.fromiter(map(self.row.__getitem__, words), np.int64, len(words))
+        return found
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts' words in one array, and where each text's words begin and end.
+
+    A word is a run of spaces and what follows up to the next one. Every text gets
+    a space in front; NULL and empty texts have no words.
+    """
+    texts = pc.replace_substring(texts.fill_null("").cast(pa.large_string()), SPACE, " ")
+    blank, none = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    data, ends = text_bytes(pc.if_else(pc.equal(texts, none), none, pc.binary_join_element_wise(blank, texts, none)))
+    begins = data == ord(" ")
+    begins[1:] &= ~begins[:-1]
+    begins[ends[:-1][np.diff(ends) > 0]] = True
+    start = np.flatnonzero(begins)
+    bounds = pa.py_buffer(np.append(start, len(data)))
+    return pa.LargeStringArray.from_buffers(len(start), bounds, pa.py_buffer(data)), np.searchsorted(start, ends)
 
 
 def encode_texts(docs: DataFrame, model_path: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -155,21 +195,36 @@ def encode_texts(docs: DataFrame, model_path: str, *, key: str = "doc_id", text:
         bank = WordBank(shared.value)
         for whole in batches:
             for batch in batches_of(whole, 1):
-                texts = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in batch.column(1).to_pylist()]
-                count = np.fromiter(map(len, texts), np.int64, len(texts))
-                code, words = pd.factorize(np.array([w for ws in texts for w in ws], dtype=object))
-                code = bank.rows(list(words))[code]
-                size = np.diff(bank.bounds)[code]
+                words, count = split_words(batch.column(1))
+                coded = words.dictionary_encode()
+                code = bank.rows(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+                begin = bank.bounds[code]
+                size = bank.bounds[code + 1] - begin
                 ends = np.append(0, np.cumsum(size))
-                place = np.arange(ends[-1]) + np.repeat(bank.bounds[code] - ends[:-1], size)
-                offsets = ends[np.append(0, np.cumsum(count))]
+                place = np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bank.ids[place]))],
+                    [batch.column(0), pa.ListArray.from_arrays(pa.array(ends[count], pa.int32()), pa.array(bank.ids[place]))],
                     [key, "pieces"])
 
     return rows.mapInArrow(encode, f"`{key}` {rows.schema[key].dataType.simpleString()}, pieces array<int>")
 
 
+def join_pieces(spelled: pa.Array, lists: pa.Array) -> pa.Array:
+    """The text of every list of pieces, without the space in front; NULL has an empty text."""
+    letters = spelled.take(lists.flatten())
+    ends = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()))
+    bounds = np.frombuffer(letters.buffers()[1], np.int64)[ends]
+    data = np.frombuffer(letters.buffers()[2] or b"", np.uint8)
+    filled = np.diff(bounds) > 0
+    data = np.delete(data, bounds[:-1][filled])
+    bounds = bounds - np.append(0, np.cumsum(filled))
+    texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
+
 def decode_texts(encoded: DataFrame, model_path: str, *, key: str = "doc_id") -> DataFrame:
     """``<key>, pieces, text``: the text of every list of pieces; a space mark is a space."""
     model = PieceModel(model_path)
@@ -179,12 +234,11 @@ def decode_texts(encoded: DataFrame, model_path: str, *, key: str = "doc_id") ->
     shared = encoded.sparkSession.sparkContext.broadcast(spelled)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.array(shared.value, pa.large_binary())
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 part = batch.slice(start, 200)
-                texts = [b"".join(map(shared.value.__getitem__, ids or ()))[1:].decode("utf-8", "replace")
-                         for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [key, "pieces", "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, join_pieces(table, part.column(1))], [key, "pieces", "text"])
 
     kind = encoded.schema[key].dataType.simpleString()
     return encoded.select(key, "pieces").mapInArrow(decode, f"`{key}` {kind}, pieces array<int>, text string")

@@ -6,8 +6,10 @@ import base64
 import hashlib
 import itertools
 import random
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -284,6 +286,48 @@ def test_subwords_equal_the_library(docs):
     assert all(r.pieces == library.encode(texts[r.doc_id]) and r.text == texts[r.doc_id] for r in rows)
 
 
+def test_subwords_of_unusual_characters_equal_the_library(spark):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    model = subwords.default_model()
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    # made up for the test: NUL characters, space marks, runs of spaces and letters, characters outside the vocabulary
+    texts = ["\0 \0a \0b", "▁▁ a  b ▁c ", "   ", " x", "\U0001f9ff日本語\n\n\tx", "a" * 70 + " aaa aaaa", "½ ﬁ é", "a b" * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = subwords.decode_texts(subwords.encode_texts(docs, model), model).collect()
+    assert {r.doc_id: r.pieces for r in rows} == {i: library.encode(t) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in rows} == {i: t.replace("▁", " ") for i, t in enumerate(texts)}
+
+
+def test_suffixes_are_ordered_faster_than_as_strings():
+    codes = np.random.default_rng(2).choice(np.arange(1, 9, dtype=">u2"), 200_000)
+    codes[500:900] = 3
+    padded = np.append(codes, np.zeros(16, ">u2"))
+    strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 16)[:len(codes)]).view("S32").ravel()
+    seconds = []
+    for order in (lambda: subwords.suffix_order(codes, 16), lambda: np.argsort(strings)):
+        began = time.process_time()
+        found = order()
+        seconds.append(time.process_time() - began)
+        assert (strings[found[1:]] >= strings[found[:-1]]).all() and len(np.unique(found)) == len(codes)
+    assert seconds[0] < seconds[1]
+
+
+def test_words_too_long_for_packed_sorting_are_encoded_alike(monkeypatch):
+    pytest.importorskip("sentencepiece")
+    model = subwords.PieceModel(subwords.default_model())
+    words = [" there", " theatre", " " + "banana" * 9]
+    packed = subwords.encode_words(model, words)
+    monkeypatch.setattr(subwords, "_PACKED", 2)
+    assert all((a == b).all() for a, b in zip(packed, subwords.encode_words(model, words)))
+
+
+def test_joined_pieces_replace_broken_characters():
+    spelled = pa.array([b" a", b"\xff", b" "], pa.large_binary())
+    lists = pa.array([[0, 2, 0], None, [], [2, 1, 0], [2]], pa.list_(pa.int32()))
+    assert subwords.join_pieces(spelled, lists).to_pylist() == ["a  a", "", "", "\ufffd a", ""]
+    assert subwords.join_pieces(spelled, lists.slice(1, 2)).to_pylist() == ["", ""]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert set_join.near_duplicates(none).count() == 0
