@@ -29,6 +29,8 @@ from mailtiming.llm.storage import stored
 
 #: Shingles that a task holds at a time in steps 2 to 4.
 TASK_SHINGLES = 3_000_000
+#: Those of them that steps 2 and 3 sort at a time, which takes several times the memory of holding them.
+PART_SHINGLES = 250_000
 #: Cost of a step of a binary search against that of merging one entry; a higher one leaves fewer lists to be probed.
 PROBE_COST = 2.0
 #: A shingle's identity inside its bucket has this many bits; buckets hold about
@@ -99,16 +101,29 @@ def _dealt_batch(rows: Iterator[tuple]) -> pa.RecordBatch:
         [part.split()[0] for part in _DEALT.split(", ")])
 
 
-def _gathered(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, size, shingle and frequency of every pair dealt to a bucket."""
-    found: list[list[np.ndarray]] = [[], [], [], []]
-    for _, owners, sizes, place, shingle, frequency in zip(*(table.column(i).to_pylist() for i in range(6))):
-        at = _unpacked(place, 4).astype(np.int64)
-        found[0].append(_unpacked(owners, 8)[at])
-        found[1].append(_unpacked(sizes, 4).astype(np.uint32)[at])
-        found[2].append(_unpacked(shingle, width))
-        found[3].append(np.frombuffer(frequency, np.uint16))
-    return tuple(np.concatenate(part) for part in found)
+def _gathered(table: pa.Table, width: int, by_owner: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+    """Owner, size, shingle and frequency of the pairs dealt to a bucket, some ``PART_SHINGLES`` pairs at a time.
+
+    All pairs with the same shingle, or the same owner if ``by_owner``, come
+    together, and those with larger ones come later.
+    """
+    held = [[value.as_buffer() for value in table.column(i)] for i in range(1, 6)]
+    owners, sizes = (np.concatenate([_unpacked(v, w) for v in held[i]]) for i, w in ((0, 8), (1, 4)))
+    pairs = sum(v.size for v in held[2]) // 4
+    place, shingle, end, listed = np.empty(pairs, np.uint32), np.empty(pairs, np.uint64), 0, 0
+    for listed_here, at, values in zip(held[0], held[2], held[3]):
+        begin, end = end, end + at.size // 4
+        place[begin:end] = _unpacked(at, 4) + np.uint64(listed)
+        shingle[begin:end] = _unpacked(values, width)
+        listed += listed_here.size // 8
+    frequency = np.concatenate([np.frombuffer(v, np.uint16) for v in held[4]])
+    parts, largest = pairs // PART_SHINGLES + 1, 2**(64 if by_owner else _BITS)
+    for i in range(parts):
+        least, most = np.uint64(largest * i // parts), np.uint64(largest * (i + 1) // parts - 1)
+        inside = (owners >= least) & (owners <= most) if by_owner else (shingle >= least) & (shingle <= most)
+        chosen = np.flatnonzero(inside[place] if by_owner else inside)
+        at = place[chosen]
+        yield owners[at], sizes[at].astype(np.uint32), shingle[chosen], frequency[chosen] if len(frequency) else frequency
 
 
 def _needed(size: np.ndarray | int, least: Fraction) -> np.ndarray | int:
@@ -116,6 +131,24 @@ def _needed(size: np.ndarray | int, least: Fraction) -> np.ndarray | int:
     return -(-size * least.numerator // least.denominator)
 
 
+def _shared_pairs(table: pa.Table, buckets: int) -> pa.RecordBatch:
+    """The pairs of a bucket whose shingle more than one set holds, with its frequency, dealt out anew by their owners."""
+    found = []
+    for owner, size, shingle, _ in _gathered(table, 5):
+        order = np.lexsort((owner, shingle))
+        owner, size, shingle = owner[order], size[order], shingle[order]
+        new = np.ones(len(owner), bool)
+        new[1:] = (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])
+        owner, size, shingle = owner[new], size[new], shingle[new]
+        held = np.diff(_runs(shingle))
+        frequency = np.repeat(np.minimum(held, 65_535).astype(np.uint16), held)
+        common = frequency > 1
+        found.append((owner[common], size[common], shingle[common], frequency[common]))
+    owner, size, shingle, frequency = (np.concatenate(part) for part in zip(*found))
+    token = shingle + np.uint64(int(table.column(0)[0].as_py()) << _BITS)
+    return _dealt_batch(_dealt_rows((owner % np.uint64(buckets)).astype(np.int64), owner, token, frequency, size, 8))
+
+
 def sets_with_shared_shingles(docs: DataFrame, shingles: int, words: int, least: Fraction, text: str) -> DataFrame:
     """The sets that may have a partner: ``set_key, size, tokens, rarest``.
 
@@ -141,33 +174,23 @@ def sets_with_shared_shingles(docs: DataFrame, shingles: int, words: int, least:
                                                    shingle & np.uint64(2**_BITS - 1), None, sets.sizes[owner], 5))
 
     def share(table: pa.Table) -> pa.Table:
-        owner, size, shingle, _ = _gathered(table, 5)
-        order = np.lexsort((owner, shingle))
-        owner, size, shingle = owner[order], size[order], shingle[order]
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])
-        owner, size, shingle = owner[new], size[new], shingle[new]
-        held = np.diff(_runs(shingle))
-        frequency = np.repeat(held, held)
-        common = frequency > 1
-        owner, size, shingle, frequency = owner[common], size[common], shingle[common], frequency[common]
-        token = shingle + np.uint64(int(table.column(0)[0].as_py()) << _BITS)
-        return pa.Table.from_batches([_dealt_batch(_dealt_rows(
-            (owner % np.uint64(buckets)).astype(np.int64), owner, token, np.minimum(frequency, 65_535), size, 8))])
+        return pa.Table.from_batches([_shared_pairs(table, buckets)])
 
     def assemble(table: pa.Table) -> pa.Table:
-        owner, size, token, frequency = _gathered(table, 8)
-        order = np.lexsort((token, frequency, owner))
-        owner, size, token = owner[order], size[order].astype(np.int64), token[order]
-        bounds = _runs(owner)
-        starts, held = bounds[:-1], np.diff(bounds)
-        needed = _needed(size[starts], least)
-        kept = np.flatnonzero(held >= needed)
-        tokens = [token[starts[i]:starts[i] + held[i]].view(np.int64) for i in kept]
-        return pa.table({
-            "set_key": pa.array(owner[starts[kept]].view(np.int64)), "size": pa.array(size[starts[kept]]),
-            "tokens": pa.array(tokens, pa.list_(pa.int64())),
-            "rarest": pa.array([t[:held[i] - needed[i] + 1] for t, i in zip(tokens, kept)], pa.list_(pa.int64()))})
+        found = []
+        for owner, size, token, frequency in _gathered(table, 8, by_owner=True):
+            order = np.lexsort((token, frequency, owner))
+            owner, size, token = owner[order], size[order].astype(np.int64), token[order]
+            bounds = _runs(owner)
+            starts, held = bounds[:-1], np.diff(bounds)
+            needed = _needed(size[starts], least)
+            kept = np.flatnonzero(held >= needed)
+            tokens = [token[starts[i]:starts[i] + held[i]].view(np.int64) for i in kept]
+            found.append(pa.table({
+                "set_key": pa.array(owner[starts[kept]].view(np.int64)), "size": pa.array(size[starts[kept]]),
+                "tokens": pa.array(tokens, pa.list_(pa.int64())),
+                "rarest": pa.array([t[:held[i] - needed[i] + 1] for t, i in zip(tokens, kept)], pa.list_(pa.int64()))}))
+        return pa.concat_tables(found)
 
     return (docs.select(text).mapInArrow(deal, _DEALT)
             .groupBy("bucket").applyInArrow(share, _DEALT)

@@ -7,6 +7,8 @@ import hashlib
 import itertools
 import random
 import time
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,25 @@ def test_near_duplicates_equal_brute_force(docs, monkeypatch, task_shingles):
     assert found == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_shared_shingles_of_a_full_bucket_are_found_in_little_memory():
+    rng = np.random.default_rng(5)
+    owner, shingle = rng.integers(0, 20_000, 2_000_000, np.uint64) << np.uint64(40), rng.integers(0, 2**40, 2_000_000, np.uint64)
+    shingle[::20] = shingle[1::20]
+    expected = {(o, s) for o, s in zip(owner.tolist(), shingle.tolist())}
+    held = Counter(s for _, s in expected)
+    rows = (row for a in range(0, 2_000_000, 20_000) for row in set_join._dealt_rows(
+        np.zeros(20_000, np.int64), owner[a:a + 20_000], shingle[a:a + 20_000], None, np.full(20_000, 9), 5))
+    bucket = pa.Table.from_batches([set_join._dealt_batch(rows)])
+    tracemalloc.start()
+    shared = set_join._shared_pairs(bucket, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found = [pair for i in range(shared.num_rows) for part in set_join._gathered(pa.Table.from_batches([shared[i:i + 1]]), 8)
+             for pair in zip(*(column.tolist() for column in part))]
+    assert sorted(found) == sorted((o, 9, s, held[s]) for o, s in expected if held[s] > 1)
+    assert peak < 40 * len(owner)
+
+
 @pytest.mark.parametrize("frequent, length", [(substring_dedup.FREQUENT, n) for n in (50, 7, 30, 84, 200)]
                          + [(8, 50), (2, 50), (2, 7), (2, 84)])
 def test_removed_passages_equal_brute_force(docs, monkeypatch, frequent, length):
