@@ -1,25 +1,34 @@
 """Nearest neighbours by largest inner product, found by counting collisions.
 
-Every vector is projected on fixed directions and each projection is kept as a
-sorted array. A query takes a window around its own value in every array; the
-windows double in width (virtual rehashing) until enough vectors have fallen
-into the required share of them. Those vectors' inner products are computed.
+Every vector's direction is projected on fixed axes and each projection is kept
+as a byte. A query opens a window around its own value on every axis, and the
+windows into which a vector falls are counted. The windows double in width
+(virtual rehashing) until enough vectors fall into the required share of them.
+The count tells the angle between both, and with the vector's length about how
+large their inner product is. Those that promise most are computed exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from statistics import NormalDist
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Windows that a vector must fall into to be verified, as a share of the directions.
+#: Axes on which vectors are projected, at least.
+AXES = 128
+#: Share of the windows into which the vectors to verify must fall before a query stops widening.
 COLLISIONS = 0.5
-#: Share of a block's vectors that must reach it before a query stops widening.
-#: 0.4 keeps recall above 0.9 even for vectors without any cluster structure.
-VERIFIED = 0.4
+#: Vectors verified in every block for each query, and for each neighbour asked for; the larger
+#: number holds. They keep recall above 0.9 even for vectors without any cluster structure.
+VERIFIED, VERIFIED_EACH = 2_000, 100
 #: First half-width of a window, in standard deviations of the projected values.
-FIRST_WIDTH = 0.25
+FIRST_WIDTH = 2.0
+#: Queries counted together, so that their counts stay in the processor's cache.
+COUNTED_QUERIES = 16
 #: Vectors and queries that meet in one task. Vectors are sent and indexed once for
 #: every block of queries, queries once for every block of vectors.
 BLOCK_VECTORS, BLOCK_QUERIES = 10_000, 20_000
@@ -31,51 +40,79 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _directions(size: int) -> np.ndarray:
-    """At least 64 fixed directions, orthogonal in groups of ``size``."""
-    draws = np.random.default_rng(11).normal(size=(-(-64 // size), size, size))
+def _axes(size: int) -> np.ndarray:
+    """Two or more groups of ``size`` fixed orthogonal axes, at least ``AXES`` in all."""
+    draws = np.random.default_rng(11).normal(size=(max(2, -(-AXES // size)), size, size))
     return np.concatenate([np.linalg.qr(draw)[0] for draw in draws], axis=1)
 
 
-class CollisionIndex:
-    """Sorted projections of one block of vectors.
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every vector at length 1, and its length; the largest component is taken out first, as squares may overflow."""
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors / largest
+    lengths = np.sqrt((scaled ** 2).sum(axis=1, keepdims=True))
+    return scaled / lengths, (largest * lengths)[:, 0]
 
-    One more coordinate gives all vectors the same length, so that the largest
-    inner product is also the smallest distance.
-    """
+
+class CollisionIndex:
+    """The projected directions of one block of vectors, as bytes, and the vectors' lengths."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
-        squares = (vectors ** 2).sum(axis=1)
-        self.longest = np.sqrt(squares.max())
-        rest = np.sqrt(np.maximum(0, 1 - squares / self.longest ** 2))
-        self.directions = _directions(vectors.shape[1] + 1)
-        values = np.column_stack([vectors / self.longest, rest]) @ self.directions
-        self.order = np.argsort(values, axis=0).T.copy()
-        self.sorted = np.sort(values, axis=0).T.copy()
-        self.width = FIRST_WIDTH * values.std(axis=0).mean() + 1e-9
-
-    def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
-        """Places of the vectors to verify; at least ``least`` or all of them."""
-        own = np.append(query / np.sqrt((query ** 2).sum()), 0.0) @ self.directions
-        count = np.zeros(len(self.ids), np.int64)
-        low = high = np.array([np.searchsorted(v, x) for v, x in zip(self.sorted, own)])
-        width, needed = self.width, COLLISIONS * len(own)
-        while True:
-            new_low = np.array([np.searchsorted(v, x) for v, x in zip(self.sorted, own - width)])
-            new_high = np.array([np.searchsorted(v, x, side="right") for v, x in zip(self.sorted, own + width)])
-            ring = [part for o, a, b, c, d in zip(self.order, new_low, low, high, new_high) for part in (o[a:b], o[c:d])]
-            count += np.bincount(np.concatenate(ring), minlength=len(count))
-            low, high, width = new_low, new_high, width * 2
-            found = np.flatnonzero(count >= needed)
-            if len(found) >= min(least, len(count)):
-                return found
-
-    def search(self, own_id: int, query: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the nearest vectors other than the query's own, ties to the smaller id."""
-        found = self.candidates(query, max(neighbours + 1, int(VERIFIED * len(self.ids))))
-        found = found[self.ids[found] != own_id]
-        rough = self.vectors[found] @ query
+        directions, self.lengths = _directions(vectors)
+        self.axes = _axes(vectors.shape[1])
+        values = directions @ self.axes
+        self.lowest = values.min(axis=0)
+        self.step = np.maximum(values.max(axis=0) - self.lowest, 1e-9) / 255
+        self.codes = self._codes(values).T.copy()
+        self.width = FIRST_WIDTH * values.std(axis=0).mean() + 1e-3 / np.sqrt(vectors.shape[1])
+
+    def _codes(self, values: np.ndarray) -> np.ndarray:
+        return np.clip(np.rint((values - self.lowest) / self.step), 0, 255).astype(np.uint8)
+
+    def collisions(self, own: np.ndarray, width: float) -> np.ndarray:
+        """For every projected query and vector, the number of windows of this half-width that hold the vector."""
+        low, high = self._codes(own - width).T[:, :, None], self._codes(own + width).T[:, :, None]
+        shape = len(own), len(self.ids)
+        count = np.zeros(shape, np.uint8 if len(self.codes) < 256 else np.uint16)
+        above, inside = np.empty(shape, np.uint8), np.empty(shape, bool)
+        for codes, first, span in zip(self.codes, low, high - low):
+            np.subtract(codes, first, out=above)  # below the window this wraps around to large numbers
+            np.less_equal(above, span, out=inside)
+            np.add(count, inside.view(np.uint8), out=count)
+        return count
+
+    def _cosines(self, width: float) -> np.ndarray:
+        """The cosine that each number of collisions suggests, as projected differences are about normal."""
+        axes, size = len(self.codes), self.vectors.shape[1]
+        deviations = np.array([NormalDist().inv_cdf(0.5 + (n + 0.5) / (axes + 1) / 2) for n in range(axes + 1)])
+        return 1 - size * (width / deviations) ** 2 / 2
+
+    def candidates(self, queries: np.ndarray, least: int) -> list[np.ndarray]:
+        """Places of the vectors to verify for each query; at least ``least`` or all of them."""
+        if least >= len(self.ids):
+            return [np.arange(len(self.ids))] * len(queries)
+        own = _directions(queries)[0] @ self.axes
+        found, waiting, width = [np.empty(0, np.int64)] * len(own), np.arange(len(own)), self.width
+        while len(waiting):
+            count, cosines = self.collisions(own[waiting], width), self._cosines(width)
+            enough = np.count_nonzero(count >= COLLISIONS * len(self.codes), axis=1) >= least
+            for query, counted in zip(waiting[enough], count[enough]):
+                promise = cosines.take(counted) * self.lengths
+                found[query] = np.flatnonzero(promise >= np.partition(promise, -least)[-least])
+            waiting, width = waiting[~enough], width * 2
+        return found
+
+    def search(self, own_ids: np.ndarray, queries: np.ndarray, neighbours: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of the nearest vectors other than its own, ties to the smaller id."""
+        least = max(VERIFIED, VERIFIED_EACH * neighbours)
+        for start in range(0, len(queries), COUNTED_QUERIES):
+            part = slice(start, start + COUNTED_QUERIES)
+            for own_id, query, found in zip(own_ids[part], queries[part], self.candidates(queries[part], least)):
+                yield self._verify(found[self.ids[found] != own_id], query, neighbours)
+
+    def _verify(self, found: np.ndarray, query: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+        rough = self.vectors.take(found, axis=0) @ query
         if len(found) > neighbours:
             # Rounding differs with a row's place in the product; what may be among the best is summed alike.
             least = np.partition(rough, -neighbours)[-neighbours] - 1e-9 * np.abs(rough).max()
@@ -119,8 +156,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, *, neighbours: int =
         out = []
         if data.num_rows and asking.num_rows:
             index = CollisionIndex(*_matrix(data))
-            for own, query in zip(*_matrix(asking)):
-                ids, score = index.search(own, query, neighbours)
+            own_ids, queries = _matrix(asking)
+            for own, (ids, score) in zip(own_ids, index.search(own_ids, queries, neighbours)):
                 out.append((np.full(len(ids), own), ids, score))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64)] * 2 + [np.empty(0)]
         return pa.table(columns, names=["query_id", "found", "score"])

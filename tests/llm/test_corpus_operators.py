@@ -298,6 +298,38 @@ def test_neighbours_have_exact_scores_and_high_recall(spark):
     assert len(found) == 200 and hits >= 180
 
 
+def test_few_vectors_are_verified_and_most_neighbours_found():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(9_000, 32)) * np.exp(rng.normal(size=(9_000, 1)) / 2)
+    index, own = nearest.CollisionIndex(np.arange(9_000), vectors), np.arange(0, 9_000, 300)
+    verified = [len(places) for places in index.candidates(vectors[own], nearest.VERIFIED)]
+    assert min(verified) >= nearest.VERIFIED and np.mean(verified) < 0.3 * len(vectors)
+    hits = 0
+    for query, (ids, _) in zip(own, index.search(own, vectors[own], 20)):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        hits += len(np.intersect1d(ids, np.argsort(-score)[:20]))
+    assert hits >= 0.95 * 20 * len(own)
+
+
+def test_neighbours_from_small_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", 150)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 20)
+    vectors = np.random.default_rng(7).integers(-3, 4, size=(500, 8)).astype(float)
+    vectors[:, 0] = 5
+    vectors[100:140] = vectors[100]
+    vectors[200], vectors[220] = 1e-170, 1e170  # squares leave the range of doubles
+    found = nearest.nearest_neighbours(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                                             "vec_id long, embedding array<double>"),
+                                       F.col("vec_id") % 10 == 0, neighbours=5).collect()
+    expected = set()
+    for query in set(range(0, 500, 10)) - {200, 220}:
+        score = (vectors * vectors[query]).sum(axis=1)
+        others = sorted((i for i in range(500) if i != query), key=lambda i: (-score[i], i))
+        expected |= {(query, rank, i, score[i]) for rank, i in enumerate(others[:5], 1)}
+    assert {tuple(r) for r in found if r.query_id not in (200, 220)} == expected
+
+
 def test_subwords_equal_the_library(docs):
     sentencepiece = pytest.importorskip("sentencepiece")
     model = subwords.default_model()
